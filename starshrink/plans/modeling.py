@@ -270,3 +270,40 @@ def leaderboard(spark: SparkSession, data_dir: str, preset: str = "default") ->
 def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target, mean only, the chosen model on TEST and on VALID."""
     return L.final_leaderboard(spark, inputs(spark, data_dir))
+
+
+# --- error breakdowns of the chosen model ---------------------------------------
+
+def chosen_predictions(m: M.ModelInputs) -> DataFrame:
+    """Scored TEST rows of the tuned movie + user model, with the user's TRAIN row count."""
+    lam = m.tuned_lambda([M.MOVIE_KEY, M.USER_KEY])
+    effects = M.movie_user(0.0 if lam is None else lam)
+    fitted = fit_effects(m.splits.train, m.mu, effects)
+    scored = predict(m.splits.test, m.mu, fitted, effects, "drop")
+    user_n = fitted["b_u"].select("user_id", F.col("n").alias("user_train_rows"))
+    return scored.join(user_n, "user_id", "left")
+
+
+def _error_stats() -> list:
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("pred"), 2))).alias("rmse"),
+        F.avg(F.col("pred") - F.col("rating")).alias("mean_error"),
+    ]
+
+
+def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen model's TEST error by the user's TRAIN volume: 1-9, 10-99, 100-999, 1000+."""
+    c = F.col("user_train_rows")
+    bucket = (F.when(c < 10, F.lit("1-9")).when(c < 100, F.lit("10-99"))
+              .when(c < 1000, F.lit("100-999")).otherwise(F.lit("1000+")))
+    rows = chosen_predictions(inputs(spark, data_dir))
+    stats = _error_stats()
+    return rows.groupBy(bucket.alias("bucket")).agg(
+        stats[0], F.count_distinct("user_id").alias("n_users"), *stats[1:])
+
+
+def error_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen model's TEST error by rounded rating year (NULL is a group)."""
+    rows = chosen_predictions(inputs(spark, data_dir))
+    return rows.groupBy("rating_year").agg(*_error_stats())

@@ -1,0 +1,56 @@
+"""Scan of a named member inside many zip archives.
+
+Rating dumps are often shipped as zip files. Spark reads each archive as one
+binary row (``binaryFile``), so every archive is opened by one task and the
+archives are spread over the cluster; inside the task the member is read with
+the standard ``zipfile`` module and its lines are emitted as Arrow batches.
+One archive must fit in a task (the binary reader's limit is 2 GB per file);
+repartition the output afterwards when archives are few and large.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+MEMBER_LINES_SCHEMA = "archive string, line_number long, line string"
+_BATCH_LINES = 65536
+
+
+def _member_lines(member: str):
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    names = [n for n in zf.namelist() if n == member or n.endswith("/" + member)]
+                    for name in names:
+                        with zf.open(name) as fh:
+                            text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="\n")
+                            chunk: list[str] = []
+                            start = 1
+                            for line in text:
+                                chunk.append(line[:-1] if line.endswith("\n") else line)
+                                if len(chunk) == _BATCH_LINES:
+                                    yield pd.DataFrame({"archive": path, "line_number": range(start, start + len(chunk)),
+                                                        "line": chunk})
+                                    start += len(chunk)
+                                    chunk = []
+                            if chunk:
+                                yield pd.DataFrame({"archive": path, "line_number": range(start, start + len(chunk)),
+                                                    "line": chunk})
+    return extract
+
+
+def scan_member(spark: SparkSession, paths: str | list[str], member: str) -> DataFrame:
+    """Lines of ``member`` in each archive: archive path, 1-based line number, line text.
+
+    A member may sit inside a folder of the archive (``ml-10M/ratings.dat``);
+    archives without it contribute no rows. A trailing carriage return stays
+    on the line, for the line parsers to remove.
+    """
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
+    return archives.select("path", "content").mapInPandas(_member_lines(member), MEMBER_LINES_SCHEMA)

@@ -2,7 +2,7 @@
 
 Jobs that must survive a lost executor or a restart write their intermediate
 and final tables here instead of keeping long lineages. A stage is complete
-when one of its attempt folders holds Spark's ``_SUCCESS`` marker; a restarted
+when one of its attempt folders holds a completion marker; a restarted
 run that points at the same run folder reads the completed attempt instead of
 recomputing it. Nothing is ever deleted or overwritten: an interrupted attempt
 is left behind and a new attempt folder is taken.
@@ -19,8 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
-# Folder that marks a multi-output stage as complete. Its leading underscore
-# keeps Spark's file readers from taking it for data.
+# Folder written after a stage's outputs; its presence marks the attempt as
+# complete. (Spark's own _SUCCESS file cannot serve: file listings hide it.)
+# The leading underscore keeps Spark's readers from taking it for data.
 _MARKER = "_complete"
 
 
@@ -60,21 +61,16 @@ class Workspace:
     def stage_dir(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
 
-    def completed(self, name: str, marker: str = "_SUCCESS") -> str | None:
+    def completed(self, name: str) -> str | None:
         """Folder of the earliest completed attempt of a stage, or None."""
-        pattern = f"{self.stage_dir(name)}/attempt-*/{marker}"
-        try:
-            paths = [r.path for r in self.spark.read.format("binaryFile").load(pattern).select("path").collect()]
-        except AnalysisException:
-            return None
-        if not paths:
-            return None
-        depth = marker.count("/") + 1
-        return sorted(paths)[0].rsplit("/", depth)[0]
+        return _first(completed_attempts(self.spark, self.stage_dir(name)))
 
     def _new_attempt(self, name: str) -> str:
         return f"{self.stage_dir(name)}/{new_run_id('attempt')}"
 
+    def _mark(self, target: str) -> None:
+        self.spark.range(1).write.mode("errorifexists").parquet(f"{target}/{_MARKER}")
+
     def stage(
         self,
         name: str,
@@ -90,6 +86,7 @@ class Workspace:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
+            self._mark(target)
             done = target
         return self.spark.read.parquet(done)
 
@@ -99,15 +96,24 @@ class Workspace:
         write: Callable[[str], None],
         read: Callable[[str], DataFrame],
     ) -> DataFrame:
-        """Stage of several outputs: ``write(folder)`` once, then ``read(folder)``.
-
-        A marker dataset is written after ``write`` returns, so an attempt
-        that stopped half-way through its outputs is never taken as complete.
-        """
-        done = self.completed(name, marker=_MARKER + "/_SUCCESS")
+        """Stage of any outputs: ``write(folder)`` once, then ``read(folder)``."""
+        done = self.completed(name)
         if done is None:
             target = self._new_attempt(name)
             write(target)
-            self.spark.range(1).write.mode("errorifexists").parquet(f"{target}/{_MARKER}")
+            self._mark(target)
             done = target
         return read(done)
+
+
+def completed_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """Attempt folders under ``pattern`` (a folder or glob) that hold the completion marker."""
+    try:
+        found = spark.read.format("binaryFile").load(f"{pattern}/attempt-*/{_MARKER}").select("path").collect()
+    except AnalysisException:
+        return []
+    return sorted({r.path.rsplit("/", 2)[0] for r in found})
+
+
+def _first(paths: list[str]) -> str | None:
+    return paths[0] if paths else None
