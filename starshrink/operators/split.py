@@ -13,11 +13,13 @@ How it runs on Spark, without ever sorting a stratum in one task:
 1. Identical rows are interchangeable, so the rows are first aggregated to
    distinct rows with a copy count ``c``. A group of copies, however large,
    becomes one row, combined map-side before the shuffle.
-2. The hash's first 16 bits are a bucket. A histogram of copies per
-   (stratum, bucket) has at most 4 x 65536 rows; a running sum over it finds,
-   per stratum, the one bucket where the ceil(n/10)-th row falls. Rows in
-   earlier buckets are all sampled, rows in later buckets none.
-3. Only the rows of the boundary bucket (about n / 65536 per stratum) are
+2. The hash's first bits are a bucket (8 to 20 bits, about 4096 distinct
+   rows per bucket). A histogram of copies per (stratum, bucket) has at most
+   4 x 2^bits rows; a running sum over it finds,
+   per stratum, the one bucket where the ceil(n/10)-th row falls (at most
+   four rows, collected as literals). Rows in earlier buckets are all
+   sampled, rows in later buckets none.
+3. Only the rows of the boundary bucket (a few thousand per stratum) are
    ranked by hash, with a running sum of copies, to take the exact remainder.
    At most one distinct row per stratum has only some of its copies taken.
 4. The repair joins the sampled rows to the distinct users and movies of the
@@ -29,16 +31,22 @@ still held out after the repair. ``expand`` turns counts back into rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshrink.functions import split_hash
+from starshrink.workspace import checkpoint_root
+
+Materialize = Callable[[DataFrame], DataFrame]
 
 ROW_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "genres", "rating_year"]
 PERCENTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-BUCKET_HEX_DIGITS = 4
+# The bucket is read from the first five hex digits (20 bits) of the hash.
+BUCKET_HEX_DIGITS = 5
+MIN_BUCKET_BITS, MAX_BUCKET_BITS = 8, 20
+ROWS_PER_BUCKET = 4096
 HOLDOUT_FRACTION_DENOMINATOR = 10
 # Copies per chunk when a row with a very large copy count is expanded back.
 EXPAND_CHUNK = 1 << 16
@@ -55,8 +63,22 @@ def rating_breaks(counted: DataFrame, weight: str = "c") -> list[float]:
     Spark's exact ``percentile`` keeps a count per distinct value, so it is
     cheap for star ratings, which take at most ten values.
     """
-    values = counted.agg(F.percentile("rating", PERCENTILES, F.col(weight))).first()[0]
-    return sorted(set(values or []))
+    return _breaks_and_size(counted, weight)[0]
+
+
+def _breaks_and_size(counted: DataFrame, weight: str) -> tuple[list[float], int]:
+    row = counted.agg(F.percentile("rating", PERCENTILES, F.col(weight)), F.count(F.lit(1))).first()
+    return sorted(set(row[0] or [])), int(row[1])
+
+
+def bucket_bits(distinct_rows: int) -> int:
+    """Hash bits per bucket: about 4096 distinct rows per bucket, 8 to 20 bits.
+
+    The histogram has at most 4 x 2^bits rows and the one boundary bucket per
+    stratum, the only rows ranked, about distinct_rows / 2^bits.
+    """
+    need = max(1, distinct_rows // ROWS_PER_BUCKET)
+    return max(MIN_BUCKET_BITS, min(MAX_BUCKET_BITS, need.bit_length()))
 
 
 def stratum_of(rating: Column, breaks: Sequence[float]) -> Column:
@@ -67,12 +89,26 @@ def stratum_of(rating: Column, breaks: Sequence[float]) -> Column:
     return out
 
 
-def sample_counts(counted: DataFrame, salt: str, breaks: Sequence[float], weight: str = "c") -> DataFrame:
-    """Add ``stratum``, ``h`` and ``take``: the copies of each row that are sampled."""
-    rows = counted.withColumns({
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint in the session's checkpoint folder (lineage cut)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def sample_counts(counted: DataFrame, salt: str, breaks: Sequence[float], weight: str = "c",
+                  materialize: Materialize = checkpointed, bits: int = 16) -> DataFrame:
+    """Add ``stratum``, ``h`` and ``take``: the copies of each row that are sampled.
+
+    The rows with their hash are materialized once; the histogram, the
+    boundary ranking and the repair then read them back instead of hashing
+    again. The per-stratum boundary (at most four rows) is collected and
+    enters the plan as literals.
+    """
+    rows = materialize(counted.withColumns({
         "stratum": stratum_of(F.col("rating"), breaks),
         "h": split_hash(salt, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at")),
-    }).withColumn("bucket", F.conv(F.substring("h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int"))
+    }).withColumn("bucket", F.shiftright(F.conv(F.substring("h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int"),
+                                         4 * BUCKET_HEX_DIGITS - bits)))
 
     hist = rows.groupBy("stratum", "bucket").agg(F.sum(weight).alias("_cnt"))
     w_run = Window.partitionBy("stratum").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -84,20 +120,25 @@ def sample_counts(counted: DataFrame, salt: str, breaks: Sequence[float], weight
         "_k": F.floor((F.col("_total") + F.lit(HOLDOUT_FRACTION_DENOMINATOR - 1)) / HOLDOUT_FRACTION_DENOMINATOR),
         "_before": F.col("_cum") - F.col("_cnt"),
     })
-    # One row per stratum (at most four): its boundary bucket, the rows before
-    # it and the sample size. Bounded by the number of strata, so broadcast.
-    edge = hist.where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))).select(
-        "stratum", F.col("bucket").alias("_edge"), F.col("_before").alias("_edge_before"), "_k")
-    rows = rows.join(F.broadcast(edge), "stratum", "left")
-
-    outside = rows.where(F.col("_edge").isNull() | (F.col("bucket") != F.col("_edge"))).withColumn(
-        "take", F.when(F.col("bucket") < F.col("_edge"), F.col(weight)).otherwise(F.lit(0)).cast("bigint"))
-    inside = rows.where(F.col("bucket") == F.col("_edge"))
+    # One row per stratum (at most four): its boundary bucket, the rows before it, the sample size.
+    edges = hist.where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))).select(
+        "stratum", "bucket", "_before", "_k").collect()
+
+    def per_stratum(index: int) -> Column:
+        out = F.lit(None).cast("bigint")
+        for e in edges:
+            out = F.when(F.col("stratum") == F.lit(e[0]), F.lit(int(e[index]))).otherwise(out)
+        return out
+
+    edge, edge_before, k = per_stratum(1), per_stratum(2), per_stratum(3)
+    outside = rows.where(edge.isNull() | (F.col("bucket") != edge)).withColumn(
+        "take", F.when(F.col("bucket") < edge, F.col(weight)).otherwise(F.lit(0)).cast("bigint"))
+    inside = rows.where(F.col("bucket") == edge)
     w_rank = Window.partitionBy("stratum").orderBy("h", *ROW_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)
-    before_row = F.col("_edge_before") + F.sum(weight).over(w_rank) - F.col(weight)
+    before_row = edge_before + F.sum(weight).over(w_rank) - F.col(weight)
     inside = inside.withColumn(
-        "take", F.greatest(F.lit(0), F.least(F.col(weight), F.col("_k") - before_row)).cast("bigint"))
-    return outside.unionByName(inside).drop("bucket", "_edge", "_edge_before", "_k")
+        "take", F.greatest(F.lit(0), F.least(F.col(weight), k - before_row)).cast("bigint"))
+    return outside.unionByName(inside).drop("bucket")
 
 
 def repair(sampled: DataFrame, weight: str = "c") -> DataFrame:
@@ -122,29 +163,30 @@ def repair(sampled: DataFrame, weight: str = "c") -> DataFrame:
     return picked.unionByName(unpicked)
 
 
-def split_level(counted: DataFrame, salt: str, weight: str = "c") -> tuple[DataFrame, list[float]]:
+def split_level(counted: DataFrame, salt: str, weight: str = "c",
+                materialize: Materialize = checkpointed) -> tuple[DataFrame, list[float]]:
     """One level of the split on counted distinct rows; returns rows and breaks.
 
     Output columns: the row columns, ``weight``, stratum, take, held, cause.
     """
-    breaks = rating_breaks(counted, weight)
-    out = repair(sample_counts(counted, salt, breaks, weight), weight).drop("h")
+    breaks, size = _breaks_and_size(counted, weight)
+    out = repair(sample_counts(counted, salt, breaks, weight, materialize, bucket_bits(size)), weight).drop("h")
     return out, breaks
 
 
-def first_level(counted: DataFrame, salt: str) -> DataFrame:
+def first_level(counted: DataFrame, salt: str, materialize: Materialize = checkpointed) -> DataFrame:
     """First level on counted rows: s1, take1, held1, cause1 and d = DEV copies."""
-    first, _ = split_level(counted, salt, "c")
+    first, _ = split_level(counted, salt, "c", materialize)
     first = first.withColumnsRenamed({"stratum": "s1", "take": "take1", "held": "held1", "cause": "cause1"})
     return first.withColumn("d", F.col("c") - F.col("held1"))
 
 
-def second_level(first: DataFrame, salt: str) -> DataFrame:
+def second_level(first: DataFrame, salt: str, materialize: Materialize = checkpointed) -> DataFrame:
     """Second level on the DEV copies, breaks of DEV alone: s2, take2, held2, cause2.
 
     Adds the final copy counts n_validation, n_test and n_train.
     """
-    second, _ = split_level(first.where(F.col("d") > 0), salt, "d")
+    second, _ = split_level(first.where(F.col("d") > 0), salt, "d", materialize)
     second = second.withColumnsRenamed({"stratum": "s2", "take": "take2", "held": "held2", "cause": "cause2"})
     no_dev = first.where(F.col("d") == 0).withColumns({
         "s2": F.lit(None).cast("int"), "take2": F.lit(0).cast("bigint"),

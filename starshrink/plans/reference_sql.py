@@ -146,3 +146,298 @@ UNION ALL
 SELECT user_id, movie_id, rating, rated_at, title, genres, rating_year, 'test', cause
 FROM ({_SECOND_LEVEL}) WHERE sampled AND part <> 'test'
 """
+
+
+# --- saved partition files ---------------------------------------------------------
+
+SAVED_TYPED = r"""
+SELECT file_name,
+  CASE WHEN regexp_matches(user_id, '^[+-]?[0-9]+$') THEN try_cast(user_id AS BIGINT) END AS user_id,
+  CASE WHEN regexp_matches(movie_id, '^[+-]?[0-9]+$') THEN try_cast(movie_id AS BIGINT) END AS movie_id,
+  CASE WHEN regexp_matches(rating, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+       THEN try_cast(rating AS DOUBLE) END AS rating,
+  CASE WHEN regexp_matches(rated_at, '^[+-]?[0-9]+$') THEN try_cast(rated_at AS BIGINT) END AS rated_at,
+  CASE WHEN title = 'NA' THEN NULL ELSE title END AS title,
+  CASE WHEN genres = 'NA' THEN NULL ELSE genres END AS genres,
+  CASE WHEN regexp_matches(rating_year, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$')
+       THEN try_strptime(rating_year, '%Y-%m-%dT%H:%M:%SZ') END AS rating_year
+FROM saved_splits
+"""
+
+
+def saved_part(file_name: str) -> str:
+    """Usable rows of one saved file."""
+    return f"""
+SELECT user_id, movie_id, rating, rated_at, title, genres, rating_year FROM ({SAVED_TYPED})
+WHERE file_name = '{file_name}' AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+"""
+
+
+TRAIN, TEST, DEV, VALID = (saved_part(n) for n in ("train", "test", "dev", "validation"))
+
+SAVED_SPLIT_SUMMARY = f"""
+SELECT file_name, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       avg(rating) AS mean_rating, count(*) FILTER (WHERE rating IS NULL) AS n_null_rating,
+       count(*) FILTER (WHERE title IS NULL) AS n_uncatalogued
+FROM ({SAVED_TYPED}) GROUP BY file_name
+"""
+
+SAVED_SPLIT_CONSISTENCY = f"""
+SELECT user_id, movie_id, rating, rated_at, title, genres, rating_year,
+       count(*) FILTER (WHERE file_name = 'dev') AS n_dev,
+       count(*) FILTER (WHERE file_name <> 'dev') AS n_train_test
+FROM ({SAVED_TYPED}) WHERE file_name IN ('dev', 'train', 'test')
+GROUP BY ALL HAVING count(*) FILTER (WHERE file_name = 'dev') <> count(*) FILTER (WHERE file_name <> 'dev')
+"""
+
+
+def _missing(held: str, train: str, label: str) -> str:
+    return f"""
+SELECT '{label}' AS held_out, h.user_id, h.movie_id, h.rating, h.rated_at,
+       CASE WHEN u.user_id IS NULL AND m.movie_id IS NULL THEN 'both'
+            WHEN u.user_id IS NULL THEN 'user' ELSE 'movie' END AS missing
+FROM ({held}) h
+LEFT JOIN (SELECT DISTINCT user_id FROM ({train})) u USING (user_id)
+LEFT JOIN (SELECT DISTINCT movie_id FROM ({train})) m USING (movie_id)
+WHERE u.user_id IS NULL OR m.movie_id IS NULL
+"""
+
+
+SPLIT_COVERAGE_CHECK = _missing(TEST, TRAIN, "test") + " UNION ALL " + _missing(VALID, DEV, "validation")
+
+YEAR_COVERAGE_CHECK = f"""
+SELECT t.rating_year, count(*) AS n_test FROM ({TEST}) t
+WHERE NOT EXISTS (SELECT 1 FROM ({TRAIN}) r WHERE r.rating_year IS NOT DISTINCT FROM t.rating_year)
+GROUP BY t.rating_year
+"""
+
+# --- effects and models ---------------------------------------------------------------
+
+GLOBAL_MEAN = f"SELECT avg(rating) AS mu, count(*) AS n FROM ({TRAIN})"
+
+MOVIE_RESIDUAL_STATS = f"""
+SELECT movie_id, sum(rating - (SELECT avg(rating) FROM ({TRAIN}))) AS s, count(*) AS n FROM ({TRAIN}) GROUP BY movie_id
+"""
+
+
+def _chain(fit: str, mu: str, lam: float, extra: str | None = None, extra_name: str = "b_x",
+           min_support: int = 0) -> str:
+    """CTEs of the sequential fit: mu, bi, bu and optionally bx keyed by ``extra``."""
+    out = f"""
+fit AS ({fit}),
+mu AS (SELECT {mu} AS mu),
+bi AS (SELECT movie_id, sum(rating - mu) / (count(*) + {lam}) AS b_i, count(*) AS n FROM fit, mu GROUP BY movie_id),
+bu AS (SELECT user_id, sum(rating - mu - b_i) / (count(*) + {lam}) AS b_u, count(*) AS n
+       FROM fit JOIN bi USING (movie_id), mu GROUP BY user_id)"""
+    if extra:
+        out += f""",
+bx AS (SELECT {extra} AS k, sum(rating - mu - b_i - b_u) / (count(*) + {lam}) AS {extra_name}, count(*) AS n
+       FROM fit JOIN bi USING (movie_id) JOIN bu USING (user_id), mu GROUP BY {extra}
+       HAVING count(*) >= {max(min_support, 1)})"""
+    return out
+
+
+_MU_TRAIN = f"(SELECT avg(rating) FROM ({TRAIN}))"
+
+
+def effects_sql(table: str, lam: float = 0.0, extra: str | None = None, extra_name: str = "b_x",
+                min_support: int = 0) -> str:
+    body = _chain(TRAIN, _MU_TRAIN, lam, extra, extra_name, min_support)
+    if table == "bi":
+        return f"WITH {body} SELECT movie_id, b_i, n FROM bi"
+    if table == "bu":
+        return f"WITH {body} SELECT user_id, b_u, n FROM bu"
+    return f"WITH {body} SELECT k AS {extra}, {extra_name}, n FROM bx"
+
+
+MOVIE_EFFECTS = effects_sql("bi")
+USER_EFFECTS = effects_sql("bu")
+GENRE_EFFECTS = effects_sql("bx", 0.0, "genres", "b_g")
+YEAR_EFFECTS = effects_sql("bx", 0.0, "rating_year", "b_t")
+GENRE_EFFECTS_MIN_SUPPORT = effects_sql("bx", 0.0, "genres", "b_h", 1000)
+
+HEAVY_USER_EFFECTS = f"""
+WITH {_chain(TRAIN, _MU_TRAIN, 0.0)}
+SELECT user_id, sum(rating - mu - b_i) / count(*) AS b_v, count(*) AS n
+FROM fit JOIN bi USING (movie_id), mu GROUP BY user_id HAVING count(*) >= 101
+"""
+
+GENRE_COMBINATION_STATS = f"""
+SELECT genres, count(*) AS n, count(DISTINCT movie_id) AS n_movies, count(DISTINCT user_id) AS n_users,
+       avg(rating) AS mean_rating, count(*) / (SELECT count(*) FROM ({TRAIN})) AS share
+FROM ({TRAIN}) GROUP BY genres
+"""
+
+MOVIE_SHRINKAGE = f"""
+WITH mu AS (SELECT avg(rating) AS mu FROM ({TRAIN}))
+SELECT movie_id, min(title) AS title, count(*) AS n, sum(rating - mu) / count(*) AS b_raw,
+       sum(rating - mu) / (count(*) + 3.0) AS b_shrunk
+FROM ({TRAIN}), mu GROUP BY movie_id
+"""
+
+
+def _score(method: str, lam: float, pred_rows: str, mu: str = "(SELECT mu FROM mu)") -> str:
+    return f"""
+SELECT '{method}' AS method, CAST({lam} AS DOUBLE) AS lam, {mu} AS mu,
+       CASE WHEN count(pred) = count(*) AND count(*) > 0 THEN sqrt(avg((rating - pred) ^ 2)) END AS rmse,
+       count(*) AS n, count(pred) AS n_scored
+FROM ({pred_rows})
+"""
+
+
+MODEL_MEAN_ONLY = f"WITH {_chain(TRAIN, _MU_TRAIN, 0.0)} " + _score(
+    "Just the average", 0.0, f"SELECT rating, mu AS pred FROM ({TEST}), mu")
+MODEL_MEAN_ONLY_AS_WRITTEN = f"WITH {_chain(TRAIN, _MU_TRAIN, 0.0)} " + _score(
+    "Just the average", 0.0, f"SELECT rating, mu AS pred FROM ({TRAIN}), mu")
+MODEL_MOVIE = f"WITH {_chain(TRAIN, _MU_TRAIN, 0.0)} " + _score(
+    "Mean + Movie Effect Model", 0.0, f"SELECT t.rating, mu + b_i AS pred FROM ({TEST}) t LEFT JOIN bi USING (movie_id), mu")
+MODEL_MOVIE_USER = f"WITH {_chain(TRAIN, _MU_TRAIN, 0.0)} " + _score(
+    "Mean + Movie + User Effects Model", 0.0,
+    f"SELECT t.rating, mu + b_i + b_u AS pred FROM ({TEST}) t LEFT JOIN bi USING (movie_id) "
+    f"LEFT JOIN bu USING (user_id), mu")
+MODEL_MOVIE_SHRUNK = f"WITH {_chain(TRAIN, _MU_TRAIN, 3.0)} " + _score(
+    "Mean + Regularized Movie Model", 3.0, f"SELECT t.rating, mu + b_i AS pred FROM ({TEST}) t LEFT JOIN bi USING (movie_id), mu")
+MODEL_MOVIE_HEAVY_USER = f"WITH {_chain(TRAIN, _MU_TRAIN, 0.0)}, bv AS ({HEAVY_USER_EFFECTS}) " + _score(
+    "Mean + Movie + SuperUser Model", 0.0,
+    f"SELECT t.rating, mu + b_i + coalesce(b_v, 0) AS pred FROM ({TEST}) t LEFT JOIN bi USING (movie_id) "
+    f"LEFT JOIN bv USING (user_id), mu")
+MODEL_MOVIE_USER_GENRE = f"WITH {_chain(TRAIN, _MU_TRAIN, 0.0, 'genres', 'b_g')} " + _score(
+    "Mean + Movie + User + Genre Model", 0.0,
+    f"SELECT t.rating, mu + b_i + b_u + b_g AS pred FROM ({TEST}) t LEFT JOIN bi USING (movie_id) "
+    f"LEFT JOIN bu USING (user_id) LEFT JOIN bx ON bx.k IS NOT DISTINCT FROM t.genres, mu")
+MODEL_MOVIE_USER_GENRE_FILTERED = f"WITH {_chain(TRAIN, _MU_TRAIN, 0.0, 'genres', 'b_h', 1000)} " + _score(
+    "Mean + Movie + User + Filtered Genre Model", 0.0,
+    f"SELECT t.rating, mu + b_i + b_u + coalesce(b_h, 0) AS pred FROM ({TEST}) t LEFT JOIN bi USING (movie_id) "
+    f"LEFT JOIN bu USING (user_id) LEFT JOIN bx ON bx.k IS NOT DISTINCT FROM t.genres, mu")
+
+PREDICT_RATINGS = f"""
+WITH {_chain(TRAIN, _MU_TRAIN, 0.0)}
+SELECT t.user_id, t.movie_id, t.rating, t.rated_at, mu + b_i + b_u AS pred
+FROM ({TEST}) t LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu
+"""
+
+
+def lambda_curve(keys: int, extra: str | None = None, fit: str = TRAIN, held: str = TEST,
+                 mu: str = _MU_TRAIN) -> str:
+    """One row per grid value: the chain refitted at that shrinkage and scored on held-out rows."""
+    stage3 = ""
+    join3 = ""
+    b3 = "0"
+    if keys == 3:
+        stage3 = f""",
+bx AS (SELECT g.lam, {extra} AS k, sum(rating - mu - b_i - b_u) / (count(*) + g.lam) AS b_x
+       FROM fit JOIN bi USING (movie_id) JOIN bu ON bu.user_id = fit.user_id AND bu.lam = bi.lam
+       JOIN grid g ON g.lam = bi.lam, mu GROUP BY g.lam, {extra})"""
+        join3 = f"JOIN bx ON bx.lam = bi.lam AND bx.k IS NOT DISTINCT FROM t.{extra}"
+        b3 = "b_x"
+    user_stage = ""
+    join2 = ""
+    b2 = "0"
+    if keys >= 2:
+        user_stage = """,
+bu AS (SELECT bi.lam, user_id, sum(rating - mu - b_i) / (count(*) + bi.lam) AS b_u
+       FROM fit JOIN bi USING (movie_id), mu GROUP BY bi.lam, user_id)"""
+        join2 = "JOIN bu ON bu.user_id = t.user_id AND bu.lam = bi.lam"
+        b2 = "b_u"
+    return f"""
+WITH grid AS (SELECT CAST(range AS DOUBLE) * 0.25 AS lam FROM range(41)),
+fit AS ({fit}),
+mu AS (SELECT {mu} AS mu),
+bi AS (SELECT g.lam, movie_id, sum(rating - mu) / (count(*) + g.lam) AS b_i FROM fit, mu, grid g GROUP BY g.lam, movie_id)
+{user_stage}{stage3}
+SELECT g.lam, sqrt(avg((p.rating - p.pred) ^ 2)) AS rmse, count(p.pred) AS n_scored
+FROM grid g LEFT JOIN (
+  SELECT bi.lam, t.rating, mu + b_i + {b2} + {b3} AS pred
+  FROM ({held}) t JOIN bi USING (movie_id) {join2} {join3}, mu
+) p ON p.lam = g.lam
+GROUP BY g.lam
+"""
+
+
+LAMBDA_CURVE_MOVIE = lambda_curve(1)
+LAMBDA_CURVE_MOVIE_USER = lambda_curve(2)
+LAMBDA_CURVE_MOVIE_USER_GENRE = lambda_curve(3, "genres")
+LAMBDA_CURVE_MOVIE_USER_YEAR = lambda_curve(3, "rating_year")
+
+
+def tuned(method: str, curve: str, held: str = TEST, mu: str = _MU_TRAIN) -> str:
+    """The best grid point of a curve, with rmse NULL unless every held-out row is scored."""
+    return f"""
+SELECT '{method}' AS method, CAST(c.lam AS DOUBLE) AS lam, {mu} AS mu,
+       CASE WHEN c.n_scored = (SELECT count(*) FROM ({held})) THEN c.rmse END AS rmse,
+       (SELECT count(*) FROM ({held})) AS n, c.n_scored AS n_scored
+FROM ({curve}) c WHERE c.rmse IS NOT NULL AND NOT isnan(c.rmse) ORDER BY c.rmse, c.lam LIMIT 1
+"""
+
+
+MODEL_MOVIE_TUNED = tuned("Mean + Cross-Validated Regularized Movie Model", LAMBDA_CURVE_MOVIE)
+MODEL_MOVIE_USER_TUNED = tuned("Mean + Cross-Validated Regularized Movie + User Model", LAMBDA_CURVE_MOVIE_USER)
+MODEL_MOVIE_USER_GENRE_TUNED = tuned("Mean + Movie + User + Genre Cross-Validated Regularized Model",
+                                     LAMBDA_CURVE_MOVIE_USER_GENRE)
+MODEL_MOVIE_USER_YEAR_TUNED = tuned("Mean + Cross-Validated Regularized Movie + User + Time Model",
+                                    LAMBDA_CURVE_MOVIE_USER_YEAR)
+MODEL_VALIDATED_AS_WRITTEN = tuned("Above model vs. validation data",
+                                   lambda_curve(2, fit=DEV, held=VALID, mu=_MU_TRAIN), held=VALID)
+
+# --- rating-log profiles -----------------------------------------------------------------
+
+RATING_VALUE_DISTRIBUTION = f"""
+SELECT era, rating, n, n / sum(n) OVER (PARTITION BY era) AS share FROM (
+  SELECT CASE WHEN rated_at < 1045526400 THEN 'whole' ELSE 'half' END AS era, rating, count(*) AS n
+  FROM ({CLEAN_RATINGS}) GROUP BY ALL)
+"""
+
+USER_ACTIVITY_PROFILE = f"""
+SELECT user_id, sum(c) AS n_ratings, count(*) AS n_movies, sum(s) / sum(c) AS mean_rating,
+       min(f) AS first_rated_at, max(l) AS last_rated_at, count(*) FILTER (WHERE nr >= 2) AS n_rerated
+FROM (SELECT user_id, movie_id, count(*) AS c, sum(rating) AS s, min(rated_at) AS f, max(rated_at) AS l,
+             count(DISTINCT rating) AS nr FROM ({CLEAN_RATINGS}) GROUP BY ALL)
+GROUP BY user_id
+"""
+
+MOVIE_RATING_COUNTS = f"""
+SELECT r.movie_id, c.title, count(*) AS n, count(DISTINCT r.user_id) AS n_users, avg(r.rating) AS mean_rating,
+       count(*) / (SELECT count(*) FROM ({CLEAN_RATINGS})) AS share
+FROM ({CLEAN_RATINGS}) r LEFT JOIN ({CATALOGUE}) c USING (movie_id) GROUP BY r.movie_id, c.title
+"""
+
+REPEATED_RATING_ROWS = """
+SELECT user_id, movie_id, rating, rated_at, count(*) AS n_copies FROM ratings GROUP BY ALL HAVING count(*) >= 2
+"""
+
+UNCATALOGUED_MOVIES = f"""
+SELECT movie_id, count(*) AS n_ratings, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM ({CLEAN_RATINGS}) WHERE movie_id NOT IN (SELECT movie_id FROM ({CATALOGUE})) GROUP BY movie_id
+"""
+
+# --- rating drops ------------------------------------------------------------------------
+
+DROP_FIELDS = r"""
+SELECT line, len(f) AS nf,
+  CASE WHEN regexp_matches(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+       THEN try_cast(regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS BIGINT) END AS user_id,
+  CASE WHEN regexp_matches(regexp_replace(f[2], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+       THEN try_cast(regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS BIGINT) END AS movie_id,
+  CASE WHEN regexp_matches(regexp_replace(f[3], '^\s+|\s+$', '', 'g'), '^([0-9]+[.]?[0-9]*|[.][0-9]+)$')
+       THEN try_cast(regexp_replace(f[3], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS rating,
+  CASE WHEN regexp_matches(regexp_replace(f[4], '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+       THEN try_cast(regexp_replace(f[4], '^\s+|\s+$', '', 'g') AS BIGINT) END AS rated_at
+FROM (SELECT line, string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END,
+                                '::') AS f FROM rating_lines)
+"""
+
+INGEST_RATING_DROP = f"""
+SELECT user_id, movie_id, rating, rated_at FROM ({DROP_FIELDS})
+WHERE nf = 4 AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
+  AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5 AND rating * 2 = floor(rating * 2)
+  AND rated_at > 0 AND rated_at < 4102444800
+"""
+
+UPSERT_RATING_DROP = f"""
+SELECT user_id, movie_id, w.rated_at AS rated_at, w.rating AS rating,
+       CASE WHEN w.from_drop THEN 'drop' ELSE 'log' END AS source
+FROM (SELECT user_id, movie_id, max({{'rated_at': rated_at, 'rating': rating, 'from_drop': from_drop}}) AS w
+      FROM (SELECT *, false AS from_drop FROM ({CLEAN_RATINGS})
+            UNION ALL SELECT *, true FROM ({INGEST_RATING_DROP}))
+      GROUP BY user_id, movie_id)
+"""

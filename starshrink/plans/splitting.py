@@ -31,8 +31,13 @@ def counted_analysis(ws: Workspace, data_dir: str) -> DataFrame:
 def split_counts(ws: Workspace, data_dir: str) -> DataFrame:
     """Per distinct row: copies in validation, test and train, both levels' details."""
     counted = counted_analysis(ws, data_dir)
-    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT))
-    return ws.stage("split_counts", lambda: S.second_level(first, INNER_SALT))
+    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT, _keep(ws, "hashed_level_1")))
+    return ws.stage("split_counts", lambda: S.second_level(first, INNER_SALT, _keep(ws, "hashed_level_2")))
+
+
+def _keep(ws: Workspace, name: str):
+    """Materialize an intermediate table as a stage of the run."""
+    return lambda df: ws.stage(name, lambda: df)
 
 
 def part_rows(counts: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def split_dev_validation(spark: SparkSession, data_dir: str, run_dir: str | None
     """The analysis rows with part 'validation' (held out) or 'dev'."""
     ws = Workspace(spark, run_dir, "split_dev_validation")
     counted = counted_analysis(ws, data_dir)
-    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT))
+    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT, _keep(ws, "hashed_level_1")))
     parts = F.explode(F.array(
         F.struct(F.lit("validation").alias("part"), F.col("held1").alias("_n")),
         F.struct(F.lit("dev").alias("part"), F.col("d").alias("_n")),
