@@ -18,7 +18,7 @@ from starshrink.operators.recommend import top_unseen
 from starshrink.plans.modeling import inputs
 from starshrink.sources import ratings as R
 from starshrink.sources.tables import RATING_COLUMNS, read_rating_lines, read_ratings
-from starshrink.workspace import Workspace
+from starshrink.workspace import Workspace, in_parallel
 
 MEAN, MOVIE, USER = "mean", "movie", "user"
 
@@ -26,8 +26,8 @@ MEAN, MOVIE, USER = "mean", "movie", "user"
 def good_drop(ws: Workspace, data_dir: str) -> DataFrame:
     """Quarantine bad drop lines and append the good rows to the store (once per run)."""
     lines = read_rating_lines(ws.spark, data_dir)
-    ws.stage("drop_quarantine", lambda: R.bad_drop_lines(lines))
-    return ws.stage("rating_store_append", lambda: R.good_drop_rows(lines))
+    return in_parallel(lambda: ws.stage("rating_store_append", lambda: R.good_drop_rows(lines)),
+                       lambda: ws.stage("drop_quarantine", lambda: R.bad_drop_lines(lines)))[0]
 
 
 def ingest_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -17,27 +17,40 @@ from starshrink.operators.prepare import analysis_table
 from starshrink.sources import catalogue as C
 from starshrink.sources import ratings as R
 from starshrink.sources.tables import read_movie_lines, read_ratings
-from starshrink.workspace import Workspace
+from starshrink.workspace import Workspace, in_parallel
 
 
-def clean_ratings_table(ws: Workspace, data_dir: str) -> DataFrame:
-    """Write (once) and read the clean ratings and the quarantine."""
+def _ratings_stages(ws: Workspace, data_dir: str) -> list:
     ratings = read_ratings(ws.spark, data_dir)
-    ws.stage("rating_quarantine", lambda: R.rejected_ratings(ratings))
-    return ws.stage("clean_ratings", lambda: R.clean_ratings(ratings))
+    return [lambda: ws.stage("clean_ratings", lambda: R.clean_ratings(ratings)),
+            lambda: ws.stage("rating_quarantine", lambda: R.rejected_ratings(ratings))]
 
 
-def catalogue_table(ws: Workspace, data_dir: str) -> DataFrame:
-    """Write (once) and read the catalogue and the rejected catalogue lines."""
+def _catalogue_stages(ws: Workspace, data_dir: str) -> list:
     lines = read_movie_lines(ws.spark, data_dir)
-    ws.stage("catalogue_rejects", lambda: C.rejected_lines(lines))
-    return ws.stage("catalogue", lambda: C.catalogue(lines))
+    return [lambda: ws.stage("catalogue", lambda: C.catalogue(lines)),
+            lambda: ws.stage("catalogue_rejects", lambda: C.rejected_lines(lines))]
+
+
+def clean_ratings_table(ws: Workspace, data_dir: str) -> DataFrame:
+    """Write (once) and read the clean ratings; the quarantine is written alongside."""
+    return in_parallel(*_ratings_stages(ws, data_dir))[0]
+
+
+def catalogue_table(ws: Workspace, data_dir: str) -> DataFrame:
+    """Write (once) and read the catalogue; the rejected lines are written alongside."""
+    return in_parallel(*_catalogue_stages(ws, data_dir))[0]
+
+
+def clean_and_catalogue(ws: Workspace, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The four ingest stages, run concurrently: clean ratings and catalogue."""
+    clean, _, cat, _ = in_parallel(*_ratings_stages(ws, data_dir), *_catalogue_stages(ws, data_dir))
+    return clean, cat
 
 
 def analysis(ws: Workspace, data_dir: str) -> DataFrame:
     """Write (once) and read the analysis table built from the stored stages."""
-    clean = clean_ratings_table(ws, data_dir)
-    cat = catalogue_table(ws, data_dir)
+    clean, cat = clean_and_catalogue(ws, data_dir)
     return ws.stage("analysis", lambda: analysis_table(clean, cat))
 
 

@@ -13,13 +13,26 @@ from starshrink.operators import leaderboard as L
 from starshrink.operators import models as M
 from starshrink.operators.effects import Effect, fit_effects, predict
 from starshrink.operators.sweep import curve, sweep_sse
-from starshrink.sources.saved import saved_splits
+from starshrink.sources.saved import reload_saved_splits, saved_splits, splits_of
+from starshrink.workspace import Workspace
 
 
 def inputs(spark: SparkSession, data_dir: str) -> M.ModelInputs:
     return M.ModelInputs(saved_splits(spark, data_dir))
 
 
+def staged_inputs(spark: SparkSession, data_dir: str, job: str) -> M.ModelInputs:
+    """Partitions parsed once and written as a table partitioned by file name.
+
+    Jobs that fit many models read TRAIN, TEST, DEV and VALID dozens of times;
+    reading the typed table (with partition pruning) is cheaper than parsing
+    the saved text in every branch of the plan.
+    """
+    ws = Workspace(spark, None, job)
+    typed = ws.stage("typed_splits", lambda: reload_saved_splits(spark, data_dir), partition_by=["file_name"])
+    return M.ModelInputs(splits_of(typed))
+
+
 # --- effects -----------------------------------------------------------------
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,12 +277,12 @@ def lambda_curve_movie_user_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def leaderboard(spark: SparkSession, data_dir: str, preset: str = "default") -> DataFrame:
     """Target plus the twelve models, with the percent gap to the target."""
-    return L.leaderboard(spark, inputs(spark, data_dir), preset)
+    return L.leaderboard(spark, staged_inputs(spark, data_dir, "leaderboard"), preset)
 
 
 def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Target, mean only, the chosen model on TEST and on VALID."""
-    return L.final_leaderboard(spark, inputs(spark, data_dir))
+    return L.final_leaderboard(spark, staged_inputs(spark, data_dir, "final_leaderboard"))
 
 
 # --- error breakdowns of the chosen model ---------------------------------------

@@ -13,19 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshrink.operators import split as S
-from starshrink.plans.ingest import analysis
+from starshrink.operators.prepare import analysis_table
+from starshrink.plans.ingest import clean_and_catalogue
 from starshrink.sources.split_files import read_split_csv, write_split_csv
 from starshrink.sources.tables import ANALYSIS_COLUMNS
-from starshrink.workspace import Workspace
+from starshrink.workspace import Workspace, in_parallel
 
 OUTER_SALT, INNER_SALT = "1", "2"
 VALIDATION_LEVEL, TEST_LEVEL = "validation", "test"
 
 
 def counted_analysis(ws: Workspace, data_dir: str) -> DataFrame:
-    """Distinct analysis rows with copy counts, written once."""
-    rows = analysis(ws, data_dir)
-    return ws.stage("distinct_rows", lambda: S.distinct_rows(rows))
+    """Distinct analysis rows with copy counts, written once.
+
+    The analysis table itself is not written here: the distinct rows are
+    aggregated straight from the stored clean ratings and catalogue.
+    """
+    clean, cat = clean_and_catalogue(ws, data_dir)
+    return ws.stage("distinct_rows", lambda: S.distinct_rows(analysis_table(clean, cat)))
 
 
 def split_counts(ws: Workspace, data_dir: str) -> DataFrame:
@@ -55,9 +60,10 @@ def write_split_files(ws: Workspace, rows: DataFrame) -> DataFrame:
     """Write dev, validation, train and test as CSV folders; return the reloaded rows."""
 
     def write(folder: str) -> None:
-        for name, parts in (("train", ["train"]), ("test", ["test"]), ("validation", ["validation"]),
-                            ("dev", ["train", "test"])):
-            write_split_csv(rows.where(F.col("part").isin(parts)), f"{folder}/{name}")
+        files = (("train", ["train"]), ("test", ["test"]), ("validation", ["validation"]), ("dev", ["train", "test"]))
+        in_parallel(*[
+            (lambda name=name, parts=parts: write_split_csv(rows.where(F.col("part").isin(parts)), f"{folder}/{name}"))
+            for name, parts in files])
 
     return ws.stage_with("split_files", write, lambda folder: _read_parts(ws, folder))
 

@@ -65,7 +65,11 @@ class Splits:
 
 def saved_splits(spark: SparkSession, data_dir: str) -> Splits:
     """TRAIN, TEST, DEV and VALID from the saved files of a data folder."""
-    typed = reload_saved_splits(spark, data_dir)
+    return splits_of(reload_saved_splits(spark, data_dir))
+
+
+def splits_of(typed: DataFrame) -> Splits:
+    """TRAIN, TEST, DEV and VALID from typed saved rows."""
     return Splits(
         train=saved_part(typed, TRAIN),
         test=saved_part(typed, TEST),

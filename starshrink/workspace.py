@@ -14,6 +14,8 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -117,3 +119,16 @@ def completed_attempts(spark: SparkSession, pattern: str) -> list[str]:
 
 def _first(paths: list[str]) -> str | None:
     return paths[0] if paths else None
+
+
+def in_parallel(*thunks: Callable[[], Any]) -> list[Any]:
+    """Run independent stages as concurrent Spark jobs; results in argument order.
+
+    Stages that read different inputs (the quarantine and the clean table, the
+    four partition files) share the cluster instead of waiting for each other.
+    """
+    if len(thunks) == 1:
+        return [thunks[0]()]
+    with ThreadPoolExecutor(max_workers=len(thunks)) as pool:
+        futures = [pool.submit(t) for t in thunks]
+        return [f.result() for f in futures]
