@@ -15,14 +15,16 @@ TARGET = "Target RMSE"
 
 Builder = Callable[[M.ModelInputs], DataFrame]
 
+# Models at a grid shrinkage are read from the shared sweeps: the sweep's
+# point at that shrinkage is the same fit and the same score.
 DEFAULT_MODELS: list[Builder] = [
     M.mean_only,
-    M.movie,
-    M.movie_user_model,
+    M.movie_on_curve,
+    M.movie_user_on_curve,
     M.movie_heavy_user,
-    M.movie_user_genre,
+    M.movie_user_genre_on_curve,
     M.movie_user_genre_filtered,
-    M.movie_shrunk,
+    M.movie_shrunk_on_curve,
     M.movie_tuned,
     M.movie_user_tuned,
     M.validated,
@@ -32,12 +34,12 @@ DEFAULT_MODELS: list[Builder] = [
 
 AS_WRITTEN_MODELS: list[Builder] = [
     M.mean_only_as_written,
-    M.movie,
-    M.movie_user_model,
+    M.movie_on_curve,
+    M.movie_user_on_curve,
     lambda m: M.movie_heavy_user(m, min_support=0),
-    M.movie_user_genre,
+    M.movie_user_genre_on_curve,
     M.movie_user_genre_filtered,
-    M.movie_shrunk,
+    M.movie_shrunk_on_curve,
     M.movie_tuned,
     M.movie_user_tuned,
     M.validated_as_written,
@@ -75,14 +77,11 @@ def leaderboard(spark: SparkSession, inputs: M.ModelInputs, preset: str = "defau
     if preset not in ("default", "as_written"):
         raise ValueError(f"preset must be 'default' or 'as_written', got {preset!r}")
     builders = DEFAULT_MODELS if preset == "default" else AS_WRITTEN_MODELS
-    methods = None
-    if preset == "as_written":
-        methods = [M.MEAN_ONLY, M.MOVIE, M.MOVIE_USER, M.MOVIE_HEAVY_USER, M.MOVIE_USER_GENRE,
-                   M.MOVIE_USER_GENRE_FILTERED, M.MOVIE_SHRUNK, M.MOVIE_TUNED, M.MOVIE_USER_TUNED,
-                   M.VALIDATED, M.MOVIE_USER_GENRE_TUNED, M.MOVIE_USER_YEAR_TUNED]
-    return results_table(spark, [b(inputs) for b in builders], methods)
+    inputs.prepare_curves(*M.CHAINS)
+    return results_table(spark, [b(inputs) for b in builders])
 
 
 def final_leaderboard(spark: SparkSession, inputs: M.ModelInputs) -> DataFrame:
     """The closing table: target, mean only, chosen model on test and on validation."""
+    inputs.prepare_curves([M.MOVIE_KEY, M.USER_KEY])
     return results_table(spark, [b(inputs) for b in FINAL_MODELS], FINAL_METHODS)

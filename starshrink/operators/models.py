@@ -19,6 +19,7 @@ from starshrink.functions import release_year, weekday
 from starshrink.operators.effects import Effect, fit_effects, mean_rating, model_row, predict, score
 from starshrink.operators.sweep import best_point, curve, sweep_sse
 from starshrink.sources.saved import Splits
+from starshrink.workspace import checkpoint_root, in_parallel
 
 # Method names of the results table, in leaderboard order.
 MEAN_ONLY = "Just the average"
@@ -54,11 +55,30 @@ def movie_user(lam: float = 0.0) -> list[Effect]:
 
 @dataclass
 class ModelInputs:
-    """Partitions plus the scalars that several models share, computed once."""
+    """Partitions plus the scalars and curves that several models share, computed once."""
 
     splits: Splits
     _mu: dict[str, float | None] = field(default_factory=dict)
     _best: dict[tuple, tuple[float | None, float | None]] = field(default_factory=dict)
+    _curves: dict[tuple, DataFrame] = field(default_factory=dict)
+
+    def curve(self, keys: Sequence[str]) -> DataFrame:
+        """TRAIN/TEST sweep of a chain over the grid (lam, rmse, n_scored, n), 41 rows.
+
+        The first request runs the sweep and checkpoints its 41 rows, so every
+        model read from the same curve reuses them.
+        """
+        k = tuple(keys)
+        if k not in self._curves:
+            pts = curve(sweep_sse(self.splits.train, self.splits.test, self.mu, keys))
+            checkpoint_root(pts.sparkSession)
+            self._curves[k] = pts.checkpoint(eager=True)
+        return self._curves[k]
+
+    def prepare_curves(self, *chains: Sequence[str]) -> None:
+        """Run several sweeps as concurrent jobs."""
+        _ = self.mu
+        in_parallel(*[(lambda c=c: self.curve(c)) for c in chains])
 
     @property
     def mu(self) -> float | None:
@@ -78,7 +98,7 @@ class ModelInputs:
         """The grid value a TRAIN/TEST sweep of this chain picks (one small job)."""
         k = tuple(keys)
         if k not in self._best:
-            row = best_point(curve(sweep_sse(self.splits.train, self.splits.test, self.mu, keys))).first()
+            row = best_point(self.curve(keys)).first()
             self._best[k] = (row["lam"], row["rmse"]) if row else (None, None)
         return self._best[k][0]
 
@@ -135,9 +155,12 @@ def tuned(method: str, train: DataFrame, held: DataFrame, mu: float | None, keys
     The best point of the sweep is the tuned model: a refit at that value is
     the same arithmetic. Its rmse is NULL unless every held-out row is scored.
     """
-    best = best_point(curve(sweep_sse(train, held, mu, keys)))
+    return _report(method, best_point(curve(sweep_sse(train, held, mu, keys))), mu)
+
+
+def _report(method: str, points: DataFrame, mu: float | None) -> DataFrame:
     full = (F.col("n_scored") == F.col("n")) & (F.col("n") > 0)
-    return best.select(
+    return points.select(
         F.lit(method).alias("method"),
         F.col("lam").cast("double").alias("lam"),
         F.lit(mu).cast("double").alias("mu"),
@@ -147,20 +170,49 @@ def tuned(method: str, train: DataFrame, held: DataFrame, mu: float | None, keys
     )
 
 
+def tuned_from(method: str, m: ModelInputs, keys: Sequence[str]) -> DataFrame:
+    """The tuned model read from the shared curve of its chain."""
+    return _report(method, best_point(m.curve(keys)), m.mu)
+
+
+def point_from(method: str, m: ModelInputs, keys: Sequence[str], lam: float) -> DataFrame:
+    """A fixed-shrinkage model read from the shared curve of its chain (lam on the grid)."""
+    return _report(method, m.curve(keys).where(F.col("lam") == F.lit(float(lam))), m.mu)
+
+
 def movie_tuned(m: ModelInputs) -> DataFrame:
-    return tuned(MOVIE_TUNED, m.splits.train, m.splits.test, m.mu, [MOVIE_KEY])
+    return tuned_from(MOVIE_TUNED, m, [MOVIE_KEY])
 
 
 def movie_user_tuned(m: ModelInputs) -> DataFrame:
-    return tuned(MOVIE_USER_TUNED, m.splits.train, m.splits.test, m.mu, [MOVIE_KEY, USER_KEY])
+    return tuned_from(MOVIE_USER_TUNED, m, [MOVIE_KEY, USER_KEY])
 
 
 def movie_user_genre_tuned(m: ModelInputs) -> DataFrame:
-    return tuned(MOVIE_USER_GENRE_TUNED, m.splits.train, m.splits.test, m.mu, [MOVIE_KEY, USER_KEY, GENRE_KEY])
+    return tuned_from(MOVIE_USER_GENRE_TUNED, m, [MOVIE_KEY, USER_KEY, GENRE_KEY])
 
 
 def movie_user_year_tuned(m: ModelInputs) -> DataFrame:
-    return tuned(MOVIE_USER_YEAR_TUNED, m.splits.train, m.splits.test, m.mu, [MOVIE_KEY, USER_KEY, YEAR_KEY])
+    return tuned_from(MOVIE_USER_YEAR_TUNED, m, [MOVIE_KEY, USER_KEY, YEAR_KEY])
+
+
+CHAINS = ([MOVIE_KEY], [MOVIE_KEY, USER_KEY], [MOVIE_KEY, USER_KEY, GENRE_KEY], [MOVIE_KEY, USER_KEY, YEAR_KEY])
+
+
+def movie_on_curve(m: ModelInputs) -> DataFrame:
+    return point_from(MOVIE, m, [MOVIE_KEY], 0.0)
+
+
+def movie_user_on_curve(m: ModelInputs) -> DataFrame:
+    return point_from(MOVIE_USER, m, [MOVIE_KEY, USER_KEY], 0.0)
+
+
+def movie_user_genre_on_curve(m: ModelInputs) -> DataFrame:
+    return point_from(MOVIE_USER_GENRE, m, [MOVIE_KEY, USER_KEY, GENRE_KEY], 0.0)
+
+
+def movie_shrunk_on_curve(m: ModelInputs) -> DataFrame:
+    return point_from(MOVIE_SHRUNK, m, [MOVIE_KEY], FIXED_LAMBDA)
 
 
 def validated(m: ModelInputs) -> DataFrame:

@@ -13,7 +13,14 @@ from starshrink.sources import catalogue as C
 from starshrink.sources import ratings as R
 from starshrink.sources.archives import scan_member
 from starshrink.sources.saved import saved_splits
-from starshrink.sources.tables import ANALYSIS_COLUMNS, RATING_COLUMNS, read_movie_lines, read_ratings
+from starshrink.sources.tables import (
+    ANALYSIS_COLUMNS,
+    RATING_COLUMNS,
+    read_movie_lines,
+    read_ratings,
+    scan_ratings,
+    spread,
+)
 
 # A row is late when some row stored before it was rated this much later.
 LATE_AFTER_SECONDS = 30 * 86400
@@ -42,7 +49,7 @@ def late_rating_report(spark: SparkSession, data_dir: str,
     blocks (a running maximum over the small table of block maxima), so no
     task orders more than one block.
     """
-    rows = with_arrival(read_ratings(spark, data_dir))
+    rows = spread(with_arrival(scan_ratings(spark, data_dir)))
     clean = R.with_problem(rows).where(F.col(R.REASON).isNull()).drop(R.REASON)
     clean = clean.withColumn("block", F.floor(F.col("row_index") / ARRIVAL_BLOCK))
     blocks = clean.groupBy("source_file", "block").agg(F.max("rated_at").alias("_block_max"))
@@ -81,7 +88,7 @@ def approx_stratified_holdout(spark: SparkSession, data_dir: str, salt: str = "1
     so it is repeatable and independent of partitioning, and needs no
     ranking: one pass to draw, then the key repair joins.
     """
-    rows = with_arrival(read_ratings(spark, data_dir))
+    rows = spread(with_arrival(scan_ratings(spark, data_dir)))
     clean = R.with_problem(rows).where(F.col(R.REASON).isNull()).drop(R.REASON)
     cat = C.catalogue(read_movie_lines(spark, data_dir))
     table = clean.join(cat, "movie_id", "left").withColumn("rating_year", round_to_year(F.col("rated_at")))
