@@ -4,10 +4,10 @@ Minimises ``sum (r - mu - b_i - b_u)^2 + lam * (sum b_i^2 + sum b_u^2)`` over
 the training rows, with mu held fixed. The sequential means fit each effect
 once; here the two blocks are updated in turn until the objective stops
 falling (exact block coordinate descent, which converges to the unique
-minimiser for lam > 0):
+minimiser for lam > 0), each step over-relaxed by a factor omega:
 
-    b_i = sum over the movie's rows of (r - mu - b_u) / (n_i + lam)
-    b_u = sum over the user's rows of (r - mu - b_i) / (n_u + lam)
+    b_i <- (1 - omega) b_i + omega * sum over the movie's rows of (r - mu - b_u) / (n_i + lam)
+    b_u <- (1 - omega) b_u + omega * sum over the user's rows of (r - mu - b_i) / (n_u + lam)
 
 The rows are first reduced to one row per (user, movie) pair with the count,
 the residual sum and the squared residual sum, which are sufficient for the
@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 
 from starshrink.workspace import checkpoint_root
 
+# Relaxation factor of the block updates. Any value in (0, 2) lowers the
+# objective at every step; values above 1 take fewer steps when the two
+# blocks are strongly coupled.
+OMEGA = 1.5
+
 
 def pair_stats(train: DataFrame, mu: float) -> DataFrame:
     e = F.col("rating") - F.lit(mu)
@@ -31,10 +36,15 @@ def pair_stats(train: DataFrame, mu: float) -> DataFrame:
 
 
 def _update(pairs: DataFrame, other: DataFrame, other_key: str, other_b: str, key: str, name: str,
-            lam: float) -> DataFrame:
+            lam: float, current: DataFrame | None, omega: float) -> DataFrame:
     joined = pairs.join(other, other_key, "left").withColumn(other_b, F.coalesce(F.col(other_b), F.lit(0.0)))
-    return joined.groupBy(key).agg(
+    exact = joined.groupBy(key).agg(
         ((F.sum("s") - F.sum(F.col("c") * F.col(other_b))) / (F.sum("c") + F.lit(lam))).alias(name))
+    if current is None or omega == 1.0:
+        return exact
+    # Over-relaxed step: (1 - omega) * old + omega * exact block minimiser.
+    return exact.join(current.withColumnRenamed(name, "_old"), key, "left").select(
+        key, (F.lit(1.0 - omega) * F.coalesce(F.col("_old"), F.col(name)) + F.lit(omega) * F.col(name)).alias(name))
 
 
 def objective(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, lam: float) -> float:
@@ -47,10 +57,12 @@ def objective(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, lam: float) -> f
 
 
 def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol: float = 1e-11,
-              check_every: int = 5) -> tuple[DataFrame, DataFrame, float, int]:
+              check_every: int = 5, omega: float = OMEGA) -> tuple[DataFrame, DataFrame, float, int]:
     """Returns (b_i table, b_u table, objective, iterations)."""
     if lam <= 0:
         raise ValueError("the joint fit needs lam > 0 for a unique minimiser")
+    if not 0.0 < omega < 2.0:
+        raise ValueError("the relaxation factor must lie strictly between 0 and 2")
     checkpoint_root(train.sparkSession)
     pairs = pair_stats(train, mu).checkpoint(eager=True)
     b_u = pairs.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
@@ -58,8 +70,8 @@ def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol:
     last = None
     it = 0
     for it in range(1, max_iter + 1):
-        b_i = _update(pairs, b_u, "user_id", "b_u", "movie_id", "b_i", lam).checkpoint(eager=True)
-        b_u = _update(pairs, b_i, "movie_id", "b_i", "user_id", "b_u", lam).checkpoint(eager=True)
+        b_i = _update(pairs, b_u, "user_id", "b_u", "movie_id", "b_i", lam, b_i, omega).checkpoint(eager=True)
+        b_u = _update(pairs, b_i, "movie_id", "b_i", "user_id", "b_u", lam, b_u, omega).checkpoint(eager=True)
         if it % check_every == 0:
             obj = objective(pairs, b_i, b_u, lam)
             if last is not None and abs(last - obj) <= tol * max(abs(obj), 1.0):

@@ -2,9 +2,9 @@
 
 Each builder takes the partitions (TRAIN, TEST, DEV, VALID) and returns the
 one-row result ``method, lam, mu, rmse, n, n_scored``. The consistent
-calculation is the default; the ``*_as_written`` builders reproduce the
-literal calculations of the original analysis, which differ in the mean used,
-the set scored, or the residual a late effect is fitted on.
+calculation is the default; the ``*_as_written`` builders compute literal
+variants kept for comparison, which differ in the mean used, the set scored,
+or the residual a late effect is fitted on.
 """
 
 from __future__ import annotations
