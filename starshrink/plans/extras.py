@@ -24,8 +24,9 @@ from starshrink.sources.tables import (
 
 # A row is late when some row stored before it was rated this much later.
 LATE_AFTER_SECONDS = 30 * 86400
-# Rows per block of the arrival order: running maxima are taken per block.
-ARRIVAL_BLOCK = 1 << 16
+# Rows per block (2^16) and blocks per segment (2^12) of the arrival order.
+ARRIVAL_BLOCK_BITS = 16
+SEGMENT_BITS = 12
 # Accuracy of the approximate quantiles: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 HOLDOUT_SHARE = 0.1
@@ -44,22 +45,30 @@ def late_rating_report(spark: SparkSession, data_dir: str,
     """Clean rows whose time lies well before the latest time stored ahead of them.
 
     Arrival order is the stored order: file path, then row index in the file.
-    The running maximum of rated_at over earlier rows is found per block of
-    65536 rows (a window inside the block) plus the maximum of all earlier
-    blocks (a running maximum over the small table of block maxima), so no
-    task orders more than one block.
+    The running maximum of rated_at over all earlier rows is assembled from
+    three bounded windows: within a block of 65536 rows, over the blocks of a
+    segment of 4096 blocks, and over the segments (one row per 2^28 stored
+    rows). No window holds more than one block, one segment's blocks, or the
+    small table of segments.
     """
     rows = spread(with_arrival(scan_ratings(spark, data_dir)))
     clean = R.with_problem(rows).where(F.col(R.REASON).isNull()).drop(R.REASON)
-    clean = clean.withColumn("block", F.floor(F.col("row_index") / ARRIVAL_BLOCK))
-    blocks = clean.groupBy("source_file", "block").agg(F.max("rated_at").alias("_block_max"))
-    w_blocks = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(w_blocks)).drop("_block_max")
-    w_rows = Window.partitionBy("source_file", "block").orderBy("row_index").rowsBetween(
-        Window.unboundedPreceding, -1)
+    clean = clean.withColumns({
+        "block": F.shiftright(F.col("row_index"), ARRIVAL_BLOCK_BITS),
+        "segment": F.shiftright(F.col("row_index"), ARRIVAL_BLOCK_BITS + SEGMENT_BITS),
+    })
+    earlier = Window.unboundedPreceding, -1
+    w_rows = Window.partitionBy("source_file", "block").orderBy("row_index").rowsBetween(*earlier)
     inside = clean.withColumn("_before_row", F.max("rated_at").over(w_rows))
-    joined = inside.join(blocks, ["source_file", "block"], "left")
-    latest = F.greatest(F.col("_before_block"), F.col("_before_row"))
+    blocks = clean.groupBy("source_file", "segment", "block").agg(F.max("rated_at").alias("_block_max"))
+    w_blocks = Window.partitionBy("source_file", "segment").orderBy("block").rowsBetween(*earlier)
+    blocks = blocks.withColumn("_before_block", F.max("_block_max").over(w_blocks))
+    segments = blocks.groupBy("source_file", "segment").agg(F.max("_block_max").alias("_segment_max"))
+    w_segments = Window.orderBy("source_file", "segment").rowsBetween(*earlier)
+    segments = segments.withColumn("_before_segment", F.max("_segment_max").over(w_segments))
+    joined = (inside.join(blocks.select("source_file", "block", "_before_block"), ["source_file", "block"], "left")
+              .join(segments.select("source_file", "segment", "_before_segment"), ["source_file", "segment"], "left"))
+    latest = F.greatest(F.col("_before_segment"), F.col("_before_block"), F.col("_before_row"))
     return joined.select(
         "source_file", "row_index", *RATING_COLUMNS,
         latest.alias("latest_before"), (latest - F.col("rated_at")).alias("lag_seconds"),
