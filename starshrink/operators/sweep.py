@@ -121,6 +121,11 @@ def curve(sse: DataFrame) -> DataFrame:
 
 
 def best_point(points: DataFrame) -> DataFrame:
-    """The grid value with the smallest rmse; NULL and NaN skipped, ties to smaller lam."""
+    """The grid value with the smallest rmse; NULL and NaN skipped, ties to smaller lam.
+
+    When no grid value has an rmse, one row remains with a NULL lam and rmse,
+    so a tuned model still reports its row counts.
+    """
     ok = F.col("rmse").isNotNull() & ~F.isnan(F.col("rmse"))
-    return points.where(ok).orderBy(F.col("rmse").asc(), F.col("lam").asc()).limit(1)
+    best = points.orderBy((~ok).asc(), F.col("rmse").asc(), F.col("lam").asc()).limit(1)
+    return best.withColumns({"lam": F.when(ok, F.col("lam")), "rmse": F.when(ok, F.col("rmse"))})

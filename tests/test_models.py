@@ -58,7 +58,9 @@ def test_missing_effect_rules(spark, train, on_missing, rmse, n, n_scored):
 
 def test_best_point_skips_null_and_nan_and_prefers_smaller_lambda(spark):
     pts = spark.createDataFrame([(0.0, None), (1.0, 1.0), (2.0, 1.0), (3.0, float("nan"))], "lam double, rmse double")
-    assert best_point(pts).first().lam == 1.0
+    assert best_point(pts).collect() == [(1.0, 1.0)]
+    none = spark.createDataFrame([(0.0, None), (1.0, float("nan"))], "lam double, rmse double")
+    assert best_point(none).collect() == [(None, None)]
 
 
 @pytest.mark.parametrize("keys", [["movie_id"], ["movie_id", "user_id"], ["movie_id", "user_id", "genres"]])
