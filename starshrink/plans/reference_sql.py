@@ -441,3 +441,75 @@ FROM (SELECT user_id, movie_id, max({{'rated_at': rated_at, 'rating': rating, 'f
             UNION ALL SELECT *, true FROM ({INGEST_RATING_DROP}))
       GROUP BY user_id, movie_id)
 """
+
+
+# --- the chosen model on DEV, exported and used ------------------------------------------
+
+_BEST_LAMBDA = f"""(SELECT c.lam FROM ({LAMBDA_CURVE_MOVIE_USER}) c
+                   WHERE c.rmse IS NOT NULL AND NOT isnan(c.rmse) ORDER BY c.rmse, c.lam LIMIT 1)"""
+_MU_DEV = f"(SELECT avg(rating) FROM ({DEV}))"
+
+MODEL_VALIDATED = f"WITH {_chain(DEV, _MU_DEV, _BEST_LAMBDA)} " + _score(
+    "Above model vs. validation data", _BEST_LAMBDA,
+    f"SELECT t.rating, mu + b_i + b_u AS pred FROM ({VALID}) t LEFT JOIN bi USING (movie_id) "
+    f"LEFT JOIN bu USING (user_id), mu")
+
+EXPORT_FITTED_MODEL = f"""
+WITH {_chain(DEV, _MU_DEV, _BEST_LAMBDA)}
+SELECT 'mean' AS effect, CAST(NULL AS BIGINT) AS id, (SELECT mu FROM mu) AS b, (SELECT count(*) FROM fit) AS n,
+       CAST({_BEST_LAMBDA} AS DOUBLE) AS lam
+UNION ALL SELECT 'movie', movie_id, b_i, n, CAST({_BEST_LAMBDA} AS DOUBLE) FROM bi
+UNION ALL SELECT 'user', user_id, b_u, n, CAST({_BEST_LAMBDA} AS DOUBLE) FROM bu
+"""
+
+SCORE_RATING_DROP = f"""
+WITH {_chain(DEV, _MU_DEV, _BEST_LAMBDA)}
+SELECT d.user_id, d.movie_id, d.rating, d.rated_at, mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS pred,
+       b_i IS NOT NULL AND b_u IS NOT NULL AS known
+FROM ({INGEST_RATING_DROP}) d LEFT JOIN bi USING (movie_id) LEFT JOIN bu USING (user_id), mu
+"""
+
+_BEST_TRAIN_PREDICTIONS = f"""
+WITH {_chain(TRAIN, _MU_TRAIN, _BEST_LAMBDA)}
+SELECT t.user_id, t.rating, t.rating_year, mu + b_i + b_u AS pred, bu.n AS c
+FROM ({TEST}) t JOIN bi USING (movie_id) JOIN bu USING (user_id), mu
+"""
+
+ERROR_BY_RATING_YEAR = f"""
+SELECT rating_year, count(*) AS n, sqrt(avg((rating - pred) ^ 2)) AS rmse, avg(pred - rating) AS mean_error
+FROM ({_BEST_TRAIN_PREDICTIONS}) GROUP BY rating_year
+"""
+
+ERROR_BY_USER_ACTIVITY = f"""
+SELECT CASE WHEN c < 10 THEN '1-9' WHEN c < 100 THEN '10-99' WHEN c < 1000 THEN '100-999' ELSE '1000+' END AS bucket,
+       count(*) AS n, count(DISTINCT user_id) AS n_users, sqrt(avg((rating - pred) ^ 2)) AS rmse,
+       avg(pred - rating) AS mean_error
+FROM ({_BEST_TRAIN_PREDICTIONS}) GROUP BY 1
+"""
+
+
+def _literal_variant(lam: str, key: str, method: str, movie_term: str) -> str:
+    """Tuned model whose last effect is fitted on rating - mu - b_u0 (b_u0 unshrunk)."""
+    return f"""
+WITH fit AS ({TRAIN}), mu AS (SELECT {_MU_TRAIN} AS mu), lam AS (SELECT {lam} AS lam),
+bi0 AS (SELECT movie_id, sum(rating - mu) / count(*) AS b_i0 FROM fit, mu GROUP BY movie_id),
+bu0 AS (SELECT user_id, sum(rating - mu - b_i0) / count(*) AS b_u0 FROM fit JOIN bi0 USING (movie_id), mu
+        GROUP BY user_id),
+bi AS (SELECT movie_id, sum(rating - mu) / (count(*) + lam) AS b_i FROM fit, mu, lam GROUP BY movie_id, lam),
+bu AS (SELECT user_id, sum(rating - mu - b_i) / (count(*) + lam) AS b_u FROM fit JOIN bi USING (movie_id), mu, lam
+       GROUP BY user_id, lam),
+bx AS (SELECT {key} AS k, sum(rating - mu - b_u0) / (count(*) + lam) AS b_x FROM fit JOIN bu0 USING (user_id), mu, lam
+       GROUP BY {key}, lam)
+""" + _score(method, "(SELECT lam FROM lam)",
+             f"SELECT t.rating, mu + {movie_term} + b_u + b_x AS pred FROM ({TEST}) t "
+             "LEFT JOIN bi USING (movie_id) LEFT JOIN bi0 USING (movie_id) LEFT JOIN bu USING (user_id) "
+             f"LEFT JOIN bx ON bx.k IS NOT DISTINCT FROM t.{key}, mu")
+
+
+_BEST_GENRE_LAMBDA = f"""(SELECT c.lam FROM ({LAMBDA_CURVE_MOVIE_USER_GENRE}) c
+                         WHERE c.rmse IS NOT NULL AND NOT isnan(c.rmse) ORDER BY c.rmse, c.lam LIMIT 1)"""
+
+MODEL_GENRE_TUNED_AS_WRITTEN = _literal_variant(
+    _BEST_GENRE_LAMBDA, "genres", "Mean + Movie + User + Genre Cross-Validated Regularized Model", "b_i")
+MODEL_YEAR_TUNED_AS_WRITTEN = _literal_variant(
+    "CAST(10.0 AS DOUBLE)", "rating_year", "Mean + Cross-Validated Regularized Movie + User + Time Model", "b_i0")

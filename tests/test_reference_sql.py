@@ -59,6 +59,13 @@ JOBS = [
     (modeling.model_movie_user_genre_tuned, Q.MODEL_MOVIE_USER_GENRE_TUNED),
     (modeling.model_movie_user_year_tuned, Q.MODEL_MOVIE_USER_YEAR_TUNED),
     (modeling.model_validated_as_written, Q.MODEL_VALIDATED_AS_WRITTEN),
+    (modeling.model_validated, Q.MODEL_VALIDATED),
+    (modeling.model_genre_tuned_as_written, Q.MODEL_GENRE_TUNED_AS_WRITTEN),
+    (modeling.model_year_tuned_as_written, Q.MODEL_YEAR_TUNED_AS_WRITTEN),
+    (modeling.error_by_rating_year, Q.ERROR_BY_RATING_YEAR),
+    (modeling.error_by_user_activity, Q.ERROR_BY_USER_ACTIVITY),
+    (drops.export_fitted_model, Q.EXPORT_FITTED_MODEL),
+    (drops.score_rating_drop, Q.SCORE_RATING_DROP),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if odd_dir() else [])
