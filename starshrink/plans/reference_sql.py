@@ -513,3 +513,39 @@ MODEL_GENRE_TUNED_AS_WRITTEN = _literal_variant(
     _BEST_GENRE_LAMBDA, "genres", "Mean + Movie + User + Genre Cross-Validated Regularized Model", "b_i")
 MODEL_YEAR_TUNED_AS_WRITTEN = _literal_variant(
     "CAST(10.0 AS DOUBLE)", "rating_year", "Mean + Cross-Validated Regularized Movie + User + Time Model", "b_i0")
+
+
+# --- final results of the streaming jobs (equal to batch aggregates) ------------------------
+
+STREAMING_MOVIE_STATS = f"""
+SELECT movie_id, count(*) AS n, avg(rating) AS mean_rating, max(rated_at) AS last_rated_at
+FROM ({CLEAN_RATINGS}) GROUP BY movie_id
+"""
+
+STREAMING_MONTHLY_ACTIVITY = f"""
+SELECT date_trunc('month', make_timestamp(rated_at * 1000000)) AS month, count(*) AS n_ratings,
+       count(DISTINCT user_id) AS n_users, avg(rating) AS mean_rating
+FROM ({CLEAN_RATINGS}) GROUP BY 1
+"""
+
+STREAMING_DROP_INGEST = f"SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ({INGEST_RATING_DROP})"
+
+STREAMING_DROP_SCORING = f"""
+SELECT date_trunc('month', make_timestamp(rated_at * 1000000)) AS month, count(*) AS n,
+       count(*) FILTER (WHERE known) AS n_known, sqrt(avg((rating - pred) ^ 2)) AS rmse
+FROM ({SCORE_RATING_DROP}) GROUP BY 1
+"""
+
+RECOMMEND_TOP_N = f"""
+WITH {_chain(DEV, _MU_DEV, _BEST_LAMBDA)},
+seen AS (SELECT DISTINCT user_id, movie_id FROM fit),
+titles AS (SELECT movie_id, min(title) AS title FROM fit GROUP BY movie_id),
+cand AS (
+  SELECT u.user_id, m.movie_id, mu + m.b_i + u.b_u AS pred,
+         row_number() OVER (PARTITION BY u.user_id ORDER BY m.b_i DESC, m.movie_id) AS rk
+  FROM bu u, bi m, mu
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = u.user_id AND s.movie_id = m.movie_id)
+)
+SELECT c.user_id, CAST(c.rk AS INTEGER) AS rank, c.movie_id, t.title, c.pred
+FROM cand c LEFT JOIN titles t USING (movie_id) WHERE c.rk <= 10
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from starshrink.plans import drops, ingest, modeling, saved_checks, splitting
 from starshrink.plans import reference_sql as Q
+from starshrink.streaming import jobs as streaming
 
 from conftest import assert_same_rows, duck, odd_dir
 
@@ -66,6 +67,11 @@ JOBS = [
     (modeling.error_by_user_activity, Q.ERROR_BY_USER_ACTIVITY),
     (drops.export_fitted_model, Q.EXPORT_FITTED_MODEL),
     (drops.score_rating_drop, Q.SCORE_RATING_DROP),
+    (drops.recommend_top_n, Q.RECOMMEND_TOP_N),
+    (streaming.streaming_movie_stats, Q.STREAMING_MOVIE_STATS),
+    (streaming.streaming_monthly_activity, Q.STREAMING_MONTHLY_ACTIVITY),
+    (streaming.streaming_drop_ingest, Q.STREAMING_DROP_INGEST),
+    (streaming.streaming_drop_scoring, Q.STREAMING_DROP_SCORING),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if odd_dir() else [])
