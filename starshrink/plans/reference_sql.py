@@ -549,3 +549,52 @@ cand AS (
 SELECT c.user_id, CAST(c.rk AS INTEGER) AS rank, c.movie_id, t.title, c.pred
 FROM cand c LEFT JOIN titles t USING (movie_id) WHERE c.rk <= 10
 """
+
+
+# --- results tables -------------------------------------------------------------------------
+
+def results(models: list[str], methods: list[str] | None = None) -> str:
+    """Target row, then one row per model query, with the percent gap to 0.8649."""
+    parts = ["SELECT 0 AS position, 'Target RMSE' AS method, 0.8649 AS rmse"]
+    for i, sql in enumerate(models, start=1):
+        method = f"'{methods[i - 1]}'" if methods else "method"
+        parts.append(f"SELECT {i}, {method}, rmse FROM ({sql})")
+    body = " UNION ALL ".join(parts)
+    return f"""
+SELECT CAST(position AS INTEGER) AS position, method, CAST(rmse AS DOUBLE) AS rmse,
+       (rmse - 0.8649) / 0.8649 * 100 AS pct_vs_target FROM ({body})
+"""
+
+
+LEADERBOARD = results([
+    MODEL_MEAN_ONLY, MODEL_MOVIE, MODEL_MOVIE_USER, MODEL_MOVIE_HEAVY_USER, MODEL_MOVIE_USER_GENRE,
+    MODEL_MOVIE_USER_GENRE_FILTERED, MODEL_MOVIE_SHRUNK, MODEL_MOVIE_TUNED, MODEL_MOVIE_USER_TUNED,
+    MODEL_VALIDATED, MODEL_MOVIE_USER_GENRE_TUNED, MODEL_MOVIE_USER_YEAR_TUNED])
+
+FINAL_LEADERBOARD = results([MODEL_MEAN_ONLY_AS_WRITTEN, MODEL_MOVIE_USER_TUNED, MODEL_VALIDATED],
+                            ["Just the average", "Model", "Above model vs. validation data"])
+
+
+def _extra_effect_model(method: str, key_sql: str) -> str:
+    def keyed(src: str) -> str:
+        return f"SELECT *, {key_sql} AS xk FROM ({src})"
+    return f"WITH {_chain(keyed(TRAIN), _MU_TRAIN, 0.0, 'xk', 'b_x')} " + _score(
+        method, 0.0,
+        f"SELECT t.rating, mu + b_i + b_u + b_x AS pred FROM ({keyed(TEST)}) t LEFT JOIN bi USING (movie_id) "
+        f"LEFT JOIN bu USING (user_id) LEFT JOIN bx ON bx.k IS NOT DISTINCT FROM t.xk, mu")
+
+
+MODEL_MOVIE_USER_WEEKDAY = _extra_effect_model(
+    "Mean + Movie + User + Weekday Model", "dayofweek(make_timestamp(rated_at * 1000000)) + 1")
+MODEL_MOVIE_USER_RELEASE_YEAR = _extra_effect_model(
+    "Mean + Movie + User + Release Year Model",
+    r"CAST(nullif(regexp_extract(regexp_replace(title, '\s+$', ''), '\(([0-9]{4})\)$', 1), '') AS INTEGER)")
+
+TOP_MOVIES_BY_EFFECT = f"""
+WITH s AS ({MOVIE_SHRINKAGE})
+SELECT 'best' AS side, CAST(row_number() OVER (ORDER BY b_shrunk DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, title, b_shrunk AS b_i, n FROM s QUALIFY rank <= 10
+UNION ALL
+SELECT 'worst', CAST(row_number() OVER (ORDER BY b_shrunk, movie_id) AS INTEGER), movie_id, title, b_shrunk, n
+FROM s QUALIFY row_number() OVER (ORDER BY b_shrunk, movie_id) <= 10
+"""

@@ -72,6 +72,11 @@ JOBS = [
     (streaming.streaming_monthly_activity, Q.STREAMING_MONTHLY_ACTIVITY),
     (streaming.streaming_drop_ingest, Q.STREAMING_DROP_INGEST),
     (streaming.streaming_drop_scoring, Q.STREAMING_DROP_SCORING),
+    (modeling.leaderboard, Q.LEADERBOARD),
+    (modeling.final_leaderboard, Q.FINAL_LEADERBOARD),
+    (modeling.model_movie_user_weekday, Q.MODEL_MOVIE_USER_WEEKDAY),
+    (modeling.model_movie_user_release_year, Q.MODEL_MOVIE_USER_RELEASE_YEAR),
+    (modeling.top_movies_by_effect, Q.TOP_MOVIES_BY_EFFECT),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if odd_dir() else [])
