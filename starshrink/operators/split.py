@@ -95,6 +95,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def hash_column(salt: str) -> str:
+    """Column that holds a row's split hash for a salt, when computed ahead."""
+    return f"h_salt_{salt}"
+
+
+def with_hashes(counted: DataFrame, salts: Sequence[str]) -> DataFrame:
+    """Add the split hashes of later levels, so one pass hashes every row once."""
+    return counted.withColumns({
+        hash_column(salt): split_hash(salt, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"))
+        for salt in salts})
+
+
 def sample_counts(counted: DataFrame, salt: str, breaks: Sequence[float], weight: str = "c",
                   materialize: Materialize = checkpointed, bits: int = 16) -> DataFrame:
     """Add ``stratum``, ``h`` and ``take``: the copies of each row that are sampled.
@@ -104,9 +116,12 @@ def sample_counts(counted: DataFrame, salt: str, breaks: Sequence[float], weight
     again. The per-stratum boundary (at most four rows) is collected and
     enters the plan as literals.
     """
+    known = hash_column(salt)
+    h = F.col(known) if known in counted.columns else split_hash(
+        salt, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"))
     rows = materialize(counted.withColumns({
         "stratum": stratum_of(F.col("rating"), breaks),
-        "h": split_hash(salt, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at")),
+        "h": h,
     }).withColumn("bucket", F.shiftright(F.conv(F.substring("h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int"),
                                          4 * BUCKET_HEX_DIGITS - bits)))
 
@@ -174,9 +189,15 @@ def split_level(counted: DataFrame, salt: str, weight: str = "c",
     return out, breaks
 
 
-def first_level(counted: DataFrame, salt: str, materialize: Materialize = checkpointed) -> DataFrame:
-    """First level on counted rows: s1, take1, held1, cause1 and d = DEV copies."""
-    first, _ = split_level(counted, salt, "c", materialize)
+def first_level(counted: DataFrame, salt: str, materialize: Materialize = checkpointed,
+                next_salt: str | None = None) -> DataFrame:
+    """First level on counted rows: s1, take1, held1, cause1 and d = DEV copies.
+
+    With ``next_salt`` the second level's hash is computed in the same pass
+    and carried along, so the second level reads it instead of hashing again.
+    """
+    source = counted if next_salt is None else with_hashes(counted, [next_salt])
+    first, _ = split_level(source, salt, "c", materialize)
     first = first.withColumnsRenamed({"stratum": "s1", "take": "take1", "held": "held1", "cause": "cause1"})
     return first.withColumn("d", F.col("c") - F.col("held1"))
 
@@ -186,7 +207,11 @@ def second_level(first: DataFrame, salt: str, materialize: Materialize = checkpo
 
     Adds the final copy counts n_validation, n_test and n_train.
     """
-    second, _ = split_level(first.where(F.col("d") > 0), salt, "d", materialize)
+    carried = hash_column(salt) in first.columns
+    keep = (lambda df: df) if carried else materialize
+    second, _ = split_level(first.where(F.col("d") > 0), salt, "d", keep)
+    second = second.drop(hash_column(salt))
+    first = first.drop(hash_column(salt))
     second = second.withColumnsRenamed({"stratum": "s2", "take": "take2", "held": "held2", "cause": "cause2"})
     no_dev = first.where(F.col("d") == 0).withColumns({
         "s2": F.lit(None).cast("int"), "take2": F.lit(0).cast("bigint"),

@@ -36,7 +36,8 @@ def counted_analysis(ws: Workspace, data_dir: str) -> DataFrame:
 def split_counts(ws: Workspace, data_dir: str) -> DataFrame:
     """Per distinct row: copies in validation, test and train, both levels' details."""
     counted = counted_analysis(ws, data_dir)
-    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT, _keep(ws, "hashed_level_1")))
+    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT, _keep(ws, "hashed_level_1"),
+                                                            next_salt=INNER_SALT))
     return ws.stage("split_counts", lambda: S.second_level(first, INNER_SALT, _keep(ws, "hashed_level_2")))
 
 
@@ -77,9 +78,13 @@ def _read_parts(ws: Workspace, folder: str) -> DataFrame:
 
 
 def nested(ws: Workspace, data_dir: str) -> DataFrame:
-    """The whole split job in a run folder; returns the rows with their part."""
+    """The whole split job in a run folder; returns the rows with their part.
+
+    The rows are expanded from the stored per-row counts (a narrow projection
+    and explode), both for the four CSV files and for the returned rows.
+    """
     counts = split_counts(ws, data_dir)
-    rows = ws.stage("split_rows", lambda: part_rows(counts), partition_by=["part"])
+    rows = part_rows(counts)
     write_split_files(ws, rows)
     return rows.select(*ANALYSIS_COLUMNS, "part")
 
