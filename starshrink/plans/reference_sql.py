@@ -598,3 +598,15 @@ UNION ALL
 SELECT 'worst', CAST(row_number() OVER (ORDER BY b_shrunk, movie_id) AS INTEGER), movie_id, title, b_shrunk, n
 FROM s QUALIFY row_number() OVER (ORDER BY b_shrunk, movie_id) <= 10
 """
+
+
+def _on_split(sql: str) -> str:
+    """A query over the saved files, rewritten to read the nested split's parts."""
+    cols = "user_id, movie_id, rating, rated_at, title, genres, rating_year"
+    parts = {TRAIN: "'train'", TEST: "'test'", DEV: "'train', 'test'", VALID: "'validation'"}
+    for text, names in parts.items():
+        sql = sql.replace(text, f"SELECT {cols} FROM split_parts WHERE part IN ({names})")
+    return f"WITH split_parts AS MATERIALIZED ({NESTED_SPLIT}) {sql}"
+
+
+END_TO_END_EVALUATION = _on_split(LEADERBOARD)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starshrink.plans import drops, ingest, modeling, saved_checks, splitting
+from starshrink.plans import drops, evaluation, ingest, modeling, saved_checks, splitting
 from starshrink.plans import reference_sql as Q
 from starshrink.streaming import jobs as streaming
 
@@ -77,6 +77,7 @@ JOBS = [
     (modeling.model_movie_user_weekday, Q.MODEL_MOVIE_USER_WEEKDAY),
     (modeling.model_movie_user_release_year, Q.MODEL_MOVIE_USER_RELEASE_YEAR),
     (modeling.top_movies_by_effect, Q.TOP_MOVIES_BY_EFFECT),
+    (evaluation.end_to_end_evaluation, Q.END_TO_END_EVALUATION),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if odd_dir() else [])
