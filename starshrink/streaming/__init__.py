@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs with checkpointed, exactly-once or idempotent sinks."""
