@@ -320,3 +320,10 @@ def error_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen model's TEST error by rounded rating year (NULL is a group)."""
     rows = chosen_predictions(inputs(spark, data_dir))
     return rows.groupBy("rating_year").agg(*_error_stats())
+
+
+def leaderboard_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results table of the literal variants: training-set mean, superuser effect
+    without a threshold, shrinkage re-tuned on the validation rows, and the genre and
+    year models with their literal final effects."""
+    return leaderboard(spark, data_dir, preset="as_written")

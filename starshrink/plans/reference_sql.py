@@ -610,3 +610,15 @@ def _on_split(sql: str) -> str:
 
 
 END_TO_END_EVALUATION = _on_split(LEADERBOARD)
+
+
+LEADERBOARD_AS_WRITTEN = results(
+    [MODEL_MEAN_ONLY_AS_WRITTEN, MODEL_MOVIE, MODEL_MOVIE_USER, MODEL_MOVIE_USER, MODEL_MOVIE_USER_GENRE,
+     MODEL_MOVIE_USER_GENRE_FILTERED, MODEL_MOVIE_SHRUNK, MODEL_MOVIE_TUNED, MODEL_MOVIE_USER_TUNED,
+     MODEL_VALIDATED_AS_WRITTEN, MODEL_GENRE_TUNED_AS_WRITTEN, MODEL_YEAR_TUNED_AS_WRITTEN],
+    ["Just the average", "Mean + Movie Effect Model", "Mean + Movie + User Effects Model",
+     "Mean + Movie + SuperUser Model", "Mean + Movie + User + Genre Model",
+     "Mean + Movie + User + Filtered Genre Model", "Mean + Regularized Movie Model",
+     "Mean + Cross-Validated Regularized Movie Model", "Mean + Cross-Validated Regularized Movie + User Model",
+     "Above model vs. validation data", "Mean + Movie + User + Genre Cross-Validated Regularized Model",
+     "Mean + Cross-Validated Regularized Movie + User + Time Model"])

@@ -78,6 +78,7 @@ JOBS = [
     (modeling.model_movie_user_release_year, Q.MODEL_MOVIE_USER_RELEASE_YEAR),
     (modeling.top_movies_by_effect, Q.TOP_MOVIES_BY_EFFECT),
     (evaluation.end_to_end_evaluation, Q.END_TO_END_EVALUATION),
+    (modeling.leaderboard_as_written, Q.LEADERBOARD_AS_WRITTEN),
 ]
 
 FOLDERS = ["sf0.001"] + (["odd"] if odd_dir() else [])
