@@ -11,73 +11,21 @@ among those of its length and looks its place up in the plan.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from starshrink.llm.staging import beside, written
+from starshrink.llm.tokens import token_encoder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-#: Words whose ids a worker remembers, at most.
-_REMEMBERED = 400_000
-
-
-class _WordIds(dict):
-    """Token ids (little-endian, 32 bits each) of words with a given lead; None if a word can't stand alone."""
-
-    def __init__(self, tokenizer: Tokenizer, lead: str) -> None:
-        super().__init__()
-        self.tokenizer, self.lead = tokenizer, lead
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        alone = word and not word[0].isspace() and not word[-1].isspace()
-        ids = np.array(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids, "<u4").tobytes() if alone else None
-        self[word] = ids
-        return ids
-
-
-class TokenIds:
-    """Ids of whole texts by a byte-level BPE tokenizer, as little-endian 32-bit integers.
-
-    Such a tokenizer always starts a new token at a single space between two
-    words, so words are encoded once and remembered. A text where white space
-    meets a space, or that names a special token, is encoded whole.
-    """
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.first, self.later = _WordIds(self.tokenizer, ""), _WordIds(self.tokenizer, " ")
-
-    def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        if not any(s in text for s in self.special):
-            words = text.split(" ")
-            try:
-                return b"".join((self.first[words[0]], *map(self.later.__getitem__, words[1:])))
-            except TypeError:  # a word that can't stand alone
-                pass
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
-@lru_cache(maxsize=2)
-def token_ids(path: str) -> TokenIds:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TokenIds(path)
-
 
 @dataclass
 class _Open:
@@ -137,18 +85,17 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, *, id_col: str = "do
     number among that task's pieces of the same length.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = token_ids(tokenizer_path), TaskContext.get().partitionId(), np.zeros(max_tokens + 1, np.int64).tolist()
-        end = np.array([end_id], "<u4").tobytes()
+        encode, task, seen = token_encoder(tokenizer_path), TaskContext.get().partitionId(), np.zeros(max_tokens + 1, np.int64).tolist()
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 rows, out = batch.slice(low, 1000), []
                 for row, text in enumerate(rows.column("text")):
-                    ids = encode(text.as_py() or "") + end
-                    size = len(ids) // 4
+                    ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
+                    size = len(ids)
                     start, stop = 0, (size - 1) % max_tokens + 1
                     for piece in range(-(-size // max_tokens)):
                         n = stop - start
-                        out.append((row, piece, start, n, zlib.crc32(ids[4 * start:4 * stop]), seen[n]))
+                        out.append((row, piece, start, n, zlib.crc32(ids[start:stop]), seen[n]))
                         seen[n] += 1
                         start, stop = stop, stop + max_tokens
                 columns = np.array(out, np.int64).reshape(-1, 6).T
