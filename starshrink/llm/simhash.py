@@ -1,10 +1,10 @@
 """Near-copies by SimHash, found through the bit counts of fingerprint segments.
 
-A 64-bit fingerprint is cut into 16 segments of 4 bits, and the numbers of set
-bits in them are a point in 16 dimensions. Two fingerprints that differ in d
+A 64-bit fingerprint is cut into 32 segments of 2 bits, and the numbers of set
+bits in them are a point in 32 dimensions. Two fingerprints that differ in d
 bits have points at most d apart in Manhattan distance, so only fingerprints
 whose points lie within reach of each other need comparing. The range join puts
-every point into its own grid cell and the 32 next to it: points at most two
+every point into its own grid cell and the 64 next to it: points at most two
 apart share a cell. Fingerprints that share one are then compared exactly.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshrink.llm.components import component_labels
@@ -61,19 +61,24 @@ def fingerprints(documents: DataFrame, *, id_col: str = "doc_id", shingle_words:
     return docs.mapInArrow(run, beside(docs, id_col, "fingerprint long"))
 
 
-def _segment_counts(fingerprint: Column) -> Column:
-    """Set bits of each 4-bit segment, plus one, packed in the same places of a 64-bit integer."""
-    counts = F.lit(0x1111111111111111)
-    for bit in range(4):
-        counts = counts + F.shiftrightunsigned(fingerprint, bit).bitwiseAND(F.lit(0x1111111111111111))
-    return counts
+def _signed(bits: int) -> Column:
+    return F.lit(bits - (bits >> 63 << 64))
 
 
 def _cells(prints: DataFrame) -> DataFrame:
-    steps = [1 << (4 * s) for s in range(16)]
-    return (prints.withColumn("point", _segment_counts(F.col("fingerprint")))
-            .select("fingerprint", F.explode(F.array(
-                F.col("point"), *(F.col("point") + F.lit(s) for s in steps), *(F.col("point") - F.lit(s) for s in steps))).alias("cell")))
+    """Every fingerprint with its point's grid cell and the cells one step away.
+
+    Each segment's count (0, 1 or 2) takes the segment's own two bits, so
+    flipping the low bit or both steps to the counts next to it. A step past
+    either end gives 3, which no count is: such a cell joins 0 and 2 only.
+    """
+    odd = F.lit(0x5555555555555555)
+    low, high = F.col("fingerprint").bitwiseAND(odd), F.shiftrightunsigned("fingerprint", 1).bitwiseAND(odd)
+    both = low.bitwiseAND(high)
+    point = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(both, 1))
+    steps = F.array(*(_signed(flip << 2 * s) for s in range(32) for flip in (1, 3)), F.lit(0).cast("long"))
+    return (prints.select("fingerprint", point.alias("point"), F.explode(steps).alias("step"))
+            .select("fingerprint", F.col("point").bitwiseXOR(F.col("step")).alias("cell")))
 
 
 def _links(prints: DataFrame) -> DataFrame:
@@ -85,10 +90,11 @@ def _links(prints: DataFrame) -> DataFrame:
     meet exactly if they differ in at most two bits, and linking all that meet
     to the least of them joins the same groups as linking all pairs.
     """
-    cells = _cells(prints)
-    shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high")
-    near = written(cells.join(shared.select("cell"), "cell", "left_semi").select("fingerprint").distinct(), "simhash-candidates")
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(b if b < 1 << 63 else b - (1 << 64)) for b in (1 << k for k in range(64))))
+    # One shuffle tells which fingerprints have company in a cell; a crowded cell is sorted, never held in memory.
+    cell = Window.partitionBy("cell")
+    company = _cells(prints).withColumns({"low": F.min("fingerprint").over(cell), "high": F.max("fingerprint").over(cell)})
+    near = written(company.where("low < high").select("fingerprint").distinct(), "simhash-candidates")
+    flips = F.array(F.lit(0).cast("long"), *(_signed(1 << k) for k in range(64)))
     halfway = near.select("fingerprint", F.explode(flips).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle"))
     least = halfway.groupBy("middle").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("top")).where("a < top")
