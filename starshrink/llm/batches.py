@@ -25,11 +25,14 @@ def _word_bytes(separators: Iterable[int]) -> np.ndarray:
 
 #: Bytes of words that are runs of letters, digits and non-ASCII characters.
 ALPHANUMERIC = _word_bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+#: Bytes of lines.
+LINE = _word_bytes([0x0A])
 #: Bytes of words that end at ASCII white space only.
 NON_SPACE = _word_bytes([*range(0x09, 0x0E), 0x20])
 
 _RANDOM = np.random.default_rng(20_240_607)
-_FOLDED = _RANDOM.integers(1, 2**63, 256, np.uint64)
+_EXACT = _RANDOM.integers(1, 2**63, 256, np.uint64)
+_FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _FOLDED[97:123]
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -77,13 +80,13 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
 class Words:
     """The words of a block of texts: where they start and end, and whose they are."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = NON_SPACE) -> None:
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = NON_SPACE, *, fold: bool = True) -> None:
         inside = word_bytes[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         before = np.concatenate(([False], inside))[:-1] if len(data) else inside
         after = np.concatenate((inside, [False]))[1:] if len(data) else inside
-        self.data = data
+        self.data, self.letters = data, _FOLDED if fold else _EXACT
         self.start = np.flatnonzero(inside & (~before | edge[:-1]))
         self.end = np.flatnonzero(inside & (~after | edge[1:])) + 1
         #: Index of each text's first word; the last entry is the number of words.
@@ -102,11 +105,11 @@ class Words:
         return np.repeat(self.first[1:], self.count)
 
     def prefix_hashes(self, *lengths: int | None) -> list[np.ndarray]:
-        """Hashes of the first bytes of each word (None: of the whole word), A-Z as a-z."""
+        """Hashes of the first bytes of each word (None: of the whole word), A-Z as a-z if ``fold``."""
         size = len(self.data)
         power, inverse = _powers(max(BLOCK_BYTES, 1 << max(size, 1).bit_length()))
         total = np.zeros(size + 1, np.uint64)
-        np.cumsum(_FOLDED[self.data] * power[:size], out=total[1:])
+        np.cumsum(self.letters[self.data] * power[:size], out=total[1:])
         low, back = total[self.start], inverse[self.start]
         return [mix((total[self.end if n is None else np.minimum(self.start + n, self.end)] - low) * back)
                 for n in lengths]

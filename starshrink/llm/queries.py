@@ -13,11 +13,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starshrink.llm.attention_lm import learn_attention, score_texts
 from starshrink.llm.decontamination import benchmark_overlap
 from starshrink.llm.language import identify_language, learn_languages
+from starshrink.llm.outliers import judge_quality
 from starshrink.llm.packing import pack_documents
+from starshrink.llm.sharding import assign_shards
 from starshrink.llm.simhash import near_copies
+from starshrink.llm.token_counts import count_tokens
 from starshrink.llm.toxicity import learn_toxicity, score_toxicity
+from starshrink.llm.url_filter import Rule, judge_urls
+
+URL_RULES = (Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+             Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +70,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each document, or piece of a long one, in training sequences of 1024 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether it is an outlier of its language and source."""
+    return judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` and by trust between hosts."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it is longer than a training sequence of 1024."""
+    return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file()).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document by word frequencies and by a model trained on six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _id_remainder(7) == 2
+    model = learn_attention(docs, tokenizer_file(), learn_from=~held_out)
+    return score_texts(docs, model, tokenizer_file(), learn_from=~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of each document in 40 shards of equal row counts, equal texts together."""
+    return assign_shards(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
