@@ -29,7 +29,7 @@ from starshrink.llm.tokens import token_encoder
 
 #: Texts to train the model on, at most (chosen by a hash of the id).
 MAX_TRAINING_TEXTS = 1500
-WIDTH, CLASSES, HALF, PASSES = 8, 160, 8, 2
+WIDTH, CLASSES, HALF, PASSES = 8, 40, 8, 2
 #: Frequent subwords that have a row of their own in the table of pairs; the others share one.
 PAIRED = 1023
 BLOCK_BYTES = 4 << 20
@@ -91,7 +91,7 @@ def _logits(model: AttentionModel, hidden: np.ndarray, late: np.ndarray) -> np.n
     found = hidden @ model.params["out"]
     found += model.params["bias"]
     found += model.pairs[model.row[late]]
-    return np.clip(found, -80, 80, out=found)
+    return found
 
 
 def log10_probabilities(model: AttentionModel, tables: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
@@ -106,7 +106,7 @@ def log10_probabilities(model: AttentionModel, tables: list[np.ndarray], texts:
         found = _logits(model, hidden.reshape(-1, WIDTH), inputs[part, HALF:].ravel())
         goal = targets[part].ravel()
         each = found[np.arange(len(goal)), model.classes[goal]] + model.share[goal]
-        each -= np.log(np.exp(found, out=found).sum(1))
+        each -= np.log(np.exp(found, out=found) @ np.ones(CLASSES, np.float32))
         total += np.bincount(owner[part], (each * real[part].ravel()).reshape(-1, HALF).sum(1), len(texts))
     return total / np.log(10)
 
