@@ -39,9 +39,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-copies."""
-    kept = written(near_copies(docs).select(F.col("component_id").alias("kept")).distinct(), "kept-documents")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep the document with the least id of each group of near-copies; rows that share an id are one document."""
+    found = near_copies(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    copies = written(found.select(F.col("doc_id").alias("copy")).distinct(), "near-copies")
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["copy"]), "left_anti")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
