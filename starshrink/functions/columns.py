@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A base-10 integer: optional sign, ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: digits with at most one '.', at least one digit.
-PLAIN_DECIMAL_PATTERN = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # A signed decimal number as a saved file writes it ('4', '3.5', '-1', '2e3').
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # The ISO instant text that saved files use for the rounded rating year.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 # Ratings are valid from half a star to five stars in half-star steps.
 MIN_RATING = 0.5

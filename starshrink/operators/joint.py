@@ -58,7 +58,7 @@ def objective(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, lam: float) -> f
 
 def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol: float = 1e-11,
               check_every: int = 5, omega: float = OMEGA) -> tuple[DataFrame, DataFrame, float, int]:
-    """Returns (b_i table, b_u table, objective, iterations)."""
+    """Returns (b_i table, b_u table, objective, iterations); raises an error if ``tol`` is not met in ``max_iter``."""
     if lam <= 0:
         raise ValueError("the joint fit needs lam > 0 for a unique minimiser")
     if not 0.0 < omega < 2.0:
@@ -68,7 +68,6 @@ def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol:
     b_u = pairs.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
     b_i = None
     last = None
-    it = 0
     for it in range(1, max_iter + 1):
         b_i = _update(pairs, b_u, "user_id", "b_u", "movie_id", "b_i", lam, b_i, omega).checkpoint(eager=True)
         b_u = _update(pairs, b_i, "movie_id", "b_i", "user_id", "b_u", lam, b_u, omega).checkpoint(eager=True)
@@ -77,4 +76,4 @@ def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol:
             if last is not None and abs(last - obj) <= tol * max(abs(obj), 1.0):
                 return b_i, b_u, obj, it
             last = obj
-    return b_i, b_u, objective(pairs, b_i, b_u, lam), it
+    raise RuntimeError(f"the joint fit has not converged to {tol} after {max_iter} iterations")

@@ -1,4 +1,4 @@
-"""Further jobs: late arrivals, approximate strata and holdout, joint fit, archive scan."""
+"""Further jobs: late arrivals, approximate strata and holdout, joint fit."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from starshrink.operators.joint import fit_joint
 from starshrink.operators.split import PERCENTILES, stratum_of
 from starshrink.sources import catalogue as C
 from starshrink.sources import ratings as R
-from starshrink.sources.archives import scan_member
 from starshrink.sources.saved import saved_splits
 from starshrink.sources.tables import (
     ANALYSIS_COLUMNS,
@@ -126,8 +125,3 @@ def joint_bias_least_squares(spark: SparkSession, data_dir: str, lam: float = 3.
     return scored.agg(
         F.lit(float(lam)).alias("lam"), F.lit(obj).alias("objective"),
         F.sqrt(F.avg(err2)).alias("rmse"), F.count(F.lit(1)).alias("n_scored"))
-
-
-def archive_member_scan(spark: SparkSession, archives: str | list[str], member: str) -> DataFrame:
-    """Lines of a named member from each of many zip archives."""
-    return scan_member(spark, archives, member)

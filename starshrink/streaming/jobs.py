@@ -32,8 +32,6 @@ from starshrink.sources import ratings as R
 from starshrink.sources.tables import LINES_SCHEMA, RATING_COLUMNS, RATINGS_SCHEMA, table_path
 from starshrink.workspace import Workspace, completed_attempts
 
-# Files taken per micro-batch, so a large backlog is processed in bounded steps.
-FILES_PER_TRIGGER = 1
 # Event-time window and lateness bound of the windowed count.
 WINDOW = "30 days"
 WATERMARK_DELAY = "90 days"
@@ -47,7 +45,7 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     """A table as a file stream: its folder, or its one file inside the data folder."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(schema)
     if _is_single_file(spark, path):
         parent, base = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", base).parquet(parent)

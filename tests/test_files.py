@@ -1,29 +1,15 @@
-"""Zip member scan and CSV partition files: exact round trips."""
+"""CSV partition files: exact round trips."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 import tempfile
-import zipfile
 
-from starshrink.sources.archives import scan_member
 from starshrink.sources.split_files import read_split_csv, write_split_csv
 from starshrink.sources.tables import ANALYSIS_SCHEMA
 
 
-def test_zip_member_lines_round_trip(spark):
-    folder = tempfile.mkdtemp(prefix="zips-")
-    lines = {"a.zip": ["1::2::3::4", "5::6::7::8\r"], "b.zip": ["x"], "c.zip": []}
-    for name, content in lines.items():
-        with zipfile.ZipFile(os.path.join(folder, name), "w") as zf:
-            zf.writestr("ml/ratings.dat", "\n".join(content) + ("\n" if content else ""))
-            zf.writestr("ml/movies.dat", "other")
-    got = sorted((os.path.basename(r.archive), r.line_number, r.line)
-                 for r in scan_member(spark, folder, "ratings.dat").collect())
-    assert got == [("a.zip", 1, "1::2::3::4"), ("a.zip", 2, "5::6::7::8\r"), ("b.zip", 1, "x")]
-
-
 def test_split_csv_round_trip_keeps_text_exactly(spark):
     # Made-up titles with quotes, commas, delimiters, accents and edge spaces.
     rows = [(1, 2, 3.5, 994075200, 'Say "Hi", Then (1999)', " Drama | Comedy ", dt.datetime(2002, 1, 1)),

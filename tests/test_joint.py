@@ -26,3 +26,9 @@ def test_joint_fit_reaches_the_exact_minimum(spark):
     assert obj == pytest.approx(best, rel=1e-6)
     got_i = {r.movie_id: r.b_i for r in b_i.collect()}
     assert [got_i[m] for m in movies] == pytest.approx(list(x[:len(movies)]), abs=1e-4)
+
+
+def test_joint_fit_reports_that_it_has_not_converged(spark):
+    df = spark.createDataFrame([(1, 1, 5.0), (1, 2, 1.0), (2, 1, 4.0), (2, 2, 3.0)], "user_id long, movie_id long, rating double")
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_joint(df, 3.0, 1.0, max_iter=2)
