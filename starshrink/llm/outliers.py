@@ -116,9 +116,11 @@ def _core_shapes(rows: DataFrame) -> DataFrame:
         F.array(*(F.lit(0.0) for _ in range(len(_NAMES)**2))).alias("scatter"))
     shapes = written(middle.mapInPandas(_shape, _SHAPE), "outlier-shapes")
     for _ in range(STEPS):
-        near = rows.join(shapes, ["lang", "source"]).withColumn("distance", _distance())
-        limits = near.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE).alias("limit"))
-        shapes = written(_estimate(near.join(limits, ["lang", "source"]).where("distance <= limit").select("lang", "source", *_NAMES)), "outlier-shapes")
+        limits = (rows.join(shapes, ["lang", "source"]).groupBy("lang", "source")
+                  .agg(F.percentile_approx(_distance(), CORE).alias("limit"), F.first("centre").alias("centre"), F.first("inverse").alias("inverse")))
+        # A written table has a known size: Spark sends a small one to the texts, so that a large group's texts stay spread.
+        near = rows.join(written(limits, "outlier-limits"), ["lang", "source"]).where(_distance() <= F.col("limit"))
+        shapes = written(_estimate(near.select("lang", "source", *_NAMES)), "outlier-shapes")
     return shapes
 
 
