@@ -3,7 +3,7 @@
 The model reads subword ids of a public tokenizer. One attention layer, on top of
 the frequencies of neighbouring subwords, predicts the class of the next subword
 (classes split the vocabulary into parts of equal frequency), and the subword's
-share of its class completes its probability.
+share of its class, given the subword before it, completes its probability.
 Long texts are read in overlapping windows: each window scores its second half
 with the first half as context, so every subword is scored once.
 
@@ -29,16 +29,23 @@ from starshrink.llm.tokens import token_encoder
 
 #: Texts to train the model on, at most (chosen by a hash of the id).
 MAX_TRAINING_TEXTS = 1500
-WIDTH, CLASSES, HALF, PASSES = 8, 40, 8, 2
+WIDTH, CLASSES, HALF, PASSES = 8, 16, 8, 2
+#: Slots of the table of neighbouring subwords, in bits.
+SLOT_BITS = 20
 #: Frequent subwords that have a row of their own in the table of pairs; the others share one.
 PAIRED = 1023
 BLOCK_BYTES = 4 << 20
 _NAMES = ("embed", "query", "key", "value", "skip", "near", "out", "bias")
 
 
+def _slot(keys: np.ndarray) -> np.ndarray:
+    """Where the table of neighbours holds a pair; of pairs that share a slot it has the most frequent one."""
+    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 @dataclass
 class AttentionModel:
-    """Parameters by name, each subword's class and the log probability of the subword within it."""
+    """Parameters by name, each subword's class and the subword's share of it."""
 
     params: dict[str, np.ndarray]
     classes: np.ndarray
@@ -46,6 +53,24 @@ class AttentionModel:
     #: Log frequencies of classes after each paired subword, and the row of each subword.
     pairs: np.ndarray
     row: np.ndarray
+    #: Neighbours seen in training and their counts, each at its slot.
+    neighbours: np.ndarray
+    times: np.ndarray
+    #: How often, and with how many different subwords, each class followed each subword.
+    followed: np.ndarray
+    kinds: np.ndarray
+
+    def log_share(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Log probability of each subword within its class, given the subword before it.
+
+        The more kinds of successors the one before has, the more its general share of the class counts.
+        """
+        keys = before * len(self.share) + ids
+        at = _slot(keys)
+        seen = self.times.take(at) * (self.neighbours.take(at) == keys)
+        pair = before * CLASSES + self.classes.take(ids)
+        kinds = self.kinds.take(pair)
+        return np.log((seen + kinds * self.share.take(ids)) / (self.followed.take(pair) + kinds))
 
     def tables(self) -> list[np.ndarray]:
         """Query, key, value and direct contribution of every subword."""
@@ -67,6 +92,9 @@ def _windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 _AGE = np.arange(HALF)[:, None] + HALF - np.arange(2 * HALF)[None, :]
+_LATER = np.where(_AGE < 0, -1e9, 0).astype(np.float32)
+#: Attention scores stay within this distance of zero, so their exponentials need no scaling.
+_STEEPEST = 40.0
 
 
 def _attend(tables: list[np.ndarray], near: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,21 +104,22 @@ def _attend(tables: list[np.ndarray], near: np.ndarray, inputs: np.ndarray) -> t
     """
     query, key, value, skip = tables
     late = inputs[:, HALF:]
-    score = query[late] @ key[inputs].transpose(0, 2, 1)
-    score += np.where(_AGE >= 0, near[np.maximum(_AGE, 0)], -1e9).astype(np.float32)
+    score = query.take(late, 0) @ key.take(inputs, 0).transpose(0, 2, 1)
+    score += near[np.maximum(_AGE, 0)]
+    np.clip(score, -_STEEPEST, _STEEPEST, out=score)
+    score += _LATER
     absent = (inputs < 0) & (np.arange(2 * HALF) != HALF)
     if absent.any():
         score -= absent[:, None, :] * np.float32(1e9)
-    score -= score.max(2, keepdims=True)
     np.exp(score, out=score)
-    score /= score.sum(2, keepdims=True)
-    return score, np.tanh(score @ value[inputs] + skip[late])
+    score /= (score @ np.ones(2 * HALF, np.float32))[..., None]
+    return score, np.tanh(score @ value.take(inputs, 0) + skip.take(late, 0))
 
 
 def _logits(model: AttentionModel, hidden: np.ndarray, late: np.ndarray) -> np.ndarray:
     found = hidden @ model.params["out"]
     found += model.params["bias"]
-    found += model.pairs[model.row[late]]
+    found += model.pairs.take(model.row.take(late), 0)
     return found
 
 
@@ -105,7 +134,7 @@ def log10_probabilities(model: AttentionModel, tables: list[np.ndarray], texts:
         _, hidden = _attend(tables, model.params["near"], inputs[part])
         found = _logits(model, hidden.reshape(-1, WIDTH), inputs[part, HALF:].ravel())
         goal = targets[part].ravel()
-        each = found[np.arange(len(goal)), model.classes[goal]] + model.share[goal]
+        each = found[np.arange(len(goal)), model.classes[goal]] + model.log_share(inputs[part, HALF:].ravel() % len(model.share), goal)
         each -= np.log(np.exp(found, out=found) @ np.ones(CLASSES, np.float32))
         total += np.bincount(owner[part], (each * real[part].ravel()).reshape(-1, HALF).sum(1), len(texts))
     return total / np.log(10)
@@ -127,15 +156,22 @@ def fit_attention(texts: list[np.ndarray], vocabulary: int) -> AttentionModel:
     }
     p = {n: p[n].astype(np.float32) for n in _NAMES}
     row = np.zeros(vocabulary + 1, np.int64)
-    row[order[:PAIRED]] = np.arange(1, PAIRED + 1)
+    row[order[:PAIRED]] = np.arange(1, min(PAIRED, vocabulary) + 1)
     row[-1] = row[vocabulary - 1]  # a text starts where another one ended
-    seen = np.zeros((PAIRED + 1) * CLASSES)
-    if texts:
-        line = np.concatenate(([vocabulary - 1], *texts))
-        seen = np.bincount(row[line[:-1]] * CLASSES + classes[line[1:]], minlength=len(seen)).astype(float)
+    line = np.concatenate(([vocabulary - 1], *texts)).astype(np.int64)
+    seen = np.bincount(row[line[:-1]] * CLASSES + classes[line[1:]], minlength=(PAIRED + 1) * CLASSES).astype(float)
+    keys, often = np.unique(line[:-1] * vocabulary + line[1:], return_counts=True)
+    keys = keys[np.argsort(often, kind="stable")]
+    neighbours, times = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.float32)
+    neighbours[_slot(keys)] = keys
+    times[_slot(keys)] = np.sort(often)
+    held = neighbours[neighbours >= 0]
+    pair = held // vocabulary * CLASSES + classes[held % vocabulary]
+    followed = np.bincount(pair, times[neighbours >= 0], vocabulary * CLASSES).astype(np.float32)
+    kinds = np.maximum(np.bincount(pair, minlength=vocabulary * CLASSES), 1).astype(np.float32)
     smooth = seen.reshape(-1, CLASSES) + 5 * (mass + 1e-9) / mass.sum()
     pairs = np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32)
-    model = AttentionModel(p, classes, np.log(weight / mass[classes]), pairs, row)
+    model = AttentionModel(p, classes, weight / mass[classes], pairs, row, neighbours, times, followed, kinds)
     if not texts:
         return model
     parts = [_windows(t) for t in texts]

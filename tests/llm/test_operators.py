@@ -6,11 +6,13 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starshrink.llm.attention_lm import fit_attention, learn_attention, log10_probabilities, score_texts
 from starshrink.llm.decontamination import benchmark_overlap
 from starshrink.llm.language import identify_language, learn_languages
 from starshrink.llm.outliers import judge_quality
@@ -145,6 +147,33 @@ def test_classifiers_on_held_out_documents(spark):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
 
 
+def test_subword_probabilities_sum_to_one_and_follow_the_training_texts():
+    vocabulary = 30
+    model = fit_attention([np.array([3, 4, 5, 6, 29])] * 50 + [np.array([7, 29]), np.array([29])], vocabulary)
+    for start in ([], [3], [3, 4, 5, 6] * 5, [11]):
+        known = 10**log10_probabilities(model, model.tables(), [np.array(start)])[0] if start else 1.0
+        longer = 10**log10_probabilities(model, model.tables(), [np.array([*start, i]) for i in range(vocabulary)])
+        assert longer.sum() == pytest.approx(known, rel=1e-3)
+    likely, odd = log10_probabilities(model, model.tables(), [np.array([3, 4, 5, 6, 29]), np.array([6, 5, 4, 3, 29])])
+    assert likely > odd + 2
+
+
+def test_word_frequencies_equal_plain_counts(docs, texts):
+    learn = F.col("doc_id") % 3 != 0
+    model = learn_attention(docs, tokenizer_file(), learn_from=learn)
+    got = {r.doc_id: r for r in score_texts(docs, model, tokenizer_file(), learn_from=learn).collect()}
+    counts: dict[str | None, int] = {}
+    for i, text in enumerate(texts):
+        for w in [*_words(text), None] if i % 3 else []:
+            counts[w] = counts.get(w, 0) + 1
+    total = sum(counts.values())
+    for i, text in enumerate(texts):
+        c = [counts.get(w, 0) for w in [*_words(text), None]]
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(c), sum(x > 0 for x in c), total)
+        assert got[i].base_score == pytest.approx(sum(np.log10((x + 1) / (total + len(counts) + 1)) for x in c))
+        assert got[i].score < 0
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     bench = spark.createDataFrame([], "item_id string, text string")
