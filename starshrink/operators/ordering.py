@@ -3,7 +3,8 @@
 A window with no partition key moves every row into one task. Instead the
 rows are range-partitioned by the sort (Spark samples the keys to choose the
 ranges), each sorted partition numbers its own rows, and the per-partition
-row counts, one row per partition, give each partition's offset.
+row counts, one row per partition, give each partition's offset. The numbered
+rows are checkpointed first, so that counts and rows come from the same ranges.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starshrink.workspace import checkpoint_root
+
 # monotonically_increasing_id puts the partition index above bit 33.
 _PARTITION_SHIFT = 33
 
@@ -24,6 +27,8 @@ def global_position(rows: DataFrame, order: Sequence[Column], name: str = "posit
         "_mid": F.monotonically_increasing_id(),
     })
     ordered = ordered.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT))
+    checkpoint_root(rows.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     # One row per partition: bounded by the partition count, so broadcast.
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

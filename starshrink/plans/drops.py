@@ -32,7 +32,7 @@ def good_drop(ws: Workspace, data_dir: str) -> DataFrame:
 
 def ingest_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The sound rows of the drop, repeats kept; bad lines go to the quarantine."""
-    return good_drop(Workspace(spark, run_dir, "ingest_rating_drop"), data_dir)
+    return good_drop(Workspace(spark, run_dir, "ingest_rating_drop", data_dir), data_dir)
 
 
 def merge_latest(current: DataFrame, drop: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def merge_latest(current: DataFrame, drop: DataFrame) -> DataFrame:
 
 def upsert_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Current ratings after merging the drop; written as the run's current-ratings table."""
-    ws = Workspace(spark, run_dir, "upsert_rating_drop")
+    ws = Workspace(spark, run_dir, "upsert_rating_drop", data_dir)
     clean = ws.stage("clean_ratings", lambda: R.clean_ratings(read_ratings(spark, data_dir)))
     drop = good_drop(ws, data_dir)
     return ws.stage("current_ratings", lambda: merge_latest(clean, drop))
@@ -82,7 +82,7 @@ def exported_model(ws: Workspace, data_dir: str) -> DataFrame:
 
 def export_fitted_model(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Write and return the chosen model's mean, movie and user effect tables."""
-    return exported_model(Workspace(spark, run_dir, "export_fitted_model"), data_dir).select(
+    return exported_model(Workspace(spark, run_dir, "export_fitted_model", data_dir), data_dir).select(
         "effect", "id", "b", "n", "lam")
 
 
@@ -107,13 +107,13 @@ def score_drop(model: DataFrame, drop: DataFrame) -> DataFrame:
 
 def score_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each good drop row with its prediction from the exported model."""
-    ws = Workspace(spark, run_dir, "score_rating_drop")
+    ws = Workspace(spark, run_dir, "score_rating_drop", data_dir)
     return score_drop(exported_model(ws, data_dir), good_drop(ws, data_dir))
 
 
 def recommend_top_n(spark: SparkSession, data_dir: str, k: int = 10, run_dir: str | None = None) -> DataFrame:
     """Each DEV user's k best-predicted movies they have not rated, with titles."""
-    ws = Workspace(spark, run_dir, "recommend_top_n")
+    ws = Workspace(spark, run_dir, "recommend_top_n", data_dir)
     model = exported_model(ws, data_dir)
     mu, movies, users = _parts(model)
     dev = inputs(spark, data_dir).splits.dev

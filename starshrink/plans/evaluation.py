@@ -32,7 +32,7 @@ def split_inputs(rows: DataFrame) -> Splits:
 def end_to_end_evaluation(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                           preset: str = "default") -> DataFrame:
     """The thirteen-row results table computed from the raw inputs of a data folder."""
-    ws = Workspace(spark, run_dir, "end_to_end_evaluation")
+    ws = Workspace(spark, run_dir, "end_to_end_evaluation", data_dir, preset=preset)
     split = nested(ws, data_dir)
     # The models read the partitions dozens of times: store the rows once,
     # partitioned by part, so each read prunes to the files it needs.

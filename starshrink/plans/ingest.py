@@ -56,14 +56,14 @@ def analysis(ws: Workspace, data_dir: str) -> DataFrame:
 
 def validate_ratings(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Invalid rating-log rows with the first failing check; writes clean and quarantine tables."""
-    ws = Workspace(spark, run_dir, "validate_ratings")
+    ws = Workspace(spark, run_dir, "validate_ratings", data_dir)
     clean_ratings_table(ws, data_dir)
     return ws.stage("rating_quarantine", lambda: R.rejected_ratings(read_ratings(spark, data_dir)))
 
 
 def parse_catalogue(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """One catalogue row per movie id; writes the catalogue and the rejected lines."""
-    return catalogue_table(Workspace(spark, run_dir, "parse_catalogue"), data_dir)
+    return catalogue_table(Workspace(spark, run_dir, "parse_catalogue", data_dir), data_dir)
 
 
 def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_analysis_table(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Clean ratings with title, genres and the rounded rating year; written to the run folder."""
-    return analysis(Workspace(spark, run_dir, "build_analysis_table"), data_dir)
+    return analysis(Workspace(spark, run_dir, "build_analysis_table", data_dir), data_dir)
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,14 +93,14 @@ def nested(ws: Workspace, data_dir: str) -> DataFrame:
 
 def quartile_breaks(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The distinct exact quartiles of rating over the analysis table."""
-    ws = Workspace(spark, run_dir, "quartile_breaks")
+    ws = Workspace(spark, run_dir, "quartile_breaks", data_dir)
     breaks = S.rating_breaks(counted_analysis(ws, data_dir), "c")
     return spark.createDataFrame([(b,) for b in breaks], "break_value double")
 
 
 def split_dev_validation(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The analysis rows with part 'validation' (held out) or 'dev'."""
-    ws = Workspace(spark, run_dir, "split_dev_validation")
+    ws = Workspace(spark, run_dir, "split_dev_validation", data_dir)
     counted = counted_analysis(ws, data_dir)
     first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT, _keep(ws, "hashed_level_1")))
     parts = F.explode(F.array(
@@ -113,12 +113,12 @@ def split_dev_validation(spark: SparkSession, data_dir: str, run_dir: str | None
 
 def nested_split(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Raw inputs to train, test and validation rows; writes the four CSV files."""
-    return nested(Workspace(spark, run_dir, "nested_split"), data_dir)
+    return nested(Workspace(spark, run_dir, "nested_split", data_dir), data_dir)
 
 
 def repair_returned_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Sampled rows that the repair sent back, with level and the missing keys."""
-    counts = split_counts(Workspace(spark, run_dir, "repair_returned_rows"), data_dir)
+    counts = split_counts(Workspace(spark, run_dir, "repair_returned_rows", data_dir), data_dir)
     levels = F.explode(F.array(
         F.struct(F.lit(VALIDATION_LEVEL).alias("level"), (F.col("take1") - F.col("held1")).alias("_n"),
                  F.col("cause1").alias("cause")),
@@ -132,7 +132,7 @@ def repair_returned_rows(spark: SparkSession, data_dir: str, run_dir: str | None
 
 def split_stratum_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per level and stratum: input rows, sampled, still held out and returned."""
-    counts = split_counts(Workspace(spark, run_dir, "split_stratum_counts"), data_dir)
+    counts = split_counts(Workspace(spark, run_dir, "split_stratum_counts", data_dir), data_dir)
     first = counts.groupBy(F.lit(VALIDATION_LEVEL).alias("level"), F.col("s1").alias("stratum")).agg(
         F.sum("c").alias("n"), F.sum("take1").alias("sampled"), F.sum("held1").alias("held_out"))
     second = counts.where(F.col("s2").isNotNull()).groupBy(

@@ -4,8 +4,7 @@ Each job reads its table as a file stream, keeps its state in a checkpoint
 folder of the run, and writes its sinks so that a restart neither loses nor
 double counts rows:
 
-* append-only outputs (quarantine, the deduplicated rating store, closed
-  event-time windows) use Spark's file sink, whose commit log makes each
+* append-only outputs (quarantine, the deduplicated rating store) use Spark's file sink, whose commit log makes each
   micro-batch land exactly once;
 * running aggregates use ``update`` mode with a ``foreachBatch`` sink that
   writes the batch's changed keys under the batch id; a batch that is replayed
@@ -107,7 +106,7 @@ def _clean_stream(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def streaming_movie_stats(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per movie of the clean stream: rows, mean rating and latest rating time."""
-    ws = Workspace(spark, run_dir, "streaming_movie_stats")
+    ws = Workspace(spark, run_dir, "streaming_movie_stats", data_dir, growing=True)
     clean, bad = _clean_stream(_stream(spark, data_dir, "ratings", RATINGS_SCHEMA))
     _file_sink(bad, ws, "quarantine")
     agg = clean.groupBy("movie_id").agg(
@@ -124,7 +123,7 @@ def streaming_monthly_activity(spark: SparkSession, data_dir: str, run_dir: str
     The state is kept per (month, user), which makes the distinct rater count
     exact; late rows update their own month whenever they arrive.
     """
-    ws = Workspace(spark, run_dir, "streaming_monthly_activity")
+    ws = Workspace(spark, run_dir, "streaming_monthly_activity", data_dir, growing=True)
     clean, _ = _clean_stream(_stream(spark, data_dir, "ratings", RATINGS_SCHEMA))
     agg = clean.groupBy(month_start(F.col("rated_at")).alias("month"), "user_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum"))
@@ -142,7 +141,7 @@ def _parsed_drop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_drop_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Distinct good ratings of a streamed drop, appended to the store exactly once."""
-    ws = Workspace(spark, run_dir, "streaming_drop_ingest")
+    ws = Workspace(spark, run_dir, "streaming_drop_ingest", data_dir, growing=True)
     parsed = _parsed_drop_stream(spark, data_dir)
     _file_sink(parsed.where(F.col(R.REASON).isNotNull()).select("line", R.REASON), ws, "quarantine")
     good = parsed.where(F.col(R.REASON).isNull()).select(*RATING_COLUMNS).dropDuplicates(RATING_COLUMNS)
@@ -152,7 +151,7 @@ def streaming_drop_ingest(spark: SparkSession, data_dir: str, run_dir: str | Non
 
 def streaming_drop_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Monthly error of the exported model on a streamed drop (unknown effects count 0)."""
-    ws = Workspace(spark, run_dir, "streaming_drop_scoring")
+    ws = Workspace(spark, run_dir, "streaming_drop_scoring", data_dir, growing=True)
     model = exported_model(ws, data_dir)
     good = _parsed_drop_stream(spark, data_dir).where(F.col(R.REASON).isNull()).select(*RATING_COLUMNS)
     scored = score_drop(model, good)
@@ -169,19 +168,21 @@ def streaming_late_drop_counts(spark: SparkSession, data_dir: str, run_dir: str
                                window: str = WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Clean ratings per event-time window; rows behind the watermark are dropped.
 
-    The watermark trails the largest rating time seen by ``delay``; a window
-    is emitted once the watermark passes its end, and rows that arrive for a
-    window already closed are not counted.
+    The watermark trails the largest rating time of earlier batches by
+    ``delay``. A window closes once the watermark passes its end, and rows that
+    arrive for a closed window are not counted. Windows still open are reported
+    with the rows they have so far.
     """
-    ws = Workspace(spark, run_dir, "streaming_late_drop_counts")
+    ws = Workspace(spark, run_dir, "streaming_late_drop_counts", data_dir, growing=True)
     clean, _ = _clean_stream(_stream(spark, data_dir, "ratings", RATINGS_SCHEMA))
     timed = clean.withColumn("event_time", F.timestamp_seconds(F.col("rated_at")))
     counts = (timed.withWatermark("event_time", delay)
               .groupBy(F.window("event_time", window).alias("w"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
-    _file_sink(counts, ws, "window_counts")
-    return _read_file_sink(ws, "window_counts", "window_start timestamp, window_end timestamp, n bigint")
+    _upsert_sink(counts, ws, "window_counts")
+    return _latest_per_key(ws, "window_counts", ["window_start", "window_end"],
+                           "window_start timestamp, window_end timestamp, n bigint, batch_id long")
 
 
 STREAMING_JOBS: dict[str, Callable[..., DataFrame]] = {

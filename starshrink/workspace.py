@@ -4,7 +4,8 @@ Jobs that must survive a lost executor or a restart write their intermediate
 and final tables here instead of keeping long lineages. A stage is complete
 when one of its attempt folders holds a completion marker; a restarted
 run that points at the same run folder reads the completed attempt instead of
-recomputing it. Nothing is ever deleted or overwritten: an interrupted attempt
+recomputing it. The run folder also keeps what the stages were made from, and
+refuses other inputs or settings. Nothing is ever deleted or overwritten: an interrupted attempt
 is left behind and a new attempt folder is taken.
 """
 
@@ -19,6 +20,9 @@ from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starshrink.sources.tables import TABLES
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 # Folder written after a stage's outputs; its presence marks the attempt as
@@ -56,9 +60,26 @@ def new_run_id(job: str) -> str:
 class Workspace:
     """One run of a job: a folder of stages, each written once and then reused."""
 
-    def __init__(self, spark: SparkSession, run_dir: str | None = None, job: str = "job") -> None:
+    def __init__(self, spark: SparkSession, run_dir: str | None = None, job: str = "job", data_dir: str | None = None, *,
+                 growing: bool = False, **settings: Any) -> None:
+        """Open a run folder, or a new one, for a job over ``data_dir``.
+
+        A folder that holds stages of another data folder, of files changed
+        since, or of the same job with other ``settings`` raises a ValueError.
+        With ``growing``, as for streams, files may be added between runs.
+        """
         self.spark = spark
         self.run_dir = (run_dir or f"{checkpoint_root(spark)}/starshrink/{new_run_id(job)}").rstrip("/")
+        if data_dir is not None:
+            self._hold("run-inputs", data_dir.rstrip("/") if growing else f"{data_dir.rstrip('/')}, {stored_files(spark, data_dir)}")
+        if settings:
+            self._hold(f"run-settings-{job}", repr(sorted(settings.items())))
+
+    def _hold(self, name: str, value: str) -> None:
+        """Keep a value with the run, or compare it with the one kept."""
+        kept = self.stage(name, lambda: self.spark.createDataFrame([(value,)], "value string")).first()["value"]
+        if kept != value:
+            raise ValueError(f"run folder {self.run_dir} was made from {kept}, not from {value}; choose another run folder")
 
     def stage_dir(self, name: str) -> str:
         return f"{self.run_dir}/{name}"
@@ -108,6 +129,15 @@ class Workspace:
         return read(done)
 
 
+def stored_files(spark: SparkSession, data_dir: str) -> str:
+    """Number, bytes and a digest of the names, sizes and times of the files in the tables of a data folder."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{data_dir.rstrip('/')}/{{{','.join(TABLES)}}}.parquet"))
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("size"),
+                      F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest")).first()
+    return f"{found['n']} files of {found['size']} bytes, digest {found['digest']}"
+
+
 def completed_attempts(spark: SparkSession, pattern: str) -> list[str]:
     """Attempt folders under ``pattern`` (a folder or glob) that hold the completion marker."""
     try:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from starshrink.operators.ordering import global_position
 from starshrink.operators.recommend import positions, top_unseen
 
 
@@ -32,3 +34,12 @@ def test_positions_cover_large_counts_exactly(spark):
         out.groupBy("k").agg({"p": "min"}).withColumnRenamed("min(p)", "lo"), "k").join(
         out.groupBy("k").agg({"p": "max"}).withColumnRenamed("max(p)", "hi"), "k").collect()}
     assert counts == {1: (3, 1, 3), 2: (70000, 1, 70000)}
+
+
+def test_positions_do_not_depend_on_reused_exchanges(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = global_position(spark.range(0, 50000, 1, 7).select((F.col("id") * 7919 % 50021).alias("v")), [F.col("v")]).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert [r.position for r in sorted(rows, key=lambda r: r.v)] == list(range(1, 50001))

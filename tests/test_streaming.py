@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starshrink.functions import month_start
 from starshrink.sources import ratings as R
-from starshrink.sources.tables import read_ratings
+from starshrink.sources.tables import RATINGS_SCHEMA, read_ratings
 from starshrink.streaming import jobs as S
 
 from conftest import as_multiset
@@ -52,14 +52,16 @@ def test_drop_ingest_keeps_each_good_row_once(spark, sf0001):
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
-def test_closed_windows_equal_batch_counts(spark, sf0001):
-    # One micro-batch: nothing is behind the watermark, and only windows that
-    # end before the final watermark are closed and emitted.
-    got = S.streaming_late_drop_counts(spark, sf0001)
-    clean = R.clean_ratings(read_ratings(spark, sf0001)).withColumn("t", F.timestamp_seconds("rated_at"))
-    batch = clean.groupBy(F.window("t", S.WINDOW).alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    watermark = clean.agg(F.max("t")).first()[0] - __import__("datetime").timedelta(days=90)
-    closed = batch.where(F.col("window_end") <= F.lit(watermark))
-    assert got.count() > 0
-    assert as_multiset(got.collect()) == as_multiset(closed.collect())
+def test_rows_behind_the_watermark_are_dropped_and_open_windows_reported(spark):
+    folder, run = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-run-")
+    day = 86400
+
+    def deliver(*days: int) -> list[int]:
+        rows = [(1, 1, 4.0, 1_000_000_000 + d * day) for d in days]
+        spark.createDataFrame(rows, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/ratings.parquet")
+        found = S.streaming_late_drop_counts(spark, folder, run_dir=run, window="10 days", delay="20 days")
+        return sorted(r.n for r in found.collect())
+
+    assert deliver(0, 100, 100) == [1, 2]
+    # Day 0 lies behind the watermark now, day 100 does not, and day 200 opens a window.
+    assert deliver(0, 100, 200) == [1, 1, 3]
