@@ -18,7 +18,6 @@ from starshrink.sources.tables import (
     read_movie_lines,
     read_ratings,
     scan_ratings,
-    spread,
 )
 
 # A row is late when some row stored before it was rated this much later.
@@ -50,7 +49,7 @@ def late_rating_report(spark: SparkSession, data_dir: str,
     rows). No window holds more than one block, one segment's blocks, or the
     small table of segments.
     """
-    rows = spread(with_arrival(scan_ratings(spark, data_dir)))
+    rows = with_arrival(scan_ratings(spark, data_dir))
     clean = R.with_problem(rows).where(F.col(R.REASON).isNull()).drop(R.REASON)
     clean = clean.withColumns({
         "block": F.shiftright(F.col("row_index"), ARRIVAL_BLOCK_BITS),
@@ -92,17 +91,18 @@ def approx_stratified_holdout(spark: SparkSession, data_dir: str, salt: str = "1
                               share: float = HOLDOUT_SHARE) -> DataFrame:
     """About a tenth of each rating stratum held out by independent draws, then repaired.
 
-    Each row's draw is a hash of the salt, its values and its stored position,
-    so it is repeatable and independent of partitioning, and needs no
-    ranking: one pass to draw, then the key repair joins.
+    Each row's draw is a hash of the salt, its values and its stored position
+    within the table, so it is repeatable, also in a copy of the data folder,
+    independent of partitioning, and needs no ranking: one pass to draw, then the key repair joins.
     """
-    rows = spread(with_arrival(scan_ratings(spark, data_dir)))
+    rows = with_arrival(scan_ratings(spark, data_dir))
     clean = R.with_problem(rows).where(F.col(R.REASON).isNull()).drop(R.REASON)
     cat = C.catalogue(read_movie_lines(spark, data_dir))
     table = clean.join(cat, "movie_id", "left").withColumn("rating_year", round_to_year(F.col("rated_at")))
     values = table.agg(F.percentile_approx("rating", PERCENTILES, QUANTILE_ACCURACY)).first()[0] or []
     breaks = sorted(set(values))
-    draw = F.pmod(F.xxhash64(F.lit(salt), "source_file", "row_index", *RATING_COLUMNS), F.lit(1 << 53)) / F.lit(
+    file_in_table = F.substring_index("source_file", "/ratings.parquet", -1)
+    draw = F.pmod(F.xxhash64(F.lit(salt), file_in_table, "row_index", *RATING_COLUMNS), F.lit(1 << 53)) / F.lit(
         float(1 << 53))
     drawn = table.withColumns({"stratum": stratum_of(F.col("rating"), breaks), "_picked": draw < F.lit(share)})
     rest = drawn.where(~F.col("_picked"))

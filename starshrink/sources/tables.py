@@ -10,7 +10,6 @@ types and lets Catalyst prune columns and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("ratings", "movie_lines", "rating_lines", "saved_splits")
@@ -44,24 +43,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as a few large row groups is read by a few tasks, and all
-    per-row work before the first shuffle would run on them. Such a scan is
-    hash-partitioned by each row's stored position (file and row index), which
-    is unique, so the result is deterministic on retry and even however the
-    values are skewed. A table stored as many files already has enough
-    partitions and is returned unchanged, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    cols = scan.columns
-    return (scan.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-            .repartition(cores, "_file", "_row").select(*cols))
-
-
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log as stored, with its file metadata available."""
     return spark.read.schema(RATINGS_SCHEMA).parquet(table_path(data_dir, "ratings"))
@@ -69,7 +50,7 @@ def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating log: user_id, movie_id, rating, rated_at (epoch seconds)."""
-    return spread(scan_ratings(spark, data_dir))
+    return scan_ratings(spark, data_dir)
 
 
 def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +60,9 @@ def read_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of a rating drop, ``userId::movieId::rating::timestamp``."""
-    return spread(spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, "rating_lines")))
+    return spark.read.schema(LINES_SCHEMA).parquet(table_path(data_dir, "rating_lines"))
 
 
 def read_saved_split_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved partition files as text columns, one row per saved line."""
-    return spread(spark.read.schema(SAVED_SPLITS_TEXT_SCHEMA).parquet(table_path(data_dir, "saved_splits")))
+    return spark.read.schema(SAVED_SPLITS_TEXT_SCHEMA).parquet(table_path(data_dir, "saved_splits"))
