@@ -49,7 +49,12 @@ class _Automaton:
     bits: float
 
 
-@lru_cache(maxsize=512)
+@lru_cache(maxsize=1)
+def _automata(samples: tuple[bytes, ...]) -> list[_Automaton]:
+    """One automaton for each sample. A worker keeps those of its latest job only: each takes tens of megabytes."""
+    return [_automaton(s) for s in samples]
+
+
 def _automaton(sample: bytes) -> _Automaton:
     used = sorted({_SPACE, *sample})
     code = {b: k for k, b in enumerate(used)}
@@ -79,7 +84,7 @@ def _automaton(sample: bytes) -> _Automaton:
     # A byte that continues no phrase ends it and starts the next one from the root.
     width = len(used) + 2
     unknown, pad = width - 2, width - 1
-    root = np.zeros(width, np.int64)
+    root = np.zeros(width, np.int32)
     root[list(edges[0])] = list(edges[0].values())
     step = np.tile(root * width * 2 + 1, (len(links), 1))
     for state, out in enumerate(edges):
@@ -89,7 +94,7 @@ def _automaton(sample: bytes) -> _Automaton:
     codes = np.full(256, unknown, np.int32)
     codes[used] = np.arange(len(used))
     codes[_PAD] = pad
-    return _Automaton(codes, width, step.astype(np.int32).ravel(), float(np.log2(len(sample) + 2)))
+    return _Automaton(codes, width, step.ravel(), float(np.log2(len(sample) + 2)))
 
 
 def _phrases(automaton: _Automaton, columns: np.ndarray) -> np.ndarray:
@@ -155,7 +160,7 @@ def identify_language(documents: DataFrame, samples: dict[str, bytes], *, id_col
     names = sorted(samples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machines = [_automaton(samples[n]) for n in names]
+        machines = _automata(tuple(samples[n] for n in names))
         for rows, _, _ in text_blocks(batches):
             texts = pc.fill_null(pc.utf8_lower(rows.column("text").cast(pa.large_string())), "")
             (_, data, offsets), = text_blocks([pa.RecordBatch.from_arrays([texts], ["text"])], max_bytes=1 << 62)
