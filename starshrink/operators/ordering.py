@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Positions that one task makes of a row at a time.
+CHUNK = 1 << 16
+
 from starshrink.workspace import checkpoint_root
 
 # monotonically_increasing_id puts the partition index above bit 33.
@@ -38,3 +41,15 @@ def global_position(rows: DataFrame, order: Sequence[Column], name: str = "posit
         .withColumn(name, F.col("_offset") + F.col("_local") + 1)
         .drop("_pid", "_mid", "_local", "_offset")
     )
+
+
+def positions(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """One row per position 1..count of each row, in a column ``name``; none for a count below one.
+
+    Rows are cut into chunks of positions, and the chunks spread over tasks by
+    hash, so one huge count is not generated by a single task.
+    """
+    columns, n = [c for c in rows.columns if c != count], F.col(count).cast("bigint")
+    chunks = rows.where(n > 0).select(*columns, n.alias(count), F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / CHUNK))).alias("_chunk"))
+    first = F.col("_chunk") * CHUNK
+    return chunks.repartition(*columns, "_chunk").select(*columns, F.explode(F.sequence(first + 1, F.least(first + CHUNK, n))).alias(name))

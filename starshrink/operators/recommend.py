@@ -20,32 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starshrink.operators.ordering import global_position
+from starshrink.operators.ordering import global_position, positions
 from starshrink.workspace import checkpoint_root
 
-CHUNK = 1 << 16
-
 BLOCK = 4096
 
 
-def positions(rows: DataFrame, count: str, name: str) -> DataFrame:
-    """One row per position 1..count of each row, in a column ``name``.
-
-    Rows with a large count are cut into chunks of positions that are spread
-    over tasks by hash, so one huge count is not generated by a single task.
-    """
-    cols = [c for c in rows.columns if c != count]
-    n = F.col(count).cast("bigint")
-    small = rows.where((n > 0) & (n <= CHUNK)).select(
-        *cols, F.explode(F.sequence(F.lit(1).cast("bigint"), n)).alias(name))
-    big = rows.where(n > CHUNK).select(
-        *cols, F.col(count), F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / CHUNK))).alias("_c"))
-    big = big.repartition(*[F.col(c) for c in cols], F.col("_c")).select(
-        *cols, F.explode(F.sequence(F.col("_c") * CHUNK + 1,
-                                    F.least(F.col("_c") * CHUNK + CHUNK, F.col(count).cast("bigint")))).alias(name))
-    return small.unionByName(big)
-
-
 def top_unseen(
     movies: DataFrame,
     users: DataFrame,
@@ -79,7 +59,10 @@ def top_unseen(
         "_n", F.least(n_movies, F.lit(k) + F.coalesce(F.col("J"), F.lit(0))).cast("bigint"))
     cand = positions(reach.select("user_id", "b_u", "_n"), "_n", "pos")
     cand = cand.join(seen_pos.select("user_id", "pos"), ["user_id", "pos"], "left_anti")
-    cand = cand.join(ranked, "pos")
+    # Every user has the first positions among the candidates: those positions are cut into slices of users.
+    slices = F.ceil(F.lit(BLOCK) / F.col("pos")).cast("int")
+    cand = cand.withColumn("slice", F.pmod(F.xxhash64("user_id"), slices).cast("int"))
+    cand = cand.join(ranked.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))), ["pos", "slice"])
     w_rank = Window.partitionBy("user_id").orderBy("pos")
     return cand.select(
         "user_id",

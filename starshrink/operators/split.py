@@ -10,18 +10,18 @@ held-out user or movie is unseen and no row is lost.
 
 How it runs on Spark, without ever sorting a stratum in one task:
 
-1. Identical rows are interchangeable, so the rows are first aggregated to
-   distinct rows with a copy count ``c``. A group of copies, however large,
-   becomes one row, combined map-side before the shuffle.
-2. The hash's first bits are a bucket (8 to 20 bits, about 4096 distinct
-   rows per bucket). A histogram of copies per (stratum, bucket) has at most
-   4 x 2^bits rows; a running sum over it finds,
-   per stratum, the one bucket where the ceil(n/10)-th row falls (at most
-   four rows, collected as literals). Rows in earlier buckets are all
-   sampled, rows in later buckets none.
-3. Only the rows of the boundary bucket (a few thousand per stratum) are
-   ranked by hash, with a running sum of copies, to take the exact remainder.
-   At most one distinct row per stratum has only some of its copies taken.
+1. Only the four rating columns take part; titles, genres and years follow from
+   them and are joined to the result. Identical rows are interchangeable, so they
+   are first aggregated to distinct rows with a copy count ``c``. A group of
+   copies, however large, becomes one row, combined map-side before the shuffle.
+2. Each row carries the first 60 bits of its hash as an integer. A histogram of
+   copies over the first 12 bits (at most 4096 buckets a stratum) tells in which
+   bucket the ceil(n/10)-th row falls. While such a bucket holds many rows, a
+   further histogram over the next 12 bits narrows it. Rows before the bucket are
+   all sampled, rows after it none.
+3. Only the rows of the boundary bucket are ranked by their whole hash, with a
+   running sum of copies, to take the exact remainder. At most one distinct row
+   per stratum has only some of its copies taken.
 4. The repair joins the sampled rows to the distinct users and movies of the
    rows that keep at least one unsampled copy.
 
@@ -32,27 +32,28 @@ still held out after the repair. ``expand`` turns counts back into rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshrink.functions import split_hash
+from starshrink.operators.ordering import positions
+from starshrink.sources.tables import RATING_COLUMNS
 from starshrink.workspace import checkpoint_root
 
 Materialize = Callable[[DataFrame], DataFrame]
 
-ROW_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "genres", "rating_year"]
 PERCENTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-# The bucket is read from the first five hex digits (20 bits) of the hash.
-BUCKET_HEX_DIGITS = 5
-MIN_BUCKET_BITS, MAX_BUCKET_BITS = 8, 20
-ROWS_PER_BUCKET = 4096
+# Leading bits of the hash that rows carry (15 hex digits), and how many a histogram looks at.
+HASH_BITS, STEP_BITS = 60, 12
+# A boundary bucket with more distinct rows than this is narrowed before it is ranked.
+RANKED_ROWS = 100_000
 HOLDOUT_FRACTION_DENOMINATOR = 10
-# Copies per chunk when a row with a very large copy count is expanded back.
-EXPAND_CHUNK = 1 << 16
 
 
-def distinct_rows(rows: DataFrame, columns: Sequence[str] = ROW_COLUMNS) -> DataFrame:
+def distinct_rows(rows: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> DataFrame:
     """Distinct rows with their copy count ``c``."""
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("c"))
 
@@ -63,22 +64,8 @@ def rating_breaks(counted: DataFrame, weight: str = "c") -> list[float]:
     Spark's exact ``percentile`` keeps a count per distinct value, so it is
     cheap for star ratings, which take at most ten values.
     """
-    return _breaks_and_size(counted, weight)[0]
-
-
-def _breaks_and_size(counted: DataFrame, weight: str) -> tuple[list[float], int]:
-    row = counted.agg(F.percentile("rating", PERCENTILES, F.col(weight)), F.count(F.lit(1))).first()
-    return sorted(set(row[0] or [])), int(row[1])
-
-
-def bucket_bits(distinct_rows: int) -> int:
-    """Hash bits per bucket: about 4096 distinct rows per bucket, 8 to 20 bits.
-
-    The histogram has at most 4 x 2^bits rows and the one boundary bucket per
-    stratum, the only rows ranked, about distinct_rows / 2^bits.
-    """
-    need = max(1, distinct_rows // ROWS_PER_BUCKET)
-    return max(MIN_BUCKET_BITS, min(MAX_BUCKET_BITS, need.bit_length()))
+    found = counted.agg(F.percentile("rating", PERCENTILES, F.col(weight))).first()[0]
+    return sorted(set(found or []))
 
 
 def stratum_of(rating: Column, breaks: Sequence[float]) -> Column:
@@ -96,64 +83,85 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def hash_column(salt: str) -> str:
-    """Column that holds a row's split hash for a salt, when computed ahead."""
+    """Column that holds the leading bits of a row's split hash for a salt."""
     return f"h_salt_{salt}"
 
 
+def _whole_hash(salt: str) -> Column:
+    return split_hash(salt, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"))
+
+
 def with_hashes(counted: DataFrame, salts: Sequence[str]) -> DataFrame:
-    """Add the split hashes of later levels, so one pass hashes every row once."""
+    """Add the leading hash bits of one or more levels, so one pass hashes every row once."""
     return counted.withColumns({
-        hash_column(salt): split_hash(salt, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"))
-        for salt in salts})
+        hash_column(salt): F.conv(F.substring(_whole_hash(salt), 1, HASH_BITS // 4), 16, 10).cast("bigint") for salt in salts})
+
 
+class Boundary(NamedTuple):
+    """Where a stratum's sample ends: hashes below ``low`` are in it, and ``need`` copies of the bucket from there on."""
 
-def sample_counts(counted: DataFrame, salt: str, breaks: Sequence[float], weight: str = "c",
-                  materialize: Materialize = checkpointed, bits: int = 16) -> DataFrame:
-    """Add ``stratum``, ``h`` and ``take``: the copies of each row that are sampled.
+    stratum: int
+    low: int
+    need: int
+    rows: int
 
-    The rows with their hash are materialized once; the histogram, the
-    boundary ranking and the repair then read them back instead of hashing
-    again. The per-stratum boundary (at most four rows) is collected and
-    enters the plan as literals.
+
+def _per_stratum(boundaries: Sequence[Boundary], field: str) -> Column:
+    out = F.lit(None).cast("bigint")
+    for b in boundaries:
+        out = F.when(F.col("stratum") == b.stratum, F.lit(getattr(b, field))).otherwise(out)
+    return out
+
+
+def boundaries(rows: DataFrame, hashed: str, weight: str, ranked_rows: int = RANKED_ROWS) -> tuple[list[Boundary], int]:
+    """The boundary bucket of every stratum and the number of hash bits that vary within a bucket.
+
+    Each histogram has at most 2^12 rows for each of the four strata or fewer.
     """
-    known = hash_column(salt)
-    h = F.col(known) if known in counted.columns else split_hash(
-        salt, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("rated_at"))
-    rows = materialize(counted.withColumns({
-        "stratum": stratum_of(F.col("rating"), breaks),
-        "h": h,
-    }).withColumn("bucket", F.shiftright(F.conv(F.substring("h", 1, BUCKET_HEX_DIGITS), 16, 10).cast("int"),
-                                         4 * BUCKET_HEX_DIGITS - bits)))
-
-    hist = rows.groupBy("stratum", "bucket").agg(F.sum(weight).alias("_cnt"))
-    w_run = Window.partitionBy("stratum").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy("stratum")
-    hist = hist.withColumns({
-        "_cum": F.sum("_cnt").over(w_run),
-        "_total": F.sum("_cnt").over(w_all),
-    }).withColumns({
-        "_k": F.floor((F.col("_total") + F.lit(HOLDOUT_FRACTION_DENOMINATOR - 1)) / HOLDOUT_FRACTION_DENOMINATOR),
-        "_before": F.col("_cum") - F.col("_cnt"),
-    })
-    # One row per stratum (at most four): its boundary bucket, the rows before it, the sample size.
-    edges = hist.where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))).select(
-        "stratum", "bucket", "_before", "_k").collect()
-
-    def per_stratum(index: int) -> Column:
-        out = F.lit(None).cast("bigint")
-        for e in edges:
-            out = F.when(F.col("stratum") == F.lit(e[0]), F.lit(int(e[index]))).otherwise(out)
-        return out
-
-    edge, edge_before, k = per_stratum(1), per_stratum(2), per_stratum(3)
-    outside = rows.where(edge.isNull() | (F.col("bucket") != edge)).withColumn(
-        "take", F.when(F.col("bucket") < edge, F.col(weight)).otherwise(F.lit(0)).cast("bigint"))
-    inside = rows.where(F.col("bucket") == edge)
-    w_rank = Window.partitionBy("stratum").orderBy("h", *ROW_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)
-    before_row = edge_before + F.sum(weight).over(w_rank) - F.col(weight)
-    inside = inside.withColumn(
-        "take", F.greatest(F.lit(0), F.least(F.col(weight), k - before_row)).cast("bigint"))
-    return outside.unionByName(inside).drop("bucket")
+    found: list[Boundary] = []
+    inside, shift = rows, HASH_BITS
+    while not found or (shift and max(b.rows for b in found) > ranked_rows):
+        if found:
+            low = _per_stratum(found, "low")
+            inside = rows.where((F.col(hashed) >= low) & (F.col(hashed) < low + (1 << shift)))
+        shift -= STEP_BITS
+        buckets = (inside.groupBy("stratum", F.shiftright(hashed, shift).alias("bucket"))
+                   .agg(F.sum(weight).alias("copies"), F.count(F.lit(1)).alias("rows")).orderBy("stratum", "bucket").collect())
+        if not buckets:
+            break
+        needed, found = {b.stratum: b.need for b in found}, []
+        for stratum, group in groupby(buckets, key=lambda r: r["stratum"]):
+            group = list(group)
+            need = needed.get(stratum, -(-sum(r["copies"] for r in group) // HOLDOUT_FRACTION_DENOMINATOR))
+            for r in group:
+                if need <= r["copies"]:
+                    found.append(Boundary(stratum, r["bucket"] << shift, need, r["rows"]))
+                    break
+                need -= r["copies"]
+    return found, shift
+
+
+def sample_counts(counted: DataFrame, salt: str, weight: str = "c", materialize: Materialize = checkpointed,
+                  ranked_rows: int = RANKED_ROWS) -> tuple[DataFrame, list[float]]:
+    """Add ``stratum`` and ``take``, the copies of each row that are sampled; also returns the breaks.
+
+    The rows with their hashes are materialized once; the breaks, the
+    histograms, the boundary ranking and the repair read them back.
+    """
+    hashed = hash_column(salt)
+    stored = materialize(counted if hashed in counted.columns else with_hashes(counted, [salt]))
+    breaks = rating_breaks(stored, weight)
+    rows = stored.withColumn("stratum", stratum_of(F.col("rating"), breaks))
+    found, shift = boundaries(rows, hashed, weight, ranked_rows)
+
+    low, copies = _per_stratum(found, "low"), F.col(weight).cast("bigint")
+    within = (F.col(hashed) >= low) & (F.col(hashed) < low + (1 << shift))
+    outside = rows.where(~within).withColumn("take", F.when(F.col(hashed) < low, copies).otherwise(F.lit(0)).cast("bigint"))
+    w_rank = Window.partitionBy("stratum").orderBy("_whole", *RATING_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)
+    before_row = F.sum(copies).over(w_rank) - copies
+    inside = rows.where(within).withColumn("_whole", _whole_hash(salt)).withColumn(
+        "take", F.greatest(F.lit(0), F.least(copies, _per_stratum(found, "need") - before_row)).cast("bigint"))
+    return outside.unionByName(inside.drop("_whole")).drop(hashed), breaks
 
 
 def repair(sampled: DataFrame, weight: str = "c") -> DataFrame:
@@ -184,9 +192,8 @@ def split_level(counted: DataFrame, salt: str, weight: str = "c",
 
     Output columns: the row columns, ``weight``, stratum, take, held, cause.
     """
-    breaks, size = _breaks_and_size(counted, weight)
-    out = repair(sample_counts(counted, salt, breaks, weight, materialize, bucket_bits(size)), weight).drop("h")
-    return out, breaks
+    sampled, breaks = sample_counts(counted, salt, weight, materialize)
+    return repair(sampled, weight), breaks
 
 
 def first_level(counted: DataFrame, salt: str, materialize: Materialize = checkpointed,
@@ -196,7 +203,7 @@ def first_level(counted: DataFrame, salt: str, materialize: Materialize = checkp
     With ``next_salt`` the second level's hash is computed in the same pass
     and carried along, so the second level reads it instead of hashing again.
     """
-    source = counted if next_salt is None else with_hashes(counted, [next_salt])
+    source = with_hashes(counted, [salt] if next_salt is None else [salt, next_salt])
     first, _ = split_level(source, salt, "c", materialize)
     first = first.withColumnsRenamed({"stratum": "s1", "take": "take1", "held": "held1", "cause": "cause1"})
     return first.withColumn("d", F.col("c") - F.col("held1"))
@@ -210,7 +217,6 @@ def second_level(first: DataFrame, salt: str, materialize: Materialize = checkpo
     carried = hash_column(salt) in first.columns
     keep = (lambda df: df) if carried else materialize
     second, _ = split_level(first.where(F.col("d") > 0), salt, "d", keep)
-    second = second.drop(hash_column(salt))
     first = first.drop(hash_column(salt))
     second = second.withColumnsRenamed({"stratum": "s2", "take": "take2", "held": "held2", "cause": "cause2"})
     no_dev = first.where(F.col("d") == 0).withColumns({
@@ -229,19 +235,5 @@ def nested_counts(counted: DataFrame, outer_salt: str = "1", inner_salt: str = "
 
 
 def expand(counted: DataFrame, count: str) -> DataFrame:
-    """One output row per copy: repeat each row ``count`` times.
-
-    Rows with a very large count are first cut into chunks that are spread
-    over the cluster by a hash of (row, chunk), so a hot group of copies is
-    expanded by many tasks instead of one.
-    """
-    cols = [c for c in counted.columns if c != count]
-    small = counted.where((F.col(count) > 0) & (F.col(count) <= EXPAND_CHUNK))
-    small = small.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(count).cast("bigint"))).alias("_i")).drop("_i")
-    big = counted.where(F.col(count) > EXPAND_CHUNK)
-    n_chunks = F.floor((F.col(count) + F.lit(EXPAND_CHUNK - 1)) / EXPAND_CHUNK).cast("int")
-    big = big.select(*cols, F.col(count), F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
-    big = big.withColumn("_size", F.least(F.lit(EXPAND_CHUNK), F.col(count) - F.col("_chunk") * EXPAND_CHUNK))
-    big = big.repartition(*[F.col(c) for c in cols[:4]], F.col("_chunk"))
-    big = big.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_size").cast("bigint"))).alias("_i")).drop("_i")
-    return small.unionByName(big)
+    """One output row per copy: repeat each row ``count`` times, a large group of copies in many tasks."""
+    return positions(counted, count, "_copy").drop("_copy")

@@ -17,46 +17,33 @@ from starshrink.operators.effects import fit_effects
 from starshrink.operators.recommend import top_unseen
 from starshrink.plans.modeling import inputs
 from starshrink.sources import ratings as R
+from starshrink.sources.rating_store import RatingStore
 from starshrink.sources.tables import RATING_COLUMNS, read_rating_lines, read_ratings
 from starshrink.workspace import Workspace, in_parallel
 
 MEAN, MOVIE, USER = "mean", "movie", "user"
 
 
-def good_drop(ws: Workspace, data_dir: str) -> DataFrame:
-    """Quarantine bad drop lines and append the good rows to the store (once per run)."""
-    lines = read_rating_lines(ws.spark, data_dir)
-    return in_parallel(lambda: ws.stage("rating_store_append", lambda: R.good_drop_rows(lines)),
+def good_drop(ws: Workspace, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The good rows of the drop, added once to the store (by default one in the run folder); bad lines are quarantined."""
+    lines, store = read_rating_lines(ws.spark, data_dir), _store(ws, store_dir)
+    return in_parallel(lambda: store.append(lines, R.good_drop_rows),
                        lambda: ws.stage("drop_quarantine", lambda: R.bad_drop_lines(lines)))[0]
 
 
-def ingest_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The sound rows of the drop, repeats kept; bad lines go to the quarantine."""
-    return good_drop(Workspace(spark, run_dir, "ingest_rating_drop", data_dir), data_dir)
+def _store(ws: Workspace, store_dir: str | None) -> RatingStore:
+    return RatingStore(ws.spark, store_dir or ws.stage_dir("rating_store"))
 
 
-def merge_latest(current: DataFrame, drop: DataFrame) -> DataFrame:
-    """One row per (user, movie): the latest rating, then the largest; source 'drop' or 'log'.
+def ingest_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """The sound rows of the drop, repeats kept, appended to the rating store in ``store_dir``; bad lines go to the quarantine."""
+    return good_drop(Workspace(spark, run_dir, "ingest_rating_drop", data_dir), data_dir, store_dir)
 
-    One grouped aggregate over the union: ``max`` of a (rated_at, rating,
-    from_drop) struct picks the winner, and a drop row equal to the winner
-    wins over an equal log row. Repeats and re-merging the same drop do not
-    change the result.
-    """
-    tagged = current.select(*RATING_COLUMNS, F.lit(False).alias("_drop")).unionByName(
-        drop.select(*RATING_COLUMNS, F.lit(True).alias("_drop")))
-    best = F.max(F.struct("rated_at", "rating", "_drop")).alias("_w")
-    return tagged.groupBy("user_id", "movie_id").agg(best).select(
-        "user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at"),
-        F.when(F.col("_w._drop"), F.lit("drop")).otherwise(F.lit("log")).alias("source"))
 
-
-def upsert_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Current ratings after merging the drop; written as the run's current-ratings table."""
+def upsert_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Current ratings after merging the drop into those of ``store_dir``, which start from the clean rating log."""
     ws = Workspace(spark, run_dir, "upsert_rating_drop", data_dir)
-    clean = ws.stage("clean_ratings", lambda: R.clean_ratings(read_ratings(spark, data_dir)))
-    drop = good_drop(ws, data_dir)
-    return ws.stage("current_ratings", lambda: merge_latest(clean, drop))
+    return _store(ws, store_dir).merge(good_drop(ws, data_dir, store_dir), R.clean_ratings(read_ratings(spark, data_dir)))
 
 
 def fitted_model(m: M.ModelInputs) -> DataFrame:

@@ -33,10 +33,7 @@ def end_to_end_evaluation(spark: SparkSession, data_dir: str, run_dir: str | Non
                           preset: str = "default") -> DataFrame:
     """The thirteen-row results table computed from the raw inputs of a data folder."""
     ws = Workspace(spark, run_dir, "end_to_end_evaluation", data_dir, preset=preset)
-    split = nested(ws, data_dir)
-    # The models read the partitions dozens of times: store the rows once,
-    # partitioned by part, so each read prunes to the files it needs.
-    rows = ws.stage("split_rows", lambda: split, partition_by=["part"])
-    inputs = M.ModelInputs(split_inputs(rows))
+    # The models read the rows dozens of times; they are stored by part, so each read prunes to the files it needs.
+    inputs = M.ModelInputs(split_inputs(nested(ws, data_dir)))
     ws.stage("model", lambda: fitted_model(inputs), partition_by=["effect"])
     return ws.stage("results", lambda: leaderboard(spark, inputs, preset)).orderBy("position")

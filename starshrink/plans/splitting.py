@@ -1,44 +1,36 @@
 """Split jobs: quartile breaks, the dev/validation split, the nested split and its checks.
 
-The nested split runs as stages in a run folder: clean ratings and
-quarantine, catalogue, analysis table, distinct rows with copy counts, the
-per-row split counts, and finally the four CSV partition files (dev,
+The split works on the four rating columns; titles, genres and years are joined
+to its result. The nested split runs as stages in a run folder: clean ratings and
+quarantine, catalogue, distinct ratings with copy counts and hashes, the split
+counts of both levels, the rows by part, and the four CSV partition files (dev,
 validation, train, test). A restart with the same ``run_dir`` reuses every
 finished stage, so it never re-splits once the counts are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starshrink.operators import split as S
 from starshrink.operators.prepare import analysis_table
 from starshrink.plans.ingest import clean_and_catalogue
+from starshrink.sources.ratings import clean_ratings
 from starshrink.sources.split_files import read_split_csv, write_split_csv
-from starshrink.sources.tables import ANALYSIS_COLUMNS
+from starshrink.sources.tables import ANALYSIS_COLUMNS, RATING_COLUMNS, read_ratings
 from starshrink.workspace import Workspace, in_parallel
 
 OUTER_SALT, INNER_SALT = "1", "2"
 VALIDATION_LEVEL, TEST_LEVEL = "validation", "test"
 
 
-def counted_analysis(ws: Workspace, data_dir: str) -> DataFrame:
-    """Distinct analysis rows with copy counts, written once.
-
-    The analysis table itself is not written here: the distinct rows are
-    aggregated straight from the stored clean ratings and catalogue.
-    """
+def split_counts(ws: Workspace, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Per distinct rating: copies in validation, test and train, both levels' details; and the catalogue."""
     clean, cat = clean_and_catalogue(ws, data_dir)
-    return ws.stage("distinct_rows", lambda: S.distinct_rows(analysis_table(clean, cat)))
-
-
-def split_counts(ws: Workspace, data_dir: str) -> DataFrame:
-    """Per distinct row: copies in validation, test and train, both levels' details."""
-    counted = counted_analysis(ws, data_dir)
-    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT, _keep(ws, "hashed_level_1"),
+    first = ws.stage("split_level_1", lambda: S.first_level(S.distinct_rows(clean), OUTER_SALT, _keep(ws, "hashed_ratings"),
                                                             next_salt=INNER_SALT))
-    return ws.stage("split_counts", lambda: S.second_level(first, INNER_SALT, _keep(ws, "hashed_level_2")))
+    return ws.stage("split_counts", lambda: S.second_level(first, INNER_SALT)), cat
 
 
 def _keep(ws: Workspace, name: str):
@@ -46,19 +38,17 @@ def _keep(ws: Workspace, name: str):
     return lambda df: ws.stage(name, lambda: df)
 
 
-def part_rows(counts: DataFrame) -> DataFrame:
-    """One row per analysis row with its part: 'train', 'test' or 'validation'."""
-    parts = F.explode(F.array(
-        F.struct(F.lit("train").alias("part"), F.col("n_train").alias("_n")),
-        F.struct(F.lit("test").alias("part"), F.col("n_test").alias("_n")),
-        F.struct(F.lit("validation").alias("part"), F.col("n_validation").alias("_n")),
-    ))
-    per_part = counts.select(*ANALYSIS_COLUMNS, parts.alias("_p")).select(*ANALYSIS_COLUMNS, "_p.part", "_p._n")
-    return S.expand(per_part.where(F.col("_n") > 0), "_n")
+def rows_of(counts: DataFrame, catalogue: DataFrame, column: str, copies: dict[str, Column], *details: dict[str, Column]) -> DataFrame:
+    """Analysis rows, as many of each as ``copies`` says for every value of ``column``."""
+    detail = {k: v for k, v in zip(copies, details)}
+    kinds = F.explode(F.array(*(F.struct(F.lit(k).alias(column), n.alias("_n"), *(x.alias(name) for name, x in detail.get(k, {}).items()))
+                                for k, n in copies.items())))
+    each = counts.select(*RATING_COLUMNS, kinds.alias("_k")).select(*RATING_COLUMNS, "_k.*").where(F.col("_n") > 0)
+    return analysis_table(S.expand(each, "_n"), catalogue)
 
 
 def write_split_files(ws: Workspace, rows: DataFrame) -> DataFrame:
-    """Write dev, validation, train and test as CSV folders; return the reloaded rows."""
+    """Write dev, validation, train and test as CSV folders from rows stored by part; return the reloaded rows."""
 
     def write(folder: str) -> None:
         files = (("train", ["train"]), ("test", ["test"]), ("validation", ["validation"]), ("dev", ["train", "test"]))
@@ -78,37 +68,30 @@ def _read_parts(ws: Workspace, folder: str) -> DataFrame:
 
 
 def nested(ws: Workspace, data_dir: str) -> DataFrame:
-    """The whole split job in a run folder; returns the rows with their part.
+    """The whole split job in a run folder; returns the rows with their part, stored by part."""
+    def rows() -> DataFrame:
+        counts, cat = split_counts(ws, data_dir)
+        return rows_of(counts, cat, "part", {"train": F.col("n_train"), "test": F.col("n_test"), "validation": F.col("n_validation")})
 
-    The rows are expanded from the stored per-row counts (a narrow projection
-    and explode), both for the four CSV files and for the returned rows.
-    """
-    counts = split_counts(ws, data_dir)
-    rows = part_rows(counts)
-    write_split_files(ws, rows)
-    return rows.select(*ANALYSIS_COLUMNS, "part")
+    stored = ws.stage("split_rows", rows, partition_by=["part"])
+    write_split_files(ws, stored)
+    return stored.select(*ANALYSIS_COLUMNS, "part")
 
 
 # --- registered jobs ------------------------------------------------------------
 
-def quartile_breaks(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The distinct exact quartiles of rating over the analysis table."""
-    ws = Workspace(spark, run_dir, "quartile_breaks", data_dir)
-    breaks = S.rating_breaks(counted_analysis(ws, data_dir), "c")
-    return spark.createDataFrame([(b,) for b in breaks], "break_value double")
+def quartile_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct exact quartiles of rating over the analysis table, whose ratings are the clean ones."""
+    breaks = F.percentile("rating", S.PERCENTILES)
+    return clean_ratings(read_ratings(spark, data_dir)).agg(breaks.alias("b")).select(F.explode(F.array_distinct("b")).alias("break_value"))
 
 
 def split_dev_validation(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The analysis rows with part 'validation' (held out) or 'dev'."""
     ws = Workspace(spark, run_dir, "split_dev_validation", data_dir)
-    counted = counted_analysis(ws, data_dir)
-    first = ws.stage("split_level_1", lambda: S.first_level(counted, OUTER_SALT, _keep(ws, "hashed_level_1")))
-    parts = F.explode(F.array(
-        F.struct(F.lit("validation").alias("part"), F.col("held1").alias("_n")),
-        F.struct(F.lit("dev").alias("part"), F.col("d").alias("_n")),
-    ))
-    per_part = first.select(*ANALYSIS_COLUMNS, parts.alias("_p")).select(*ANALYSIS_COLUMNS, "_p.part", "_p._n")
-    return S.expand(per_part.where(F.col("_n") > 0), "_n")
+    clean, cat = clean_and_catalogue(ws, data_dir)
+    first = ws.stage("split_dev", lambda: S.first_level(S.distinct_rows(clean), OUTER_SALT, _keep(ws, "hashed_for_dev")))
+    return rows_of(first, cat, "part", {"validation": F.col("held1"), "dev": F.col("d")})
 
 
 def nested_split(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -118,21 +101,14 @@ def nested_split(spark: SparkSession, data_dir: str, run_dir: str | None = None)
 
 def repair_returned_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Sampled rows that the repair sent back, with level and the missing keys."""
-    counts = split_counts(Workspace(spark, run_dir, "repair_returned_rows", data_dir), data_dir)
-    levels = F.explode(F.array(
-        F.struct(F.lit(VALIDATION_LEVEL).alias("level"), (F.col("take1") - F.col("held1")).alias("_n"),
-                 F.col("cause1").alias("cause")),
-        F.struct(F.lit(TEST_LEVEL).alias("level"), (F.col("take2") - F.col("held2")).alias("_n"),
-                 F.col("cause2").alias("cause")),
-    ))
-    per_level = counts.select(*ANALYSIS_COLUMNS, levels.alias("_l")).select(
-        *ANALYSIS_COLUMNS, "_l.level", "_l.cause", "_l._n")
-    return S.expand(per_level.where(F.col("_n") > 0), "_n")
+    counts, cat = split_counts(Workspace(spark, run_dir, "repair_returned_rows", data_dir), data_dir)
+    returned = {VALIDATION_LEVEL: F.col("take1") - F.col("held1"), TEST_LEVEL: F.col("take2") - F.col("held2")}
+    return rows_of(counts, cat, "level", returned, {"cause": F.col("cause1")}, {"cause": F.col("cause2")})
 
 
 def split_stratum_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per level and stratum: input rows, sampled, still held out and returned."""
-    counts = split_counts(Workspace(spark, run_dir, "split_stratum_counts", data_dir), data_dir)
+    counts, _ = split_counts(Workspace(spark, run_dir, "split_stratum_counts", data_dir), data_dir)
     first = counts.groupBy(F.lit(VALIDATION_LEVEL).alias("level"), F.col("s1").alias("stratum")).agg(
         F.sum("c").alias("n"), F.sum("take1").alias("sampled"), F.sum("held1").alias("held_out"))
     second = counts.where(F.col("s2").isNotNull()).groupBy(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starshrink.operators import split as S
 from starshrink.plans.reference_sql import holdout
+from starshrink.sources.tables import ANALYSIS_COLUMNS, RATING_COLUMNS
 
 COLS = "user_id long, movie_id long, rating double, rated_at long, title string, genres string, rating_year timestamp"
 
@@ -51,13 +52,24 @@ def test_hot_group_of_copies_is_split_exactly(spark):
     assert out.agg(F.sum("c")).first()[0] == len(tuples)
 
 
+def test_narrowed_boundary_takes_the_same_rows(spark):
+    rows = _rows(spark, [(u, m, 3.0, u * 100 + m, "t", "G") for u in range(60) for m in range(50)] * 2)
+    counted = S.distinct_rows(rows)
+    whole, _ = S.sample_counts(counted, "3")
+    narrowed, _ = S.sample_counts(counted, "3", ranked_rows=0)
+    hashed = rows.select(*RATING_COLUMNS, S._whole_hash("3").alias("h")).orderBy("h").limit(600)
+    want = Counter(tuple(r)[:4] for r in hashed.collect())
+    for found in (whole, narrowed):
+        assert Counter({tuple(r)[:4]: r["take"] for r in found.select(*RATING_COLUMNS, "take").where("take > 0").collect()}) == want
+
+
 def test_split_does_not_depend_on_partitioning(spark, sf0001):
     from starshrink.plans.ingest import analysis
     from starshrink.workspace import Workspace
     rows = analysis(Workspace(spark), sf0001)
     a = S.nested_counts(S.distinct_rows(rows))
     b = S.nested_counts(S.distinct_rows(rows.repartition(3, "rated_at")))
-    cols = S.ROW_COLUMNS + ["n_validation", "n_test", "n_train"]
+    cols = RATING_COLUMNS + ["n_validation", "n_test", "n_train"]
     assert Counter(tuple(r) for r in a.select(*cols).collect()) == Counter(tuple(r) for r in b.select(*cols).collect())
 
 
@@ -66,7 +78,7 @@ def test_nested_split_laws(spark, sf0001):
     rows = nested_split(spark, sf0001)
     from starshrink.plans.ingest import build_analysis_table
     analysis = build_analysis_table(spark, sf0001)
-    key = S.ROW_COLUMNS
+    key = ANALYSIS_COLUMNS
     assert Counter(tuple(r) for r in rows.select(*key).collect()) == Counter(tuple(r) for r in analysis.collect())
     train = rows.where(F.col("part") == "train")
     for part, known in (("test", train), ("validation", rows.where(F.col("part") != "validation"))):
