@@ -24,8 +24,8 @@ from starshrink.llm.staging import beside, written
 WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 CORE, STEPS = 0.75, 4
-#: Squared distance from which a text is an outlier; the chi-squared tail of five normal statistics beyond it is about 1e-15.
-CUT = 81.0
+#: Squared distance from which a text is an outlier: 99.9 % of the chi-squared distribution of five normal statistics lies below it.
+CUT = 20.515
 #: Scatter of a well-behaved core is this much wider than that of its inner three quarters (five dimensions).
 _CONSISTENCY = 1.41
 #: Least standard deviation of each statistic: smaller differences never make an outlier.

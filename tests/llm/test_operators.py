@@ -127,6 +127,15 @@ def test_quality_counts_and_junk(spark):
     assert got[62].n_words == 0 and not got[62].kept
 
 
+def test_menus_are_outliers_and_prose_is_not(spark):
+    # Made-up texts: prose of random words, and the same words as page menus of two-word entries with bars between them.
+    rng = random.Random(8)
+    prose = [["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(50, 200))] for _ in range(60)]
+    texts = [" ".join(words) for words in prose] + [" | ".join(map(" ".join, zip(words[::2], words[1::2]))) for words in prose[:5]]
+    docs = spark.createDataFrame([(i, t, "xx", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judge_quality(docs).where("kept").collect()} == set(range(60))
+
+
 def test_url_rules_and_trust(spark):
     link = '<a href="https://good.example.net/x">'
     rows = [(1, "HTTPS://A.Example.ORG/es/1?q", None), (2, "http://example.org/x#y", ""), (3, "no url", link), (4, None, None), (5, "http://b.com/de/1", link),
