@@ -6,7 +6,7 @@ are recognised. Filters of several widths slide over the words, the few stronges
 responses of each filter anywhere in the text are kept (max pooling over the
 text, repeated), and a logistic layer combines them, so one chance resemblance
 weighs less than several. Each language, recognised from the text, has its own
-threshold.
+threshold, chosen on all labelled texts.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ POOLED = 3
 BITS, LANGUAGE_BITS = 21, 16
 #: A text is called toxic from this score on.
 TOXIC_SCORE = 0.7
+#: Bins of the output layer's values for one unit of them, and the last one on either side of zero.
+BINS, LAST_BIN = 64, 64 * 50
 _MARGIN = float(np.log(TOXIC_SCORE / (1 - TOXIC_SCORE)))
 
 
@@ -168,18 +170,31 @@ def _fit_filters(model: ToxicityModel, embedded: np.ndarray, first: np.ndarray,
     model.bias = float(params[-1][0])
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the best F1 on these texts, halfway between the two texts it separates."""
-    order = np.argsort(-logits, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
-    best = int(f1.argmax())
-    following = logits[order[min(best + 1, len(order) - 1)]]
-    return float((logits[order[best]] + following) / 2)
+def _bins(logits: np.ndarray) -> np.ndarray:
+    return np.clip(np.floor(logits * BINS), -LAST_BIN, LAST_BIN).astype(np.int64) + LAST_BIN
 
 
-def fit_toxicity(texts: _Texts, toxic: np.ndarray, language: np.ndarray, n_languages: int) -> ToxicityModel | None:
-    """Fit the classifier; None if only one label occurs. ``language`` is -1 where it is unknown."""
+def _threshold(counts: np.ndarray) -> float:
+    """The cut with the best F1, halfway between the two bins it separates; ``counts`` has harmless and toxic texts by bin."""
+    full = np.flatnonzero(counts.sum(0))[::-1]
+    hits, every = np.cumsum(counts[1, full]), np.cumsum(counts[:, full].sum(0))
+    best = int((2 * hits / (every + hits[-1])).argmax())
+    following = full[best + 1] + 1 if best + 1 < len(full) else full[best]
+    return float((full[best] + following) / 2 - LAST_BIN) / BINS
+
+
+def set_thresholds(model: ToxicityModel, counts: np.ndarray) -> None:
+    """Choose each language's threshold from its texts' counts by label and bin; one with few toxic texts gets the common one."""
+    model.thresholds = np.full(len(counts), _threshold(counts.sum(0)))
+    for k in np.flatnonzero(counts[:, 1].sum(1) >= 10):
+        model.thresholds[k] = _threshold(counts[k])
+
+
+def fit_toxicity(texts: _Texts, toxic: np.ndarray, language: np.ndarray, n_languages: int) -> tuple[ToxicityModel, np.ndarray] | None:
+    """Fit the classifier; None if only one label occurs. ``language`` is -1 where it is unknown.
+
+    Also counts the texts by language, label and bin, for the thresholds.
+    """
     if not toxic.any() or toxic.all():
         return None
     rng = np.random.default_rng(7)
@@ -201,13 +216,25 @@ def fit_toxicity(texts: _Texts, toxic: np.ndarray, language: np.ndarray, n_langu
             embedded[mine] = model.embed(texts.slots[mine])
     _fit_filters(model, embedded, texts.first, toxic)
     logits = model.pooled(embedded, texts.first) @ model.output + model.bias
-    common, spoken = _threshold(logits, toxic), model.language(texts)
-    model.thresholds = np.full(tongues.shape[1], common)
-    for k in range(tongues.shape[1]):
-        if toxic[spoken == k].sum() >= 10:
-            model.thresholds[k] = _threshold(logits[spoken == k], toxic[spoken == k])
+    counts = np.zeros((tongues.shape[1], 2, 2 * LAST_BIN + 1), np.int64)
+    np.add.at(counts, (model.language(texts), toxic.astype(np.int64), _bins(logits)), 1)
     model.embeddings = _log_odds(texts, toxic, np.ones(len(toxic), bool))
-    return model
+    return model, counts
+
+
+def _count_scores(documents: DataFrame, known: DataFrame, model: ToxicityModel, id_col: str) -> pa.Table:
+    """Number of labelled documents by language, label and bin. Texts are scored where they lie; only ids and bins are joined."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches):
+            texts = _slots(data, offsets)
+            yield pa.RecordBatch.from_arrays([rows.column(id_col), pa.array(shared.value.language(texts)), pa.array(_bins(shared.value.logits(texts)))],
+                                             [id_col, "tongue", "bin"])
+
+    docs = documents.select(id_col, F.col("text").cast("string"))
+    return (docs.mapInArrow(run, beside(docs, id_col, "tongue long, bin long")).join(known, id_col)
+            .groupBy("tongue", "label", "bin").agg(F.count(F.lit(1)).alias("n")).toArrow())
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", label_col: str = "toxic",
@@ -215,6 +242,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, *, id_col: str = "do
                    max_texts: int = MAX_TRAINING_TEXTS) -> ToxicityModel | None:
     """Fit the classifier on labelled documents: all of them, or about ``max_texts`` chosen by a hash of the id.
 
+    The thresholds follow from the scores of all labelled documents. Those it is
+    fitted on are scored by what the others teach, so their own labels do not show.
+
     ``learn_from`` is a condition on the id. Rows with a null label teach
     nothing. None (nothing learned) if the rows do not show both labels.
     """
@@ -223,9 +253,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, *, id_col: str = "do
         known = known.where(learn_from)
     luck = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30))
     share = min(1.0, max_texts / max(known.count(), 1))
-    known = known.where(luck < int(share * (1 << 30))).groupBy(id_col).agg(F.max(F.col(label_col).cast("int")).alias("label"))
-    rows = (documents.where(luck < int(share * (1 << 30))).select(id_col, F.col("text").cast("string"), F.col(lang_col).cast("string").alias("lang"))
-            .join(known, id_col).select(id_col, "text", "lang", "label").orderBy(id_col, "text", "lang").toArrow())
+    known = known.groupBy(id_col).agg((F.max(F.col(label_col).cast("int")) > 0).cast("int").alias("label"))
+    chosen = luck < int(share * (1 << 30))
+    rows = (documents.where(chosen).select(id_col, F.col("text").cast("string"), F.col(lang_col).cast("string").alias("lang"))
+            .join(known.where(chosen), id_col).select(id_col, "text", "lang", "label").orderBy(id_col, "text", "lang").toArrow())
     tongues = sorted({x for x in rows.column("lang").to_pylist() if x is not None})
     language = np.array([tongues.index(x) if x is not None else -1 for x in rows.column("lang").to_pylist()], np.int64)
     parts = [_slots(data, offsets) for _, data, offsets in text_blocks(rows.to_batches())]
@@ -234,7 +265,15 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, *, id_col: str = "do
     words = np.concatenate([np.diff(p.first) for p in parts])
     texts = _Texts(np.concatenate([p.slots for p in parts]), np.concatenate([p.tongue for p in parts]),
                    np.concatenate(([0], np.cumsum(words))))
-    return fit_toxicity(texts, rows.column("label").to_numpy() > 0, language, len(tongues))
+    fitted = fit_toxicity(texts, rows.column("label").to_numpy() > 0, language, len(tongues))
+    if fitted is None:
+        return None
+    model, counts = fitted
+    if share < 1:
+        others = _count_scores(documents.where(~chosen), known.where(~chosen), model, id_col)
+        np.add.at(counts, tuple(others.column(n).to_numpy() for n in ("tongue", "label", "bin")), others.column("n").to_numpy())
+    set_thresholds(model, counts)
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel | None, *, id_col: str = "doc_id") -> DataFrame:

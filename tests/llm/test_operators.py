@@ -156,6 +156,13 @@ def test_classifiers_on_held_out_documents(spark):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
 
 
+def test_every_language_has_a_threshold_from_all_labelled_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    model = learn_toxicity(docs, labels, max_texts=200)  # too few for ten toxic texts of each language
+    assert len(set(model.thresholds)) == len(model.thresholds) == docs.select("lang").distinct().count()
+
+
 def test_subword_probabilities_sum_to_one_and_follow_the_training_texts():
     vocabulary = 30
     model = fit_attention([np.array([3, 4, 5, 6, 29])] * 50 + [np.array([7, 29]), np.array([29])], vocabulary)
