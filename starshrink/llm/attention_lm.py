@@ -7,14 +7,16 @@ share of its class, given the subword before it, completes its probability.
 Long texts are read in overlapping windows: each window scores its second half
 with the first half as context, so every subword is scored once.
 
-Word counts of the whole corpus are joined to blocks of documents, each of which
-asks only for its own words, so neither side is ever held whole.
+Words, subwords and pairs of subwords are counted over all training texts; only
+the attention weights are fitted on a sample. The counts of words and pairs are
+joined to blocks of documents, each of which asks only for its own, so neither
+side is ever held whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +29,15 @@ from starshrink.llm.batches import Words, text_blocks
 from starshrink.llm.staging import written
 from starshrink.llm.tokens import token_encoder
 
-#: Texts to train the model on, at most (chosen by a hash of the id).
+#: Texts to fit the attention weights on, at most (chosen by a hash of the id).
 MAX_TRAINING_TEXTS = 1500
 WIDTH, CLASSES, HALF, PASSES = 8, 16, 8, 2
-#: Slots of the table of neighbouring subwords, in bits.
-SLOT_BITS = 20
 #: Frequent subwords that have a row of their own in the table of pairs; the others share one.
 PAIRED = 1023
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _NAMES = ("embed", "query", "key", "value", "skip", "near", "out", "bias")
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    """Where the table of neighbours holds a pair; of pairs that share a slot it has the most frequent one."""
-    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 @dataclass
 class AttentionModel:
     """Parameters by name, each subword's class and the subword's share of it."""
@@ -53,7 +48,7 @@ class AttentionModel:
     #: Log frequencies of classes after each paired subword, and the row of each subword.
     pairs: np.ndarray
     row: np.ndarray
-    #: Neighbours seen in training and their counts, each at its slot.
+    #: Pairs of neighbours seen in training, in order, and their counts; for a block of texts its own pairs are enough.
     neighbours: np.ndarray
     times: np.ndarray
     #: How often, and with how many different subwords, each class followed each subword.
@@ -66,8 +61,8 @@ class AttentionModel:
         The more kinds of successors the one before has, the more its general share of the class counts.
         """
         keys = before * len(self.share) + ids
-        at = _slot(keys)
-        seen = self.times.take(at) * (self.neighbours.take(at) == keys)
+        at = np.searchsorted(self.neighbours[:-1], keys)
+        seen = self.times.take(at) * (self.neighbours.take(at) == keys) if len(self.neighbours) else 0
         pair = before * CLASSES + self.classes.take(ids)
         kinds = self.kinds.take(pair)
         return np.log((seen + kinds * self.share.take(ids)) / (self.followed.take(pair) + kinds))
@@ -140,38 +135,58 @@ def log10_probabilities(model: AttentionModel, tables: list[np.ndarray], texts:
     return total / np.log(10)
 
 
-def fit_attention(texts: list[np.ndarray], vocabulary: int) -> AttentionModel:
-    """Train on texts' ids by Adam over shuffled windows. Without texts every subword stays equally likely."""
-    rng = np.random.default_rng(11)
-    counts = np.bincount(np.concatenate(texts), minlength=vocabulary) if texts else np.zeros(vocabulary)
-    weight = counts + 0.05
+def _weights(counts: np.ndarray) -> np.ndarray:
+    return counts + 0.05
+
+
+def split_classes(counts: np.ndarray) -> np.ndarray:
+    """The class of each subword: parts of about equal frequency, from the most frequent subwords on."""
+    weight = _weights(counts)
     order = np.argsort(-weight, kind="stable")
-    classes = np.zeros(vocabulary, np.int64)
+    classes = np.zeros(len(counts), np.int64)
     before = np.cumsum(weight[order]) - weight[order]
     classes[order] = np.minimum(before * CLASSES / weight.sum(), CLASSES - 1).astype(np.int64)
+    return classes
+
+
+def model_of_counts(counts: np.ndarray, classes: np.ndarray, followed: np.ndarray, kinds: np.ndarray) -> AttentionModel:
+    """A model with these frequencies and untrained attention; the last two are by subword and following class."""
+    rng, vocabulary, weight = np.random.default_rng(11), len(counts), _weights(counts)
     mass = np.bincount(classes, weight, CLASSES)
     p = {
         "embed": rng.normal(0, 0.3, (vocabulary + 1, WIDTH)), "near": -0.1 * np.arange(2 * HALF), "bias": np.zeros(CLASSES),
         "out": rng.normal(0, 0.05, (WIDTH, CLASSES)), **{n: rng.normal(0, 0.35, (WIDTH, WIDTH)) for n in ("query", "key", "value", "skip")},
     }
-    p = {n: p[n].astype(np.float32) for n in _NAMES}
     row = np.zeros(vocabulary + 1, np.int64)
-    row[order[:PAIRED]] = np.arange(1, min(PAIRED, vocabulary) + 1)
+    row[np.argsort(-weight, kind="stable")[:PAIRED]] = np.arange(1, min(PAIRED, vocabulary) + 1)
     row[-1] = row[vocabulary - 1]  # a text starts where another one ended
-    line = np.concatenate(([vocabulary - 1], *texts)).astype(np.int64)
-    seen = np.bincount(row[line[:-1]] * CLASSES + classes[line[1:]], minlength=(PAIRED + 1) * CLASSES).astype(float)
-    keys, often = np.unique(line[:-1] * vocabulary + line[1:], return_counts=True)
-    keys = keys[np.argsort(often, kind="stable")]
-    neighbours, times = np.full(1 << SLOT_BITS, -1), np.zeros(1 << SLOT_BITS, np.float32)
-    neighbours[_slot(keys)] = keys
-    times[_slot(keys)] = np.sort(often)
-    held = neighbours[neighbours >= 0]
-    pair = held // vocabulary * CLASSES + classes[held % vocabulary]
-    followed = np.bincount(pair, times[neighbours >= 0], vocabulary * CLASSES).astype(np.float32)
-    kinds = np.maximum(np.bincount(pair, minlength=vocabulary * CLASSES), 1).astype(np.float32)
-    smooth = seen.reshape(-1, CLASSES) + 5 * (mass + 1e-9) / mass.sum()
+    seen = np.zeros((PAIRED + 1, CLASSES))
+    np.add.at(seen, row[:-1], followed.reshape(-1, CLASSES))
+    smooth = seen + 5 * (mass + 1e-9) / mass.sum()
     pairs = np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32)
-    model = AttentionModel(p, classes, weight / mass[classes], pairs, row, neighbours, times, followed, kinds)
+    return AttentionModel({n: p[n].astype(np.float32) for n in _NAMES}, classes, weight / mass[classes], pairs, row,
+                          np.zeros(0, np.int64), np.zeros(0), followed, np.maximum(kinds, 1))
+
+
+def _pairs(texts: list[np.ndarray], vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of neighbouring subwords, in order, and their counts; a text starts where another one ended."""
+    line = np.concatenate(([vocabulary - 1], *texts)).astype(np.int64)
+    return np.unique(line[:-1] * vocabulary + line[1:], return_counts=True)
+
+
+def fit_attention(texts: list[np.ndarray], vocabulary: int) -> AttentionModel:
+    """Count and train on texts' ids, all in memory."""
+    keys, times = _pairs(texts, vocabulary)
+    counts = np.bincount(keys % vocabulary, times, vocabulary)
+    classes = split_classes(counts)
+    group = keys // vocabulary * CLASSES + classes[keys % vocabulary]
+    model = model_of_counts(counts, classes, np.bincount(group, times, vocabulary * CLASSES), np.bincount(group, minlength=vocabulary * CLASSES))
+    return train_attention(replace(model, neighbours=keys, times=times), texts)
+
+
+def train_attention(model: AttentionModel, texts: list[np.ndarray]) -> AttentionModel:
+    """Fit the attention weights by Adam over shuffled windows. Without texts they stay as they are."""
+    p, rng = model.params, np.random.default_rng(12)
     if not texts:
         return model
     parts = [_windows(t) for t in texts]
@@ -224,20 +239,56 @@ def _end_id(path: str) -> int:
     return int(token_encoder(path)("<|endoftext|>")[0])
 
 
+@dataclass
+class TrainedModel:
+    """The model without pairs of its own, and the count of every pair of the training texts."""
+
+    attention: AttentionModel
+    pairs: DataFrame
+
+
+def _count_pairs(documents: DataFrame, path: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_blocks(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _pairs(list(_subwords(path, data, offsets)), _end_id(path) + 1))], ["pair", "seen"])
+
+    found = documents.select(F.col("text").cast("string")).mapInArrow(run, "pair long, seen long")
+    return written(found.groupBy("pair").agg(F.sum("seen").alias("seen")), "subword-pairs")
+
+
+def _count_classes(pairs: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often, and with how many different subwords, each class followed each subword."""
+    shared, size = pairs.sparkSession.sparkContext.broadcast(classes), len(classes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pair = batch.column("pair").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(pair // size * CLASSES + shared.value[pair % size]), batch.column("seen")], ["group", "seen"])
+
+    found = pairs.mapInArrow(run, "group long, seen long").groupBy("group").agg(F.sum("seen").alias("seen"), F.count(F.lit(1)).alias("kinds")).toArrow()
+    group = found.column("group").to_numpy()
+    return tuple(np.bincount(group, found.column(n).to_numpy(), size * CLASSES) for n in ("seen", "kinds"))
+
+
 def learn_attention(documents: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", learn_from: Column | None = None,
-                    max_texts: int = MAX_TRAINING_TEXTS) -> AttentionModel:
-    """Train the model on all documents with text, or about ``max_texts`` of them chosen by a hash of the id."""
+                    max_texts: int = MAX_TRAINING_TEXTS) -> TrainedModel:
+    """Count subwords and their pairs over all documents with text; fit the attention weights on them, or on
+    about ``max_texts`` of them chosen by a hash of the id."""
     known = documents.where(F.length("text") > 0)
     if learn_from is not None:
         known = known.where(learn_from)
+    pairs, size = _count_pairs(known, tokenizer_path), _end_id(tokenizer_path) + 1
+    each = pairs.groupBy((F.col("pair") % size).alias("subword")).agg(F.sum("seen").alias("seen")).toArrow()
+    counts = np.bincount(each.column("subword").to_numpy(), each.column("seen").to_numpy(), size)
+    classes = split_classes(counts)
     share = min(1.0, max_texts / max(known.count(), 1))
     rows = known.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) < int(share * (1 << 30))).select(
         F.col(id_col).cast("string").alias("id"), F.col("text").cast("string")).orderBy("id", "text").toArrow()
     texts = [ids for _, data, offsets in text_blocks(rows.to_batches()) for ids in _subwords(tokenizer_path, data, offsets)]
-    return fit_attention(texts, _end_id(tokenizer_path) + 1)
+    return TrainedModel(train_attention(model_of_counts(counts, classes, *_count_classes(pairs, classes)), texts), pairs)
 
 
-_BLOCK = ("block long, n_tokens array<long>, score array<double>, words array<long>, learned array<int>, "
+_BLOCK = ("block long, n_tokens array<long>, subwords array<int>, n_subwords array<int>, words array<long>, learned array<int>, "
           "size array<int>, word array<int>, times array<int>")
 
 
@@ -245,24 +296,24 @@ def _lists(*columns: np.ndarray) -> list[pa.Array]:
     return [pa.array([c], pa.list_(pa.from_numpy_dtype(c.dtype))) for c in columns]
 
 
-def _score_blocks(documents: DataFrame, model: AttentionModel, path: str) -> DataFrame:
-    """One row for each block of documents: model scores, distinct words, and how often each text has which."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _text_blocks(documents: DataFrame, path: str) -> DataFrame:
+    """One row for each block of documents: subwords, distinct words, and how often each text has which."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nth, tables = TaskContext.get().partitionId() << 32, shared.value.tables()
+        nth = TaskContext.get().partitionId() << 32
         for rows, data, offsets in text_blocks(batches, max_bytes=BLOCK_BYTES):
             words = Words(data, offsets)
             distinct, which = np.unique(words.hashes(), return_inverse=True)
             pairs, times = np.unique(words.text() * max(len(distinct), 1) + which, return_counts=True)
             text, word = pairs // max(len(distinct), 1), pairs % max(len(distinct), 1)
             learn = rows.column("learn").to_numpy(zero_copy_only=False).astype(bool)
-            scores = log10_probabilities(shared.value, tables, list(_subwords(path, data, offsets)))
+            subwords = list(_subwords(path, data, offsets))
             learned = np.bincount(word, times * learn[text], len(distinct)).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("id"))
             flags = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("learn"))
             yield pa.RecordBatch.from_arrays([
-                ids, flags, pa.array([nth]), *_lists(words.count.astype(np.int64) + 1, scores, distinct.view(np.int64), learned,
+                ids, flags, pa.array([nth]), *_lists(words.count.astype(np.int64) + 1, np.concatenate(subwords).astype(np.int32),
+                                                     np.array([len(x) for x in subwords], np.int32), distinct.view(np.int64), learned,
                                                      np.bincount(text, minlength=rows.num_rows).astype(np.int32), word.astype(np.int32), times.astype(np.int32))],
                 ["id", "learn", *(part.split()[0] for part in _BLOCK.split(", "))])
             nth += 1
@@ -271,7 +322,19 @@ def _score_blocks(documents: DataFrame, model: AttentionModel, path: str) -> Dat
     return documents.mapInArrow(run, T.StructType([*kinds, *T.StructType.fromDDL(_BLOCK)]))
 
 
-def score_texts(documents: DataFrame, model: AttentionModel, tokenizer_path: str, *, id_col: str = "doc_id",
+def _pair_counts(blocks: DataFrame, pairs: DataFrame, vocabulary: int) -> DataFrame:
+    """For each block, those of its pairs of subwords that the training texts have, and their counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found, _ = _pairs([batch.column("subwords")[row].values.to_numpy()], vocabulary)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), batch.column("block")[row].as_py())), pa.array(found)], ["block", "pair"])
+
+    asked = blocks.select("block", "subwords").mapInArrow(run, "block long, pair long")
+    return asked.join(pairs, "pair").groupBy("block").agg(F.collect_list("pair").alias("pair"), F.collect_list("seen").alias("seen"))
+
+
+def score_texts(documents: DataFrame, model: TrainedModel, tokenizer_path: str, *, id_col: str = "doc_id",
                 learn_from: Column | None = None) -> DataFrame:
     """Score every whole text by the attention model and by the frequencies of its words.
 
@@ -282,7 +345,7 @@ def score_texts(documents: DataFrame, model: AttentionModel, tokenizer_path: str
     """
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     docs = documents.select(F.col(id_col).alias("id"), learn.alias("learn"), F.col("text").cast("string"))
-    blocks = written(_score_blocks(docs, model, tokenizer_path), "scored-blocks")
+    blocks = written(_text_blocks(docs, tokenizer_path), "text-blocks")
     counts = written(blocks.select(F.explode(F.arrays_zip("words", "learned")).alias("x")).select("x.words", "x.learned").where("learned > 0")
                      .groupBy("words").agg(F.sum("learned").alias("count")), "word-counts")
     ends = blocks.agg(F.sum(F.size(F.filter("learn", lambda x: x))).alias("n")).first()["n"] or 0
@@ -293,7 +356,10 @@ def score_texts(documents: DataFrame, model: AttentionModel, tokenizer_path: str
     asked = blocks.select("block", F.posexplode("words").alias("at", "words"))
     answers = asked.join(counts, "words").groupBy("block").agg(F.collect_list("at").alias("at"), F.collect_list("count").alias("count"))
 
+    shared = documents.sparkSession.sparkContext.broadcast(model.attention)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = shared.value.tables()
         for batch in batches:
             for row in range(batch.num_rows):
                 column = {n: batch.column(n)[row].values for n in batch.schema.names if n != "block"}
@@ -302,11 +368,15 @@ def score_texts(documents: DataFrame, model: AttentionModel, tokenizer_path: str
                 count[value["at"]] = value["count"]
                 found, times, n = count[value["word"]], value["times"], len(column["id"])
                 text = np.repeat(np.arange(n), value["size"])
+                order = np.argsort(value["pair"])
+                known = replace(shared.value, neighbours=value["pair"][order], times=value["seen"][order])
+                score = log10_probabilities(known, tables, np.split(value["subwords"].astype(np.int64), np.cumsum(value["n_subwords"])[:-1]))
                 yield pa.RecordBatch.from_arrays([
                     column["id"], pa.array(value["n_tokens"]), pa.array(np.bincount(text, times * (found > 0), n).astype(np.int64) + (ends > 0)),
                     pa.array(np.full(n, tokens)), pa.array(np.bincount(text, times * np.log10(found + 1), n) + np.log10(ends + 1) - base * value["n_tokens"]),
-                    pa.array(value["score"])], [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                    pa.array(score)], [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    joined = blocks.drop("learn", "words", "learned").join(answers, "block", "left")
+    joined = blocks.drop("learn", "words", "learned").join(answers, "block", "left").join(
+        _pair_counts(blocks, model.pairs, len(model.attention.share)), "block", "left")
     return joined.mapInArrow(run, T.StructType([
         T.StructField(id_col, docs.schema["id"].dataType), *T.StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")]))

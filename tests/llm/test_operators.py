@@ -21,6 +21,7 @@ from starshrink.llm.queries import URL_RULES, tokenizer_file
 from starshrink.llm.sharding import assign_shards
 from starshrink.llm.simhash import near_copies
 from starshrink.llm.token_counts import count_tokens
+from starshrink.llm.tokens import token_encoder
 from starshrink.llm.toxicity import learn_toxicity, score_toxicity
 from starshrink.llm.url_filter import judge_urls
 
@@ -174,6 +175,16 @@ def test_subword_probabilities_sum_to_one_and_follow_the_training_texts():
     assert likely > odd + 2
 
 
+def test_pairs_of_all_training_texts_count(spark):
+    # Made-up phrases, each in documents of its own.
+    rows = [(i, f"{'red green blue' if i % 2 else 'one two three'} {i}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few, every = (learn_attention(docs, tokenizer_file(), max_texts=n) for n in (2, 60))
+    total = sum(len(token_encoder(tokenizer_file())(t)) + 1 for _, t in rows)
+    assert few.pairs.agg(F.sum("seen")).first()[0] == every.pairs.agg(F.sum("seen")).first()[0] == total
+    assert np.array_equal(few.attention.share, every.attention.share) and np.array_equal(few.attention.followed, every.attention.followed)
+
+
 def test_word_frequencies_equal_plain_counts(docs, texts):
     learn = F.col("doc_id") % 3 != 0
     model = learn_attention(docs, tokenizer_file(), learn_from=learn)
