@@ -5,7 +5,8 @@ bits in them are a point in 32 dimensions. Two fingerprints that differ in d
 bits have points at most d apart in Manhattan distance, so only fingerprints
 whose points lie within reach of each other need comparing. The range join puts
 every point into its own grid cell and the 64 next to it: points at most two
-apart share a cell. Fingerprints that share one are then compared exactly.
+apart share a cell. Only fingerprints that share one go on to an exact join on
+all fingerprints one bit away, which finds the links without listing a cell's pairs.
 """
 
 from __future__ import annotations
