@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starshrink.llm.attention_lm import learn_attention, score_texts
 from starshrink.llm.decontamination import benchmark_overlap
 from starshrink.llm.language import identify_language, learn_languages
+from starshrink.llm.mixing import mix_sources
 from starshrink.llm.outliers import judge_quality
 from starshrink.llm.packing import pack_documents
 from starshrink.llm.sharding import assign_shards
@@ -99,3 +100,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of each document in 40 shards of equal row counts, equal texts together."""
     return assign_shards(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes, repeats counted."""
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", words.alias("taken"))
