@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starshrink.llm.attention_lm import learn_attention, score_texts
 from starshrink.llm.decontamination import benchmark_overlap
+from starshrink.llm.divergence import source_divergences
 from starshrink.llm.language import identify_language, learn_languages
 from starshrink.llm.mixing import mix_sources
 from starshrink.llm.outliers import judge_quality
@@ -106,3 +107,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix of all sources takes, repeats counted."""
     words = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["length"])
     return mix_sources(read_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", words.alias("taken"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the terms that mark each of them."""
+    return source_divergences(read_table(spark, data_dir, "documents"))
