@@ -20,6 +20,7 @@ from starshrink.llm.language import identify_language, learn_languages
 from starshrink.llm.mixing import mix_sources
 from starshrink.llm.outliers import judge_quality
 from starshrink.llm.packing import pack_documents
+from starshrink.llm.runs import collapse_runs
 from starshrink.llm.sharding import assign_shards
 from starshrink.llm.simhash import near_copies
 from starshrink.llm.token_counts import count_tokens
@@ -112,3 +113,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language lie apart in their words, and the terms that mark each of them."""
     return source_divergences(read_table(spark, data_dir, "documents"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's most repetitive run, with digests of all its runs and of the text without them.
+
+    The run is the one with the most periods, then the earliest. Columns start,
+    length and period count words; exponent_milli is a thousand times the number
+    of periods, rounded down. They are null for a document without runs.
+    """
+    none = F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>")
+    most = F.aggregate("runs", none, lambda best, run: F.when(
+        best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = collapse_runs(documents).withColumn("most", most)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(F.expr("most.length * 1000 div most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
