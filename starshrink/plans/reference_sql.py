@@ -622,3 +622,25 @@ LEADERBOARD_AS_WRITTEN = results(
      "Mean + Cross-Validated Regularized Movie Model", "Mean + Cross-Validated Regularized Movie + User Model",
      "Above model vs. validation data", "Mean + Movie + User + Genre Cross-Validated Regularized Model",
      "Mean + Cross-Validated Regularized Movie + User + Time Model"])
+
+
+# --- taste ------------------------------------------------------------------------------
+
+# The log's latest rating of each user and movie, and its distance from the user's mean.
+_CENTRED = f"""
+SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d
+FROM (SELECT user_id, movie_id, max({{'rated_at': rated_at, 'rating': rating}}).rating AS rating
+      FROM ({CLEAN_RATINGS}) GROUP BY user_id, movie_id)
+"""
+
+SIMILAR_MOVIES = f"""
+WITH c AS MATERIALIZED ({_CENTRED}), norms AS (SELECT movie_id, sum(d * d) AS norm FROM c GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS similar_id, sum(a.d * b.d) AS product, count(*) AS n_common
+          FROM c a JOIN c b USING (user_id) WHERE a.movie_id <> b.movie_id GROUP BY 1, 2 HAVING count(*) >= 10),
+near AS (SELECT p.movie_id, similar_id, product / sqrt(x.norm * y.norm) AS similarity, n_common
+         FROM pairs p JOIN norms x USING (movie_id) JOIN norms y ON y.movie_id = similar_id WHERE x.norm > 0 AND y.norm > 0)
+SELECT n.movie_id, row_number() OVER (PARTITION BY n.movie_id ORDER BY round(similarity, 9) DESC, similar_id) AS rank,
+       similar_id, t.title, similarity, n_common
+FROM near n LEFT JOIN ({CATALOGUE}) t ON t.movie_id = similar_id
+WHERE similarity > 1e-9 QUALIFY rank <= 10
+"""
