@@ -18,9 +18,12 @@ lineage never grows with the iteration count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshrink.operators.conjugate import solve
 from starshrink.workspace import checkpoint_root
 
 # Relaxation factor of the block updates. Any value in (0, 2) lowers the
@@ -77,3 +80,70 @@ def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol:
                 return b_i, b_u, obj, it
             last = obj
     raise RuntimeError(f"the joint fit has not converged to {tol} after {max_iter} iterations")
+
+
+def _least_labels(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Movies and users with the label of their component: the least movie id that ratings link them to."""
+    movies, total = pairs.select("movie_id").distinct().withColumn("label", F.col("movie_id")), None
+    while True:
+        users = pairs.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
+        movies = pairs.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("label")).checkpoint()
+        last, total = total, movies.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if last == total:  # labels only fall
+            return movies, pairs.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
+
+
+def _smallest(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, entries: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Shift the effects of each component so that their squares sum to the least, in the given entries of the arrays.
+
+    Without shrinkage, movies may gain what users lose. The squares are least
+    when the movies' effects and the users' sum to the same.
+    """
+    movies, users = _least_labels(pairs)
+    b_i, b_u = b_i.join(movies, "movie_id"), b_u.join(users, "user_id")
+    sides = b_u.select("label", F.col("b_u").alias("b"), F.lit(1).alias("sign")).unionByName(
+        b_i.select("label", F.col("b_i").alias("b"), F.lit(-1).alias("sign")))
+    shift = sides.groupBy("label").agg(F.array(*(F.sum(F.col("b")[k] * F.col("sign")) / F.count(F.lit(1)) for k in entries)).alias("shift")).checkpoint()
+
+    def shifted(effects: DataFrame, key: str, name: str, sign: int) -> DataFrame:
+        numbers = F.array(*map(F.lit, entries))
+        moved = F.transform(name, lambda x, k: x + sign * F.coalesce(F.get("shift", (F.array_position(numbers, k) - 1).cast("int")), F.lit(0.0)))
+        return effects.join(shift, "label").select(key, moved.alias(name))
+
+    return shifted(b_i, "movie_id", "b_i", 1), shifted(b_u, "user_id", "b_u", -1)
+
+
+def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """Movie effects (movie_id, b_i) and user effects (user_id, b_u) fitted jointly at each shrinkage of the grid.
+
+    Both are arrays with an entry for each grid value. At shrinkage 0 the fit
+    has many minimisers; the one with the smallest effects is taken. The users'
+    effects follow from the movies', so only the latter are solved for.
+    """
+    checkpoint_root(train.sparkSession)
+    pairs = pair_stats(train, mu).select("user_id", "movie_id", "c", "s").checkpoint()
+
+    def over(values: DataFrame, key: str, name: str, less_sum: bool = False) -> DataFrame:
+        """For each user or movie, the sum of an array over its pairs, or the sum of residuals less that."""
+        joined = pairs.join(values, "user_id" if key == "movie_id" else "movie_id")
+        sums = [F.sum(F.col("c") * F.col("v")[k]) for k in range(len(grid))]
+        return joined.groupBy(key).agg(F.sum("c").alias("n"), F.array(*((F.sum("s") - x if less_sum else x) for x in sums)).alias(name))
+
+    def shrunk(name: str) -> F.Column:
+        return F.array(*(F.col(name)[k] / (F.col("n") + F.lit(float(lam))) for k, lam in enumerate(grid))).alias("v")
+
+    scale = F.array(*(F.col("n") + F.lit(float(lam)) for lam in grid))
+    alone = pairs.groupBy("user_id").agg(F.sum("c").alias("n"), F.array(*[F.sum("s")] * len(grid)).alias("total"))
+    systems = over(alone.select("user_id", shrunk("total")), "movie_id", "right", less_sum=True).select(F.col("movie_id").alias("key"), scale.alias("scale"), "right")
+
+    def product(way: DataFrame) -> DataFrame:
+        movies = way.withColumnRenamed("key", "movie_id")
+        through = over(over(movies, "user_id", "sums").select("user_id", shrunk("sums")), "movie_id", "back")
+        own = F.array(*((F.col("n") + F.lit(float(lam))) * F.col("v")[k] - F.col("back")[k] for k, lam in enumerate(grid)))
+        return through.join(movies, "movie_id").select(F.col("movie_id").alias("key"), own.alias("product"))
+
+    b_i = solve(systems, product).select(F.col("key").alias("movie_id"), F.col("x").alias("v")).checkpoint()
+    b_u = over(b_i, "user_id", "left_over", less_sum=True).select("user_id", shrunk("left_over").alias("b_u"))
+    b_i = b_i.withColumnRenamed("v", "b_i")
+    free = [k for k, lam in enumerate(grid) if lam == 0]
+    return _smallest(pairs, b_i, b_u, free) if free else (b_i, b_u)

@@ -34,6 +34,7 @@ MOVIE_USER_TUNED = "Mean + Cross-Validated Regularized Movie + User Model"
 VALIDATED = "Above model vs. validation data"
 MOVIE_USER_GENRE_TUNED = "Mean + Movie + User + Genre Cross-Validated Regularized Model"
 MOVIE_USER_YEAR_TUNED = "Mean + Cross-Validated Regularized Movie + User + Time Model"
+JOINT_TUNED = "Mean + Cross-Validated Regularized Joint Movie + User Model"
 MOVIE_USER_WEEKDAY = "Mean + Movie + User + Weekday Model"
 MOVIE_USER_RELEASE_YEAR = "Mean + Movie + User + Release Year Model"
 
@@ -155,10 +156,11 @@ def tuned(method: str, train: DataFrame, held: DataFrame, mu: float | None, keys
     The best point of the sweep is the tuned model: a refit at that value is
     the same arithmetic. Its rmse is NULL unless every held-out row is scored.
     """
-    return _report(method, best_point(curve(sweep_sse(train, held, mu, keys))), mu)
+    return report(method, best_point(curve(sweep_sse(train, held, mu, keys))), mu)
 
 
-def _report(method: str, points: DataFrame, mu: float | None) -> DataFrame:
+def report(method: str, points: DataFrame, mu: float | None) -> DataFrame:
+    """The result row of a point of a curve; its rmse is NULL unless every held-out row is scored."""
     full = (F.col("n_scored") == F.col("n")) & (F.col("n") > 0)
     return points.select(
         F.lit(method).alias("method"),
@@ -172,12 +174,12 @@ def _report(method: str, points: DataFrame, mu: float | None) -> DataFrame:
 
 def tuned_from(method: str, m: ModelInputs, keys: Sequence[str]) -> DataFrame:
     """The tuned model read from the shared curve of its chain."""
-    return _report(method, best_point(m.curve(keys)), m.mu)
+    return report(method, best_point(m.curve(keys)), m.mu)
 
 
 def point_from(method: str, m: ModelInputs, keys: Sequence[str], lam: float) -> DataFrame:
     """A fixed-shrinkage model read from the shared curve of its chain (lam on the grid)."""
-    return _report(method, m.curve(keys).where(F.col("lam") == F.lit(float(lam))), m.mu)
+    return report(method, m.curve(keys).where(F.col("lam") == F.lit(float(lam))), m.mu)
 
 
 def movie_tuned(m: ModelInputs) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from starshrink.operators.joint import fit_joint
+from starshrink.operators.joint import fit_joint, fit_joint_grid
+from starshrink.plans import extras, modeling
 
 
 def test_joint_fit_reaches_the_exact_minimum(spark):
@@ -32,3 +33,34 @@ def test_joint_fit_reports_that_it_has_not_converged(spark):
     df = spark.createDataFrame([(1, 1, 5.0), (1, 2, 1.0), (2, 1, 4.0), (2, 2, 3.0)], "user_id long, movie_id long, rating double")
     with pytest.raises(RuntimeError, match="not converged"):
         fit_joint(df, 3.0, 1.0, max_iter=2)
+
+
+def test_grid_fit_equals_a_dense_solve(spark):
+    rows = [(u, m, float(1 + (u * 5 + m * 3) % 5)) for u in range(1, 30) for m in range(1, 12) if (u * m) % 3 == 0]
+    rows += rows[:9] + [(50, 70, 5.0), (50, 71, 2.0), (51, 71, 4.0), (60, 80, 1.0)]  # users and movies without links to the others
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double").repartition(3)
+    mu = float(np.mean([r[2] for r in rows]))
+    users, movies = sorted({r[0] for r in rows}), sorted({r[1] for r in rows})
+    a = np.zeros((len(rows), len(movies) + len(users)))
+    for i, (u, m, _) in enumerate(rows):
+        a[i, movies.index(m)] = a[i, len(movies) + users.index(u)] = 1.0
+    y = np.array([r[2] - mu for r in rows])
+    grid = [0.0, 0.25, 10.0]
+    b_i, b_u = fit_joint_grid(df, mu, grid)
+    got_i, got_u = {r.movie_id: r.b_i for r in b_i.collect()}, {r.user_id: r.b_u for r in b_u.collect()}
+    for k, lam in enumerate(grid):
+        want = np.linalg.pinv(a.T @ a + lam * np.eye(a.shape[1])) @ (a.T @ y)  # of many solutions, the smallest
+        got = [got_i[m][k] for m in movies] + [got_u[u][k] for u in users]
+        assert got == pytest.approx(list(want), abs=1e-5), lam
+
+
+def test_joint_curve_and_its_best_point(spark, sf0001):
+    points = {r.lam: r for r in extras.lambda_curve_joint(spark, sf0001).collect()}
+    assert sorted(points) == [k / 4 for k in range(41)]
+    one = extras.joint_bias_least_squares(spark, sf0001, lam=3.0).first()
+    assert (points[3.0].rmse, points[3.0].n_scored) == (pytest.approx(one.rmse, rel=1e-6), one.n_scored)
+    in_turn = {r.lam: r.rmse for r in modeling.lambda_curve_movie_user(spark, sf0001).collect()}
+    assert {x: r.rmse_sequential for x, r in points.items()} == pytest.approx(in_turn)
+    best, row = min(points.values(), key=lambda r: (r.rmse, r.lam)), extras.model_joint_tuned(spark, sf0001).first()
+    assert (row.position, row.lam, row.n_scored) == (13, best.lam, best.n_scored)
+    assert row.rmse == (pytest.approx(best.rmse) if row.n == row.n_scored else None)
