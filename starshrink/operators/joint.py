@@ -123,27 +123,29 @@ def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[
     checkpoint_root(train.sparkSession)
     pairs = pair_stats(train, mu).select("user_id", "movie_id", "c", "s").checkpoint()
 
-    def over(values: DataFrame, key: str, name: str, less_sum: bool = False) -> DataFrame:
-        """For each user or movie, the sum of an array over its pairs, or the sum of residuals less that."""
-        joined = pairs.join(values, "user_id" if key == "movie_id" else "movie_id")
-        sums = [F.sum(F.col("c") * F.col("v")[k]) for k in range(len(grid))]
-        return joined.groupBy(key).agg(F.sum("c").alias("n"), F.array(*((F.sum("s") - x if less_sum else x) for x in sums)).alias(name))
+    def each(entry: str) -> F.Column:
+        """An array with an entry for each grid value, from SQL with k for its place and lam for the value."""
+        return F.expr(f"array({', '.join(entry.format(k=k, lam=f'{float(lam)!r}D') for k, lam in enumerate(grid))})")
 
-    def shrunk(name: str) -> F.Column:
-        return F.array(*(F.col(name)[k] / (F.col("n") + F.lit(float(lam))) for k, lam in enumerate(grid))).alias("v")
+    # The columns are made once, as every step needs them.
+    weighted, left_over = each("sum(c * v[{k}])"), each("sum(s) - sum(c * v[{k}])")
+    shrunk, scale, own = each("total[{k}] / (n + {lam})"), each("n + {lam}"), each("(n + {lam}) * v[{k}] - total[{k}]")
 
-    scale = F.array(*(F.col("n") + F.lit(float(lam)) for lam in grid))
-    alone = pairs.groupBy("user_id").agg(F.sum("c").alias("n"), F.array(*[F.sum("s")] * len(grid)).alias("total"))
-    systems = over(alone.select("user_id", shrunk("total")), "movie_id", "right", less_sum=True).select(F.col("movie_id").alias("key"), scale.alias("scale"), "right")
+    def over(values: DataFrame, key: str, total: F.Column) -> DataFrame:
+        """For each user or movie: n, its ratings, and an array summed over its pairs with the values v of the other side."""
+        return pairs.join(values, "user_id" if key == "movie_id" else "movie_id").groupBy(key).agg(F.sum("c").alias("n"), total.alias("total"))
+
+    alone = pairs.groupBy("user_id").agg(F.sum("c").alias("n"), each("sum(s)").alias("total"))
+    systems = over(alone.select("user_id", shrunk.alias("v")), "movie_id", left_over).select(
+        F.col("movie_id").alias("key"), scale.alias("scale"), F.col("total").alias("right"))
 
     def product(way: DataFrame) -> DataFrame:
         movies = way.withColumnRenamed("key", "movie_id")
-        through = over(over(movies, "user_id", "sums").select("user_id", shrunk("sums")), "movie_id", "back")
-        own = F.array(*((F.col("n") + F.lit(float(lam))) * F.col("v")[k] - F.col("back")[k] for k, lam in enumerate(grid)))
+        through = over(over(movies, "user_id", weighted).select("user_id", shrunk.alias("v")), "movie_id", weighted)
         return through.join(movies, "movie_id").select(F.col("movie_id").alias("key"), own.alias("product"))
 
     b_i = solve(systems, product).select(F.col("key").alias("movie_id"), F.col("x").alias("v")).checkpoint()
-    b_u = over(b_i, "user_id", "left_over", less_sum=True).select("user_id", shrunk("left_over").alias("b_u"))
+    b_u = over(b_i, "user_id", left_over).select("user_id", shrunk.alias("b_u"))
     b_i = b_i.withColumnRenamed("v", "b_i")
     free = [k for k, lam in enumerate(grid) if lam == 0]
     return _smallest(pairs, b_i, b_u, free) if free else (b_i, b_u)
