@@ -644,3 +644,37 @@ SELECT n.movie_id, row_number() OVER (PARTITION BY n.movie_id ORDER BY round(sim
 FROM near n LEFT JOIN ({CATALOGUE}) t ON t.movie_id = similar_id
 WHERE similarity > 1e-9 QUALIFY rank <= 10
 """
+
+
+# --- tests beyond one holdout ---------------------------------------------------------------
+
+# Every pair of a shrinkage and a fold is a model of its own, fitted on the rows of the other folds.
+CROSS_VALIDATE_SHRINKAGE = f"""
+WITH d AS MATERIALIZED (SELECT user_id, movie_id, rating, coalesce(rated_at % 10, 0) AS fold FROM ({DEV})),
+grid AS (SELECT k * 0.25 AS lam FROM range(41) g(k)), folds AS (SELECT k AS f FROM range(10) g(k)),
+train AS MATERIALIZED (SELECT f, user_id, movie_id, rating - avg(rating) OVER (PARTITION BY f) AS e, avg(rating) OVER (PARTITION BY f) AS mu
+                       FROM d JOIN folds ON fold <> f),
+bi AS MATERIALIZED (SELECT lam, f, movie_id, sum(e) / (count(*) + lam) AS b_i FROM train, grid GROUP BY lam, f, movie_id),
+bu AS MATERIALIZED (SELECT lam, f, user_id, sum(e - b_i) / (count(*) + lam) AS b_u FROM train JOIN bi USING (f, movie_id) GROUP BY lam, f, user_id),
+err AS (SELECT lam, fold, pow(rating - mu - b_i - b_u, 2) AS sq
+        FROM d JOIN (SELECT DISTINCT f, mu FROM train) m ON m.f = fold JOIN bi ON bi.f = fold AND bi.movie_id = d.movie_id
+        JOIN bu ON bu.f = fold AND bu.user_id = d.user_id AND bu.lam = bi.lam),
+one AS (SELECT lam, sqrt(avg(sq)) AS rmse FROM err GROUP BY lam, fold),
+found AS (SELECT g.lam, sqrt(avg(sq)) AS rmse, count(sq) AS n_scored FROM grid g LEFT JOIN err ON err.lam = g.lam GROUP BY g.lam)
+SELECT CAST(lam AS DOUBLE) AS lam, rmse, (SELECT min(rmse) FROM one WHERE one.lam = found.lam) AS rmse_low,
+       (SELECT max(rmse) FROM one WHERE one.lam = found.lam) AS rmse_high, n_scored,
+       coalesce(lam = (SELECT lam FROM found WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1), false) AS best
+FROM found
+"""
+
+# One fit for each year, of all rows before it.
+BACKTEST_BY_YEAR = f"""
+WITH c AS MATERIALIZED (SELECT *, year(make_timestamp(rated_at * 1000000)) AS year FROM ({CLEAN_RATINGS})),
+mu AS (SELECT y.year, avg(rating) AS mu, count(*) AS n_train FROM (SELECT DISTINCT year FROM c) y JOIN c ON c.year < y.year GROUP BY y.year),
+bi AS MATERIALIZED (SELECT mu.year, movie_id, sum(rating - mu) / (count(*) + 3) AS b_i FROM mu JOIN c ON c.year < mu.year GROUP BY ALL),
+bu AS MATERIALIZED (SELECT mu.year, user_id, sum(rating - mu - b_i) / (count(*) + 3) AS b_u
+                    FROM mu JOIN c ON c.year < mu.year JOIN bi ON bi.year = mu.year AND bi.movie_id = c.movie_id GROUP BY ALL)
+SELECT year, any_value(n_train) AS n_train, count(*) AS n, count(b_i + b_u) AS n_known, any_value(mu) AS mu,
+       sqrt(avg(pow(rating - mu - coalesce(b_i, 0) - coalesce(b_u, 0), 2))) AS rmse, sqrt(avg(pow(rating - mu, 2))) AS rmse_mean
+FROM c JOIN mu USING (year) LEFT JOIN bi USING (year, movie_id) LEFT JOIN bu USING (year, user_id) GROUP BY year
+"""
