@@ -26,12 +26,12 @@ MEAN, MOVIE, USER = "mean", "movie", "user"
 
 def good_drop(ws: Workspace, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The good rows of the drop, added once to the store (by default one in the run folder); bad lines are quarantined."""
-    lines, store = read_rating_lines(ws.spark, data_dir), _store(ws, store_dir)
+    lines, store = read_rating_lines(ws.spark, data_dir), rating_store(ws, store_dir)
     return in_parallel(lambda: store.append(lines, R.good_drop_rows),
                        lambda: ws.stage("drop_quarantine", lambda: R.bad_drop_lines(lines)))[0]
 
 
-def _store(ws: Workspace, store_dir: str | None) -> RatingStore:
+def rating_store(ws: Workspace, store_dir: str | None) -> RatingStore:
     return RatingStore(ws.spark, store_dir or ws.stage_dir("rating_store"))
 
 
@@ -43,7 +43,7 @@ def ingest_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None =
 def upsert_rating_drop(spark: SparkSession, data_dir: str, run_dir: str | None = None, store_dir: str | None = None) -> DataFrame:
     """Current ratings after merging the drop into those of ``store_dir``, which start from the clean rating log."""
     ws = Workspace(spark, run_dir, "upsert_rating_drop", data_dir)
-    return _store(ws, store_dir).merge(good_drop(ws, data_dir, store_dir), R.clean_ratings(read_ratings(spark, data_dir)))
+    return rating_store(ws, store_dir).merge(good_drop(ws, data_dir, store_dir), R.clean_ratings(read_ratings(spark, data_dir)))
 
 
 def fitted_model(m: M.ModelInputs) -> DataFrame:

@@ -656,7 +656,7 @@ train AS MATERIALIZED (SELECT f, user_id, movie_id, rating - avg(rating) OVER (P
                        FROM d JOIN folds ON fold <> f),
 bi AS MATERIALIZED (SELECT lam, f, movie_id, sum(e) / (count(*) + lam) AS b_i FROM train, grid GROUP BY lam, f, movie_id),
 bu AS MATERIALIZED (SELECT lam, f, user_id, sum(e - b_i) / (count(*) + lam) AS b_u FROM train JOIN bi USING (f, movie_id) GROUP BY lam, f, user_id),
-err AS (SELECT lam, fold, pow(rating - mu - b_i - b_u, 2) AS sq
+err AS (SELECT bi.lam, fold, pow(rating - mu - b_i - b_u, 2) AS sq
         FROM d JOIN (SELECT DISTINCT f, mu FROM train) m ON m.f = fold JOIN bi ON bi.f = fold AND bi.movie_id = d.movie_id
         JOIN bu ON bu.f = fold AND bu.user_id = d.user_id AND bu.lam = bi.lam),
 one AS (SELECT lam, sqrt(avg(sq)) AS rmse FROM err GROUP BY lam, fold),
@@ -678,3 +678,27 @@ SELECT year, any_value(n_train) AS n_train, count(*) AS n, count(b_i + b_u) AS n
        sqrt(avg(pow(rating - mu - coalesce(b_i, 0) - coalesce(b_u, 0), 2))) AS rmse, sqrt(avg(pow(rating - mu, 2))) AS rmse_mean
 FROM c JOIN mu USING (year) LEFT JOIN bi USING (year, movie_id) LEFT JOIN bu USING (year, user_id) GROUP BY year
 """
+
+
+# --- refresh after a drop -------------------------------------------------------------------
+
+def _effects_of(rows: str) -> str:
+    """Mean, movie and user effects at shrinkage 3 of a query's rows, with their counts."""
+    return f"""
+WITH r AS MATERIALIZED ({rows}), mu AS (SELECT avg(rating) AS mu, count(*) AS n FROM r),
+bi AS (SELECT movie_id, sum(rating - mu) / (count(*) + 3) AS b, count(*) AS n FROM r, mu GROUP BY movie_id),
+bu AS (SELECT user_id, sum(rating - mu - b) / (count(*) + 3) AS b, count(*) AS n FROM r JOIN bi USING (movie_id), mu GROUP BY user_id)
+SELECT 'mean' AS effect, CAST(NULL AS BIGINT) AS id, mu AS b, n FROM mu
+UNION ALL SELECT 'movie', movie_id, b, n FROM bi UNION ALL SELECT 'user', user_id, b, n FROM bu
+"""
+
+
+_LATEST_OF_LOG = f"""
+SELECT user_id, movie_id, max({{'rated_at': rated_at, 'rating': rating}}).rating AS rating FROM ({CLEAN_RATINGS}) GROUP BY user_id, movie_id
+"""
+
+REFRESH_MODEL_AFTER_DROP = f"""
+SELECT a.effect, a.id, b.b AS b_before, a.b AS b_after, coalesce(b.n, 0) AS n_before, a.n AS n_after
+FROM ({_effects_of(UPSERT_RATING_DROP)}) a LEFT JOIN ({_effects_of(_LATEST_OF_LOG)}) b
+  ON a.effect = b.effect AND a.id IS NOT DISTINCT FROM b.id
+"""
