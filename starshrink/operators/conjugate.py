@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshrink.workspace import checkpoint_root
+from starshrink.workspace import written
 
 
 def _matrix(rows: pa.RecordBatch, name: str) -> np.ndarray:
@@ -53,8 +53,6 @@ def solve(systems: DataFrame, product: Callable[[DataFrame], DataFrame], tol: fl
     above 0. A system with many solutions gets one of them. Raises an error if
     an error of ``tol`` (relative, in the scaled norm) isn't reached.
     """
-    checkpoint_root(systems.sparkSession)
-
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             scale, right = _matrix(b, "scale"), _matrix(b, "right")
@@ -62,26 +60,26 @@ def solve(systems: DataFrame, product: Callable[[DataFrame], DataFrame], tol: fl
 
     names = ["key", "scale", "x", "rest", "way"]
     schema = f"key {systems.schema['key'].dataType.simpleString()}, " + ", ".join(f"{n} array<double>" for n in names[1:])
-    state = systems.select("key", "scale", "right").mapInArrow(start, schema).checkpoint()
-    found = _sums(state, lambda b: [_matrix(b, "rest") ** 2 / _matrix(b, "scale")])
-    if not found.size:
-        return state.select("key", "x")
-    first = size = found[0]
+    state = written(systems.select("key", "scale", "right").mapInArrow(start, schema), "systems")
+    def terms(b: pa.RecordBatch) -> list[np.ndarray]:
+        scale, rest, way, along = (_matrix(b, n) for n in ("scale", "rest", "way", "product"))
+        return [rest**2 / scale, rest * way, way * along, rest * along / scale, along**2 / scale]
+
+    first = None
     for _ in range(max_iter):
-        open_systems = size > tol**2 * first
-        if not open_systems.any():
+        step = written(state.join(product(state.select("key", F.col("way").alias("v"))), "key"), "systems-step")
+        found = _sums(step, terms)
+        if not found.size:
             return state.select("key", "x")
-        step = state.join(product(state.select("key", F.col("way").alias("v"))), "key").checkpoint()
-
-        def terms(b: pa.RecordBatch) -> list[np.ndarray]:
-            scale, rest, way, along = (_matrix(b, n) for n in ("scale", "rest", "way", "product"))
-            return [way * along, rest * along / scale, along**2 / scale]
-
-        bend, cross, square = _sums(step, terms)
-        length = np.divide(size, bend, out=np.zeros_like(size), where=open_systems & (bend > 0))
+        size, slope, bend, cross, square = found
+        first = size if first is None else first
+        unsolved = (size > tol**2 * first) & (bend > 0)
+        if not unsolved.any():
+            return step.select("key", "x")
+        length = np.divide(slope, bend, out=np.zeros_like(size), where=unsolved)
+        # What is left after this step, told from its sums; the next step measures it again.
         after = np.maximum(size - 2 * length * cross + length**2 * square, 0.0)
-        turn = np.divide(after, size, out=np.zeros_like(size), where=open_systems)
-        size = np.where(bend > 0, after, 0.0)
+        turn = np.divide(after, size, out=np.zeros_like(size), where=unsolved)
 
         def move(batches: Iterator[pa.RecordBatch], length: np.ndarray = length, turn: np.ndarray = turn) -> Iterator[pa.RecordBatch]:
             for b in batches:

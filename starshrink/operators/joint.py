@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starshrink.operators.conjugate import solve
-from starshrink.workspace import checkpoint_root
+from starshrink.workspace import checkpoint_root, written
 
 # Relaxation factor of the block updates. Any value in (0, 2) lowers the
 # objective at every step; values above 1 take fewer steps when the two
@@ -87,7 +87,8 @@ def _least_labels(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     movies, total = pairs.select("movie_id").distinct().withColumn("label", F.col("movie_id")), None
     while True:
         users = pairs.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        movies = pairs.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("label")).checkpoint()
+        movies = pairs.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("label"))
+        movies = written(movies, "components")
         last, total = total, movies.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
         if last == total:  # labels only fall
             return movies, pairs.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
@@ -103,7 +104,8 @@ def _smallest(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, entries: Sequenc
     b_i, b_u = b_i.join(movies, "movie_id"), b_u.join(users, "user_id")
     sides = b_u.select("label", F.col("b_u").alias("b"), F.lit(1).alias("sign")).unionByName(
         b_i.select("label", F.col("b_i").alias("b"), F.lit(-1).alias("sign")))
-    shift = sides.groupBy("label").agg(F.array(*(F.sum(F.col("b")[k] * F.col("sign")) / F.count(F.lit(1)) for k in entries)).alias("shift")).checkpoint()
+    shift = sides.groupBy("label").agg(F.array(*(F.sum(F.col("b")[k] * F.col("sign")) / F.count(F.lit(1)) for k in entries)).alias("shift"))
+    shift = written(shift, "component-shifts")
 
     def shifted(effects: DataFrame, key: str, name: str, sign: int) -> DataFrame:
         numbers = F.array(*map(F.lit, entries))
@@ -120,8 +122,7 @@ def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[
     has many minimisers; the one with the smallest effects is taken. The users'
     effects follow from the movies', so only the latter are solved for.
     """
-    checkpoint_root(train.sparkSession)
-    pairs = pair_stats(train, mu).select("user_id", "movie_id", "c", "s").checkpoint()
+    pairs = written(pair_stats(train, mu).select("user_id", "movie_id", "c", "s"), "rating-pairs")
 
     def each(entry: str) -> F.Column:
         """An array with an entry for each grid value, from SQL with k for its place and lam for the value."""
@@ -144,7 +145,7 @@ def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[
         through = over(over(movies, "user_id", weighted).select("user_id", shrunk.alias("v")), "movie_id", weighted)
         return through.join(movies, "movie_id").select(F.col("movie_id").alias("key"), own.alias("product"))
 
-    b_i = solve(systems, product).select(F.col("key").alias("movie_id"), F.col("x").alias("v")).checkpoint()
+    b_i = written(solve(systems, product).select(F.col("key").alias("movie_id"), F.col("x").alias("v")), "joint-movies")
     b_u = over(b_i, "user_id", left_over).select("user_id", shrunk.alias("b_u"))
     b_i = b_i.withColumnRenamed("v", "b_i")
     free = [k for k, lam in enumerate(grid) if lam == 0]

@@ -54,6 +54,14 @@ def movie_user(lam: float = 0.0) -> list[Effect]:
     return [Effect("b_i", MOVIE_KEY, lam), Effect("b_u", USER_KEY, lam)]
 
 
+def movie_heavy_user_effects(min_support: int = HEAVY_USER_MIN_SUPPORT) -> list[Effect]:
+    return [Effect("b_i", MOVIE_KEY), Effect("b_v", USER_KEY, min_support=min_support, missing_as_zero=True)]
+
+
+def filtered_genre_effects(min_support: int = GENRE_MIN_SUPPORT) -> list[Effect]:
+    return [*movie_user(), Effect("b_h", GENRE_KEY, min_support=min_support, missing_as_zero=True)]
+
+
 @dataclass
 class ModelInputs:
     """Partitions plus the scalars and curves that several models share, computed once."""
@@ -131,9 +139,7 @@ def movie_user_model(m: ModelInputs) -> DataFrame:
 
 def movie_heavy_user(m: ModelInputs, min_support: int = HEAVY_USER_MIN_SUPPORT) -> DataFrame:
     """Movie effect plus a user effect only for users with >= min_support rows (0: all)."""
-    effects = [Effect("b_i", MOVIE_KEY),
-               Effect("b_v", USER_KEY, min_support=min_support, missing_as_zero=True)]
-    return fixed_model(MOVIE_HEAVY_USER, m.splits.train, m.splits.test, m.mu, effects)
+    return fixed_model(MOVIE_HEAVY_USER, m.splits.train, m.splits.test, m.mu, movie_heavy_user_effects(min_support))
 
 
 def movie_user_genre(m: ModelInputs) -> DataFrame:
@@ -142,8 +148,7 @@ def movie_user_genre(m: ModelInputs) -> DataFrame:
 
 
 def movie_user_genre_filtered(m: ModelInputs, min_support: int = GENRE_MIN_SUPPORT) -> DataFrame:
-    effects = [*movie_user(), Effect("b_h", GENRE_KEY, min_support=min_support, missing_as_zero=True)]
-    return fixed_model(MOVIE_USER_GENRE_FILTERED, m.splits.train, m.splits.test, m.mu, effects)
+    return fixed_model(MOVIE_USER_GENRE_FILTERED, m.splits.train, m.splits.test, m.mu, filtered_genre_effects(min_support))
 
 
 def movie_shrunk(m: ModelInputs, lam: float = FIXED_LAMBDA) -> DataFrame:

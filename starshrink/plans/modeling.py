@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starshrink.operators import leaderboard as L
 from starshrink.operators import models as M
 from starshrink.operators.effects import Effect, fit_effects, predict
+from starshrink.operators.genres import single_genre_fit
 from starshrink.operators.sweep import curve, sweep_sse
 from starshrink.sources.saved import reload_saved_splits, saved_splits, splits_of
 from starshrink.workspace import Workspace
@@ -67,6 +68,17 @@ def genre_effects(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataF
     return fit_effects(m.splits.train, m.mu, effects)["b_g"]
 
 
+def single_genre_effects(spark: SparkSession, data_dir: str, lam: float = M.FIXED_LAMBDA) -> DataFrame:
+    """Effect of each single genre, before and after the movie and user effects took their part."""
+    m = inputs(spark, data_dir)
+    effects = M.movie_user(lam)
+    rows = m.splits.train.select("user_id", "movie_id", "rating", "genres")
+    fitted = predict(rows, m.mu, fit_effects(rows, m.mu, effects), effects)
+    values = fitted.select("genres", (F.col("rating") - F.lit(m.mu)).alias("before"), (F.col("rating") - F.col("pred")).alias("after"))
+    return single_genre_fit(values, lam, "before", "after").select(
+        "genre", "n", F.col("effects")[0].alias("b_before"), F.col("effects")[1].alias("b_after"))
+
+
 def year_effects(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
     """b_t per rounded rating year (NULL is a group) after movie and user effects."""
     m = inputs(spark, data_dir)

@@ -57,6 +57,19 @@ def new_run_id(job: str) -> str:
     return f"{job}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows as Parquet in a new folder of the shared checkpoint folder and read them back.
+
+    What is read back has no lineage and the size that it really has. Spark's
+    own checkpoints keep the size estimated for the plan, which a loop of joins
+    multiplies step by step until no join can be planned.
+    """
+    spark = rows.sparkSession
+    folder = f"{checkpoint_root(spark)}/starshrink/{new_run_id(name)}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 class Workspace:
     """One run of a job: a folder of stages, each written once and then reused."""
 
