@@ -27,29 +27,40 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text, or without a letter in it, to tell a language by."""
+    """Drop documents without text, or without a letter in it, to tell a language by; if no document has a language, all go."""
     found = identify_language(_whole_rows(docs), learn_languages(docs), id_col="row")
     return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the classifier, trained on the labelled ones, calls toxic."""
+    """Drop documents that the classifier, trained on the labelled ones, calls toxic; ones without text are scored like others."""
     model = learn_toxicity(docs, read_table(spark, data_dir, "labels"))
     return score_toxicity(_whole_rows(docs), model, id_col="row").where("predicted = 0").select("row.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored number, so that a row is told from others whatever its id."""
+    return written(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("number")), "numbered-documents")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-copies; rows that share an id are one document."""
-    found = near_copies(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    copies = written(found.select(F.col("doc_id").alias("copy")).distinct(), "near-copies")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["copy"]), "left_anti")
+    """Keep the first stored document of each group of near-copies.
+
+    Repeated rows are copies of each other; documents without text, or without
+    a word, are one group.
+    """
+    rows = _numbered(docs)
+    found = near_copies(rows.select("number", "text"), id_col="number").where("number <> component_id")
+    copies = written(found.select("number"), "near-copies")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
-    found = benchmark_overlap(docs, read_table(spark, data_dir, "benchmark"))
-    hit = written(found.where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct(), "benchmark-documents")
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit"]), "left_anti")
+    """Drop documents that repeat a passage of a benchmark item; those without text stay."""
+    rows = _numbered(docs)
+    found = benchmark_overlap(rows.select("number", "text"), read_table(spark, data_dir, "benchmark"), id_col="number")
+    hit = written(found.where("n_hit > 0").select("number"), "benchmark-documents")
+    return rows.join(hit, "number", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

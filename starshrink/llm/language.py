@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from starshrink.llm.batches import text_blocks
 from starshrink.llm.staging import beside
 
-#: Bounds of the labelled sample, for each language.
-SAMPLE_TEXTS, SAMPLE_CHARS = 400, 120
+#: Bounds of the labelled sample, for each language: texts, and characters of all of them together.
+SAMPLE_TEXTS, SAMPLE_CHARS = 400, 48_000
 #: Letters parsed in one go; phrases end at the border of a block of them.
 BLOCK = 256
 UNDETERMINED = "und"
@@ -122,10 +122,11 @@ def _blocks(letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def learn_languages(documents: DataFrame, *, id_col: str = "doc_id", label_col: str = "lang",
                     learn_from: Column | None = None) -> dict[str, bytes]:
-    """A sample of each language's text: up to about ``SAMPLE_TEXTS`` excerpts of ``SAMPLE_CHARS`` characters.
+    """A sample of each language's text: about ``SAMPLE_CHARS`` characters of up to about ``SAMPLE_TEXTS`` texts.
 
-    Rows are chosen by a hash of the id and excerpts lie at hashed places, so
-    the sample does not depend on how the table is stored. Rows without text
+    The fewer texts a language has, the more is taken of each, up to whole
+    texts. Rows are chosen by a hash of the id and excerpts lie at hashed places,
+    so the sample does not depend on how the table is stored. Rows without text
     or label teach nothing. Its size depends on the number of languages only.
     """
     known = documents.where(F.col(label_col).isNotNull() & (F.length("text") > 0))
@@ -136,10 +137,12 @@ def learn_languages(documents: DataFrame, *, id_col: str = "doc_id", label_col:
         return {}
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE_TEXTS / n))))
     luck = F.xxhash64(F.col(id_col).cast("string"))
-    room = F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARS)
+    each = F.element_at(F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, -(-SAMPLE_CHARS // min(n, SAMPLE_TEXTS))))),
+                        F.col(label_col).cast("string"))
+    room = F.greatest(F.lit(1), F.length("text") - each + 1)
     rows = (known.where(F.pmod(luck, F.lit(1 << 30)) < F.element_at(share, F.col(label_col).cast("string")) * (1 << 30))
             .select(F.col(label_col).cast("string").alias("lang"), luck.alias("luck"),
-                    F.col("text").substr((F.pmod(F.shiftright(luck, 30), room) + 1).cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
+                    F.col("text").substr((F.pmod(F.shiftright(luck, 30), room) + 1).cast("int"), each).alias("text"))
             .orderBy("lang", "luck", "text").collect())
     out: dict[str, bytes] = {}
     for lang in counts:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starshrink.llm.staging import written
 
-ROUNDS = 6
 OVERHEAD_BYTES = 16
 
 
@@ -65,8 +64,13 @@ def _quotas(wishes: np.ndarray, room: np.ndarray) -> np.ndarray:
 
 
 def _propagate(state: DataFrame, shards: int, capacity: np.ndarray) -> DataFrame:
-    """Move linked documents (columns group, shard, n) until none wants to move or may, ``ROUNDS`` times at most."""
-    for _ in range(ROUNDS):
+    """Move linked documents (columns group, shard, n) until none wants to move or may, or moving brings no more of them together."""
+    together = -1
+    while True:
+        found = state.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0  # pairs of equal texts that share a shard, twice and more
+        if found <= together:
+            return state
+        together = found
         load = np.zeros(shards, np.int64)
         for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect():
             load[r["shard"]] = r["n"]

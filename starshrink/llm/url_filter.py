@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from starshrink.llm.staging import written
 
-DAMPING, STEPS = 0.85, 8
+DAMPING = 0.85
+#: Part of all trust and distrust that may still be on its way when the ranks count as final.
+UNSETTLED = 0.01
+#: Links followed before the ranks are written and measured.
+STEPS_AT_ONCE = 4
 #: A host is blocked if its share of distrust is over this many times its share of trust.
 DISTRUST_RATIO = 4.0
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -72,22 +76,32 @@ def host_trust(hosts: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``hosts`` has host, allowed and blocked (numbers of URLs that rules allow
     and block). Returns host, trust and distrust, each a share of all there is.
+    Both spread until they reach no further host and hardly grow: a host at the
+    end of a long chain of links gets its share too. Repeated edges add up.
     """
     sums = hosts.agg(F.greatest(F.sum("allowed"), F.lit(1)).alias("a"), F.greatest(F.sum("blocked"), F.lit(1)).alias("b")).first()
     seeds = written(hosts.select("host", (F.col("allowed") / (sums["a"] or 1)).alias("seed"), (F.col("blocked") / (sums["b"] or 1)).alias("bad_seed")), "host-seeds")
     moves = written(_shares(edges, "a", "b").withColumn("backwards", F.lit(False))
                     .unionByName(_shares(edges, "b", "a").withColumn("backwards", F.lit(True))), "host-moves")
-    ranks = seeds.select("host", F.col("seed").alias("trust"), F.col("bad_seed").alias("distrust"))
-    for step in range(1, STEPS + 1):
-        carried = moves.join(ranks, "host").groupBy(F.col("to").alias("host")).agg(
-            F.sum(F.when(~F.col("backwards"), F.col("share") * F.col("trust"))).alias("in_trust"),
-            F.sum(F.when(F.col("backwards"), F.col("share") * F.col("distrust"))).alias("in_distrust"))
-        ranks = seeds.join(carried, "host", "full_outer").select(
-            "host", *((F.coalesce(s, F.lit(0.0)) * (1 - DAMPING) + F.coalesce("in_" + r, F.lit(0.0)) * DAMPING).alias(r)
-                      for s, r in ((F.col("seed"), "trust"), (F.col("bad_seed"), "distrust"))))
-        if step % 2 == 0:
-            ranks = written(ranks, "host-ranks")
-    return ranks
+    start = [(F.col(seed) * (1 - DAMPING)).alias(name) for seed, name in (("seed", "trust"), ("bad_seed", "distrust"))]
+    ranks, last = seeds.select("host", *start), None
+    while True:
+        for _ in range(STEPS_AT_ONCE):
+            carried = moves.join(ranks, "host").groupBy(F.col("to").alias("host")).agg(
+                F.sum(F.when(~F.col("backwards"), F.col("share") * F.col("trust"))).alias("in_trust"),
+                F.sum(F.when(F.col("backwards"), F.col("share") * F.col("distrust"))).alias("in_distrust"))
+            ranks = seeds.join(carried, "host", "full_outer").select(
+                "host", *((F.coalesce(s, F.lit(0.0)) * (1 - DAMPING) + F.coalesce("in_" + r, F.lit(0.0)) * DAMPING).alias(r)
+                          for s, r in ((F.col("seed"), "trust"), (F.col("bad_seed"), "distrust"))))
+        ranks = written(ranks, "host-ranks")
+        # Ranks only grow, so the growth of their sum is all that has moved since the last look.
+        now = ranks.agg(F.sum(F.col("trust") + F.col("distrust")).alias("sum"), F.count_if(F.col("trust") > 0).alias("trusted"),
+                        F.count_if(F.col("distrust") > 0).alias("distrusted")).first()
+        if last and (now["trusted"], now["distrusted"]) == (last["trusted"], last["distrusted"]) and now["sum"] - last["sum"] <= UNSETTLED:
+            return ranks
+        if now["sum"] is None:
+            return ranks
+        last = now
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, id_col: str = "page_id") -> DataFrame:

@@ -112,10 +112,14 @@ def test_packing_keeps_every_capacity():
 
 
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
-    rows = assign_shards(docs, 4).collect()
-    by_shard = {s: sorted(r.slot for r in rows if r["shard"] == s) for s in range(4)}
+    rows = assign_shards(docs, 3).collect()
+    by_shard = {s: sorted(r.slot for r in rows if r["shard"] == s) for s in range(3)}
     assert max(map(len, by_shard.values())) - min(map(len, by_shard.values())) <= 1 and len(rows) == len(texts)
     assert all(slots == list(range(len(slots))) for slots in by_shard.values())
+    places: dict[str, set[int]] = {}
+    for r in rows:
+        places.setdefault(texts[r.doc_id] or "", set()).add(r["shard"])
+    assert all(len(shards) == 1 for shards in places.values())  # each group fits in a shard
 
 
 def test_quality_counts_and_junk(spark):
@@ -147,6 +151,25 @@ def test_url_rules_and_trust(spark):
     assert got[6] == ("c.com", "/other", None, "block") and got[7] == ("good.example.net", "", None, "allow")
 
 
+def test_trust_reaches_the_end_of_a_long_chain(spark):
+    # A chain of 14 hosts, each linking to the next, that ends at a blocked one; another one starts at an allowed one.
+    rows = [(k, f"http://h{k}.net/", f'<a href="http://{f"h{k + 1}.net" if k < 13 else "x.com/de/"}">') for k in range(14)]
+    rows += [(20, "http://x.com/de/1", None), (21, "http://a.org/", '<a href="http://t0.net">')]
+    rows += [(30 + k, f"http://t{k}.net/", f'<a href="http://{f"t{k + 1}.net" if k < 13 else "h0.net"}">') for k in range(14)]
+    verdicts = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), URL_RULES).collect()}
+    assert verdicts[13] == "block" and verdicts[30] == "allow"
+    alone = judge_urls(spark.createDataFrame(rows[:15], "page_id long, url string, html string"), URL_RULES)
+    assert {r.verdict for r in alone.collect()} == {"block"}
+
+
+def test_few_long_texts_teach_a_language_as_a_whole(spark):
+    # Two made-up languages of one long text each; what tells them apart stands at all places of it.
+    rng = random.Random(4)
+    texts = {c: " ".join("".join(rng.choices(c, k=rng.randint(3, 7))) for _ in range(5000)) for c in ("abcdefgh", "efghijkl")}
+    samples = learn_languages(spark.createDataFrame([(k, t, c) for k, (c, t) in enumerate(texts.items())], "doc_id long, text string, lang string"))
+    assert all(len(samples[c]) > 0.9 * len(t) for c, t in texts.items())
+
+
 def test_classifiers_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
