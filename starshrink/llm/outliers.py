@@ -4,7 +4,10 @@ Each text is described by a few transformed statistics. For every language and
 source, the minimum-covariance-determinant estimate finds the centre and shape
 of the most concentrated three quarters of its texts, so junk does not widen
 what counts as normal; texts far from the centre in Mahalanobis distance are
-rejected. Concentration steps run as Spark aggregates over all texts.
+rejected. The search begins at several starts. Each concentration step takes the
+texts nearest to the estimate before, and lowers the determinant of their
+covariance, until it falls no more; the start with the least one wins. Steps of
+all starts and groups run together, as Spark aggregates over all texts.
 """
 
 from __future__ import annotations
@@ -23,7 +26,11 @@ from starshrink.llm.staging import beside, written
 
 WINDOW = 5
 MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
-CORE, STEPS = 0.75, 4
+CORE = 0.75
+#: Parts of the texts, by hash, whose own mean and covariance are starts, beside the medians and all texts.
+SAMPLES, SAMPLE_SHARE = 3, 32
+#: A step must lower the logarithm of some determinant by this much for another one to follow.
+LEAST_FALL = 0.01
 #: Squared distance from which a text is an outlier: 99.9 % of the chi-squared distribution of five normal statistics lies below it.
 CUT = 20.515
 #: Scatter of a well-behaved core is this much wider than that of its inner three quarters (five dimensions).
@@ -84,20 +91,31 @@ def _features() -> dict[str, Column]:
 
 
 def _shape(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn each group's means and covariances into a centre and an inverse covariance."""
+    """Turn each estimate's means and covariances into a centre, an inverse covariance and the logarithm of its determinant."""
     floor = np.diag(np.square(list(FEATURES.values())))
     for rows in groups:
         scatter = np.stack(rows["scatter"].to_list()).reshape(-1, len(FEATURES), len(FEATURES)) if len(rows) else np.zeros((0, 5, 5))
-        inverse = np.linalg.inv(np.nan_to_num(scatter) * _CONSISTENCY + floor)
-        yield rows[["lang", "source", "centre"]].assign(inverse=list(inverse.reshape(len(rows), -1)))
+        scatter = np.nan_to_num(scatter) * _CONSISTENCY + floor
+        yield rows[[*_GROUP, "centre"]].assign(inverse=list(np.linalg.inv(scatter).reshape(len(rows), -1)), spread=np.linalg.slogdet(scatter)[1])
 
 
-_SHAPE = "lang string, source string, centre array<double>, inverse array<double>"
+_GROUP = ["start", "lang", "source"]
+_SHAPE = "start int, lang string, source string, centre array<double>, inverse array<double>, spread double"
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
     scatter = F.array(*(F.covar_pop(a, b) for a in _NAMES for b in _NAMES))
-    return rows.groupBy("lang", "source").agg(F.array(*(F.avg(n) for n in _NAMES)).alias("centre"), scatter.alias("scatter")).mapInPandas(_shape, _SHAPE)
+    return rows.groupBy(*_GROUP).agg(F.array(*(F.avg(n) for n in _NAMES)).alias("centre"), scatter.alias("scatter")).mapInPandas(_shape, _SHAPE)
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """First estimates of each group: its medians with the least deviations, all its texts, and some parts of them."""
+    middle = rows.groupBy("lang", "source").agg(
+        F.array(*(F.percentile_approx(n, 0.5) for n in _NAMES)).alias("centre"),
+        F.array(*(F.lit(0.0) for _ in range(len(_NAMES)**2))).alias("scatter")).withColumn("start", F.lit(0))
+    part = F.pmod(F.xxhash64(*_STATISTICS), F.lit(SAMPLE_SHARE)).cast("int")
+    drawn = F.explode(F.array_compact(F.array(F.lit(1), F.when(part < SAMPLES, part + 2))))
+    return middle.mapInPandas(_shape, _SHAPE).unionByName(_estimate(rows.withColumn("start", drawn)))
 
 
 def _distance() -> Column:
@@ -111,17 +129,18 @@ def _distance() -> Column:
 
 def _core_shapes(rows: DataFrame) -> DataFrame:
     """Centre and inverse covariance of the most concentrated part of each language and source."""
-    middle = rows.groupBy("lang", "source").agg(
-        F.array(*(F.percentile_approx(n, 0.5) for n in _NAMES)).alias("centre"),
-        F.array(*(F.lit(0.0) for _ in range(len(_NAMES)**2))).alias("scatter"))
-    shapes = written(middle.mapInPandas(_shape, _SHAPE), "outlier-shapes")
-    for _ in range(STEPS):
-        limits = (rows.join(shapes, ["lang", "source"]).groupBy("lang", "source")
+    shapes, steps = written(_starts(rows), "outlier-shapes"), 0
+    while True:
+        limits = (rows.join(shapes, ["lang", "source"]).groupBy(*_GROUP)
                   .agg(F.percentile_approx(_distance(), CORE).alias("limit"), F.first("centre").alias("centre"), F.first("inverse").alias("inverse")))
         # A written table has a known size: Spark sends a small one to the texts, so that a large group's texts stay spread.
         near = rows.join(written(limits, "outlier-limits"), ["lang", "source"]).where(_distance() <= F.col("limit"))
-        shapes = written(_estimate(near.select("lang", "source", *_NAMES)), "outlier-shapes")
-    return shapes
+        last, shapes, steps = shapes, written(_estimate(near.select(*_GROUP, *_NAMES)), "outlier-shapes"), steps + 1
+        fall = shapes.join(last.select(*_GROUP, F.col("spread").alias("before")), _GROUP).agg(F.max(F.col("before") - F.col("spread"))).first()[0]
+        # The starts' own covariances are no cores yet, so the first step compares with nothing.
+        if fall is None or (steps > 1 and fall < LEAST_FALL):
+            best = F.min_by(F.struct("centre", "inverse"), F.struct("spread", "start"))
+            return shapes.groupBy("lang", "source").agg(best.alias("best")).select("lang", "source", "best.*")
 
 
 def judge_quality(documents: DataFrame, *, id_col: str = "doc_id", lang_col: str = "lang", source_col: str = "source") -> DataFrame:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starshrink.llm import outliers
 from starshrink.llm.attention_lm import fit_attention, learn_attention, log10_probabilities, score_texts
 from starshrink.llm.decontamination import benchmark_overlap
 from starshrink.llm.language import identify_language, learn_languages
@@ -20,6 +21,7 @@ from starshrink.llm.packing import pack_documents, plan_sequences
 from starshrink.llm.queries import URL_RULES, tokenizer_file
 from starshrink.llm.sharding import assign_shards
 from starshrink.llm.simhash import near_copies
+from starshrink.llm.staging import written
 from starshrink.llm.token_counts import count_tokens
 from starshrink.llm.tokens import token_encoder
 from starshrink.llm.toxicity import learn_toxicity, score_toxicity
@@ -141,6 +143,35 @@ def test_menus_are_outliers_and_prose_is_not(spark):
     assert {r.doc_id for r in judge_quality(docs).where("kept").collect()} == set(range(60))
 
 
+def test_the_most_concentrated_texts_are_found_from_any_start(spark):
+    # A fifth of the made-up texts are alike in another way: many short words.
+    rng = random.Random(6)
+    rows = []
+    for i in range(300):
+        low, high = (2, 3) if i % 5 == 0 else (6, 9)
+        rows.append((i, " ".join("".join(rng.choices("abcdefgh", k=rng.randint(low, high))) for _ in range(rng.randint(60, 180))), "xx", "s"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in judge_quality(docs).collect()}
+    assert {i for i, r in got.items() if not r.kept} == set(range(0, 300, 5))
+    # No choice of three quarters by another start has a smaller determinant than the one found.
+    measured = written(docs.select(F.col("doc_id").alias("id"), "text", "lang", "source").mapInArrow(
+        outliers._measure, "id long, lang string, source string, " + ", ".join(f"{n} long" for n in outliers._STATISTICS)), "statistics").withColumns(outliers._features())
+    points = np.array(measured.select(*outliers.FEATURES).collect())
+    floor = np.diag(np.square(list(outliers.FEATURES.values())))
+
+    def spread(rows: np.ndarray) -> float:
+        return np.linalg.slogdet(np.cov(rows.T, bias=True) * outliers._CONSISTENCY + floor)[1]
+    found = -np.linalg.slogdet(np.array(outliers._core_shapes(measured).first()["inverse"]).reshape(5, 5))[1]
+    draw = np.random.default_rng(1)
+    for _ in range(50):
+        core = points[draw.choice(len(points), 8, replace=False)]
+        for _ in range(30):
+            away = points - core.mean(0)
+            distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(np.cov(core.T, bias=True) * outliers._CONSISTENCY + floor), away)
+            core = points[np.argsort(distance)[:225]]
+        assert found <= spread(core) + 0.05
+
+
 def test_url_rules_and_trust(spark):
     link = '<a href="https://good.example.net/x">'
     rows = [(1, "HTTPS://A.Example.ORG/es/1?q", None), (2, "http://example.org/x#y", ""), (3, "no url", link), (4, None, None), (5, "http://b.com/de/1", link),
