@@ -110,8 +110,8 @@ def month_start(rated_at: Column) -> Column:
 
 
 def weekday(rated_at: Column) -> Column:
-    """Day of week of epoch seconds in UTC: 1 = Sunday ... 7 = Saturday."""
-    return F.dayofweek(F.date_from_unix_date(F.floor(rated_at / F.lit(SECONDS_PER_DAY)).cast("int")))
+    """Day of week of epoch seconds in UTC: 1 = Sunday ... 7 = Saturday. Works for any time; day 0 was a Thursday."""
+    return (F.pmod(F.floor(rated_at / F.lit(SECONDS_PER_DAY)) + 4, F.lit(7)) + 1).cast("int")
 
 
 def release_year(title: Column) -> Column:

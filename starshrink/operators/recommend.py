@@ -24,6 +24,8 @@ from starshrink.operators.ordering import global_position, positions
 from starshrink.workspace import checkpoint_root
 
 BLOCK = 4096
+#: Effects equal to this many decimals tie, so that the order of summation never decides.
+EFFECT_DECIMALS = 9
 
 
 def top_unseen(
@@ -39,7 +41,7 @@ def top_unseen(
     movie_id) pairs the users rated, repeats allowed.
     """
     ranked = global_position(movies.select("movie_id", "b_i"),
-                             [F.col("b_i").desc(), F.col("movie_id").asc()], "pos")
+                             [F.round("b_i", EFFECT_DECIMALS).desc(), F.col("movie_id").asc()], "pos")
     # The positions are used several times; a reliable checkpoint fixes them once.
     checkpoint_root(movies.sparkSession)
     ranked = ranked.checkpoint(eager=True)

@@ -13,6 +13,7 @@ from starshrink.operators import leaderboard as L
 from starshrink.operators import models as M
 from starshrink.operators.effects import Effect, fit_effects, predict
 from starshrink.operators.genres import single_genre_fit
+from starshrink.operators.recommend import EFFECT_DECIMALS
 from starshrink.operators.sweep import curve, sweep_sse
 from starshrink.sources.saved import reload_saved_splits, saved_splits, splits_of
 from starshrink.workspace import Workspace
@@ -119,7 +120,7 @@ def movie_shrinkage(spark: SparkSession, data_dir: str, lam: float = M.FIXED_LAM
 
 def top_movies_by_effect(spark: SparkSession, data_dir: str, lam: float = M.FIXED_LAMBDA,
                          k: int = 10) -> DataFrame:
-    """The k best and k worst movies by shrunken effect; ties to the smaller id.
+    """The k best and k worst movies by shrunken effect; equal ones (to 9 decimals) go by id.
 
     Each side is a distributed top-k (``orderBy`` + ``limit`` plans as a
     per-partition top-k and a merge of k rows per partition), so no task sees
@@ -127,12 +128,13 @@ def top_movies_by_effect(spark: SparkSession, data_dir: str, lam: float = M.FIXE
     """
     shrunk = movie_shrinkage(spark, data_dir, lam).select(
         "movie_id", "title", F.col("b_shrunk").alias("b_i"), "n")
-    best = shrunk.orderBy(F.col("b_i").desc(), F.col("movie_id").asc()).limit(k)
-    worst = shrunk.orderBy(F.col("b_i").asc(), F.col("movie_id").asc()).limit(k)
+    effect = F.round("b_i", EFFECT_DECIMALS)
+    best = shrunk.orderBy(effect.desc(), F.col("movie_id").asc()).limit(k)
+    worst = shrunk.orderBy(effect.asc(), F.col("movie_id").asc()).limit(k)
 
     def ranked(side: DataFrame, name: str, descending: bool) -> DataFrame:
         from pyspark.sql import Window
-        order = F.col("b_i").desc() if descending else F.col("b_i").asc()
+        order = effect.desc() if descending else effect.asc()
         w = Window.partitionBy(F.lit(name)).orderBy(order, F.col("movie_id").asc())
         return side.select(F.lit(name).alias("side"), F.row_number().over(w).alias("rank"),
                            "movie_id", "title", "b_i", "n")

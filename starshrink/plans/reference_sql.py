@@ -592,11 +592,11 @@ MODEL_MOVIE_USER_RELEASE_YEAR = _extra_effect_model(
 
 TOP_MOVIES_BY_EFFECT = f"""
 WITH s AS ({MOVIE_SHRINKAGE})
-SELECT 'best' AS side, CAST(row_number() OVER (ORDER BY b_shrunk DESC, movie_id) AS INTEGER) AS rank,
+SELECT 'best' AS side, CAST(row_number() OVER (ORDER BY round(b_shrunk, 9) DESC, movie_id) AS INTEGER) AS rank,
        movie_id, title, b_shrunk AS b_i, n FROM s QUALIFY rank <= 10
 UNION ALL
-SELECT 'worst', CAST(row_number() OVER (ORDER BY b_shrunk, movie_id) AS INTEGER), movie_id, title, b_shrunk, n
-FROM s QUALIFY row_number() OVER (ORDER BY b_shrunk, movie_id) <= 10
+SELECT 'worst', CAST(row_number() OVER (ORDER BY round(b_shrunk, 9), movie_id) AS INTEGER), movie_id, title, b_shrunk, n
+FROM s QUALIFY row_number() OVER (ORDER BY round(b_shrunk, 9), movie_id) <= 10
 """
 
 

@@ -38,6 +38,12 @@ def test_month_weekday_release_year(spark):
     assert rows[2][2] is None
 
 
+def test_weekday_of_times_far_from_today(spark):
+    times = spark.createDataFrame([(1_200_000_000_000_000,), (-1,), (-(1 << 62),), (None,)], "t long")
+    days = [r[0] for r in times.select(weekday(F.col("t"))).collect()]
+    assert days[0] == (1_200_000_000_000_000 // 86400 + 4) % 7 + 1 and days[1] == 4 and days[3] is None
+
+
 def test_catalogue_lines_split_at_first_two_delimiters(spark):
     lines = ["10::Alpha: One, The (1995)::A|B", '20::"Quoted" Title (2000)::C', "30::x::y::z", "40::Short",
              "x::Bad id::C", " 50 ::Spaced id::Drama\r", "", "movieId::title::genres"]
