@@ -108,6 +108,15 @@ def _estimate(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_GROUP).agg(F.array(*(F.avg(n) for n in _NAMES)).alias("centre"), scatter.alias("scatter")).mapInPandas(_shape, _SHAPE)
 
 
+def _stored(estimates: DataFrame, name: str) -> DataFrame:
+    """Write estimates, one row per start and group, in few files.
+
+    A written table has a known size: Spark sends a small one to the texts, so
+    that a large group's texts stay spread. Many tiny files would look large.
+    """
+    return written(estimates.repartition(4, *_GROUP), name)
+
+
 def _starts(rows: DataFrame) -> DataFrame:
     """First estimates of each group: its medians with the least deviations, all its texts, and some parts of them."""
     middle = rows.groupBy("lang", "source").agg(
@@ -129,13 +138,12 @@ def _distance() -> Column:
 
 def _core_shapes(rows: DataFrame) -> DataFrame:
     """Centre and inverse covariance of the most concentrated part of each language and source."""
-    shapes, steps = written(_starts(rows), "outlier-shapes"), 0
+    shapes, steps = _stored(_starts(rows), "outlier-shapes"), 0
     while True:
         limits = (rows.join(shapes, ["lang", "source"]).groupBy(*_GROUP)
                   .agg(F.percentile_approx(_distance(), CORE).alias("limit"), F.first("centre").alias("centre"), F.first("inverse").alias("inverse")))
-        # A written table has a known size: Spark sends a small one to the texts, so that a large group's texts stay spread.
-        near = rows.join(written(limits, "outlier-limits"), ["lang", "source"]).where(_distance() <= F.col("limit"))
-        last, shapes, steps = shapes, written(_estimate(near.select(*_GROUP, *_NAMES)), "outlier-shapes"), steps + 1
+        near = rows.join(_stored(limits, "outlier-limits"), ["lang", "source"]).where(_distance() <= F.col("limit"))
+        last, shapes, steps = shapes, _stored(_estimate(near.select(*_GROUP, *_NAMES)), "outlier-shapes"), steps + 1
         fall = shapes.join(last.select(*_GROUP, F.col("spread").alias("before")), _GROUP).agg(F.max(F.col("before") - F.col("spread"))).first()[0]
         # The starts' own covariances are no cores yet, so the first step compares with nothing.
         if fall is None or (steps > 1 and fall < LEAST_FALL):
