@@ -40,7 +40,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """The documents with a stored number, so that a row is told from others whatever its id."""
-    return written(docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    return written(rows, "numbered-documents").withColumn("text", F.col("row")["text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
