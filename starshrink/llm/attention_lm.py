@@ -1,22 +1,26 @@
 """Score texts with a small causal self-attention language model, beside a word-frequency baseline.
 
-The model reads subword ids of a public tokenizer. One attention layer, on top of
-the frequencies of neighbouring subwords, predicts the class of the next subword
-(classes split the vocabulary into parts of equal frequency), and the subword's
-share of its class, given the subword before it, completes its probability.
-Long texts are read in overlapping windows: each window scores its second half
-with the first half as context, so every subword is scored once.
-
-Words, subwords and pairs of subwords are counted over all training texts; only
-the attention weights are fitted on a sample. The counts of words and pairs are
-joined to blocks of documents, each of which asks only for its own, so neither
-side is ever held whole.
+The model reads subword ids of a public tokenizer. One attention layer looks back
+over a window of 128 subwords; its output decides every branch on the way to the
+next subword in a binary code tree (frequent subwords have short ways), so the
+probabilities of all subwords sum to one without a sum over the vocabulary.
+Windows overlap by half: each scores its second half with the first half as
+context, so every subword is scored once.
+
+The model learns from every training text once. In each of a few rounds, learners
+train side by side on their own texts from the same weights, which are then
+averaged; early rounds are small, so that later ones start from a common model.
+
+Words are counted over all training texts. Tasks that score texts hold the counts
+of the most frequent words; the others are joined as narrow rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,354 +33,314 @@ from starshrink.llm.batches import Words, text_blocks
 from starshrink.llm.staging import written
 from starshrink.llm.tokens import token_encoder
 
-#: Texts to fit the attention weights on, at most (chosen by a hash of the id).
-MAX_TRAINING_TEXTS = 1500
-WIDTH, CLASSES, HALF, PASSES = 8, 16, 8, 2
-#: Frequent subwords that have a row of their own in the table of pairs; the others share one.
-PAIRED = 1023
-BLOCK_BYTES = 2 << 20
-_NAMES = ("embed", "query", "key", "value", "skip", "near", "out", "bias")
+#: Subwords that a window scores; it sees as many before them.
+HALF = 64
+WIDTH, WINDOWS_PER_STEP, RATE = 32, 48, 0.15
+#: Where each round of training ends, as a share of the texts.
+ROUNDS = (0.0, 0.05, 0.2, 0.5, 1.0)
+#: About how much text one learner reads in a round.
+LEARNER_BYTES = 8 << 20
+#: Words whose counts every scoring task holds; those of the others are joined.
+COMMON_WORDS = 1 << 17
+_MIXES = ("query", "key", "value", "last", "before")
+_AGE = np.arange(HALF)[:, None] + HALF - np.arange(2 * HALF)[None, :]
+_SEEN = (_AGE >= 0).astype(np.float32)
+#: Attention scores stay within this distance of zero, so their exponentials need no scaling.
+_STEEPEST = 30.0
 
 
 @dataclass
-class AttentionModel:
-    """Parameters by name, each subword's class and the subword's share of it."""
-
-    params: dict[str, np.ndarray]
-    classes: np.ndarray
-    share: np.ndarray
-    #: Log frequencies of classes after each paired subword, and the row of each subword.
-    pairs: np.ndarray
-    row: np.ndarray
-    #: Pairs of neighbours seen in training, in order, and their counts; for a block of texts its own pairs are enough.
-    neighbours: np.ndarray
-    times: np.ndarray
-    #: How often, and with how many different subwords, each class followed each subword.
-    followed: np.ndarray
-    kinds: np.ndarray
-
-    def log_share(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Log probability of each subword within its class, given the subword before it.
-
-        The more kinds of successors the one before has, the more its general share of the class counts.
-        """
-        keys = before * len(self.share) + ids
-        at = np.searchsorted(self.neighbours[:-1], keys)
-        seen = self.times.take(at) * (self.neighbours.take(at) == keys) if len(self.neighbours) else 0
-        pair = before * CLASSES + self.classes.take(ids)
-        kinds = self.kinds.take(pair)
-        return np.log((seen + kinds * self.share.take(ids)) / (self.followed.take(pair) + kinds))
-
-    def tables(self) -> list[np.ndarray]:
-        """Query, key, value and direct contribution of every subword."""
-        p = self.params
-        return [p["embed"] @ p[n] for n in ("query", "key", "value", "skip")]
-
-
-def _windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs (the text's start is id -1 before them), targets and which targets are real, by window.
-
-    ``ids`` is one text with its end. Row r predicts targets HALF * r and on.
-    """
-    rows = -(-len(ids) // HALF)
-    line = np.full((rows + 1) * HALF + 1, -1, np.int64)
-    line[HALF + 1:HALF + 1 + len(ids)] = ids
-    inputs = np.lib.stride_tricks.sliding_window_view(line[:-1], 2 * HALF)[::HALF]
-    targets = line[HALF + 1:].reshape(rows, HALF)
-    return inputs, targets, targets >= 0
+class CodeTree:
+    """Each subword's way through a binary tree: nodes[first[i]:first[i + 1]], and the side (1 or -1) taken at each."""
+
+    first: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
+
+
+def code_tree(counts: np.ndarray) -> tuple[CodeTree, np.ndarray]:
+    """The tree with the shortest ways for these frequencies (Huffman's), and the log odds of side 1 at each node."""
+    size = len(counts)
+    heap = [(n, k) for k, n in enumerate((counts + 0.05).tolist())]
+    heapq.heapify(heap)
+    parent, side, odds = np.zeros(2 * size - 1, np.int64), np.ones(2 * size - 1, np.float32), np.zeros(size - 1, np.float32)
+    for node in range(size - 1):
+        (rarer, a), (other, b) = heapq.heappop(heap), heapq.heappop(heap)
+        parent[[a, b]], side[a], odds[node] = node, -1, np.log(other / rarer)
+        heapq.heappush(heap, (rarer + other, size + node))
+    place, subword, ways = np.arange(size), np.arange(size), []
+    while len(place):
+        ways.append((subword, parent[place], side[place]))
+        place = size + parent[place]
+        below = place < 2 * size - 2
+        place, subword = place[below], subword[below]
+    owner, nodes, sides = (np.concatenate(x) for x in zip(*ways))
+    order = np.argsort(owner, kind="stable")
+    first = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=size))))
+    return CodeTree(first, nodes[order].astype(np.min_scalar_type(size)), sides[order]), odds
 
 
-_AGE = np.arange(HALF)[:, None] + HALF - np.arange(2 * HALF)[None, :]
-_LATER = np.where(_AGE < 0, -1e9, 0).astype(np.float32)
-#: Attention scores stay within this distance of zero, so their exponentials need no scaling.
-_STEEPEST = 40.0
+@dataclass
+class AttentionModel:
+    """Weights by name, in rows of ``WIDTH`` numbers, and for each row the sum of its squared gradients so far."""
+
+    tree: CodeTree
+    weights: dict[str, np.ndarray]
+    squares: dict[str, np.ndarray]
+
+    def copy(self) -> AttentionModel:
+        return replace(self, weights={n: w.copy() for n, w in self.weights.items()}, squares={n: s.copy() for n, s in self.squares.items()})
+
+    def tables(self) -> dict[str, np.ndarray]:
+        """What every subword contributes as a query, a key and so on."""
+        return {n: self.weights["embed"] @ self.weights[n] for n in _MIXES}
+
+
+def untrained(counts: np.ndarray) -> AttentionModel:
+    """A model that gives each subword its frequency, whatever comes before it."""
+    rng, (tree, odds) = np.random.default_rng(11), code_tree(counts)
+    weights = {"embed": rng.normal(0, 0.3, (len(counts) + 1, WIDTH)), "node": np.zeros((len(odds), WIDTH)),
+               "near": -0.05 * np.arange(2 * HALF).reshape(-1, WIDTH), **{n: rng.normal(0, WIDTH**-0.5, (WIDTH, WIDTH)) for n in _MIXES}}
+    weights["node"][:, -1] = odds
+    return AttentionModel(tree, {n: w.astype(np.float32) for n, w in weights.items()}, {n: np.full(len(w), 1e-8, np.float32) for n, w in weights.items()})
+
+
+class Windows:
+    """Overlapping windows over texts' subword ids; -1 stands before each text."""
+
+    def __init__(self, texts: list[np.ndarray]) -> None:
+        gap = np.full(HALF + 1, -1, np.int32)
+        self.line = np.concatenate([gap, *(part for ids in texts for part in (ids, gap))]).astype(np.int32)
+        sizes = np.array([len(ids) for ids in texts], np.int64)
+        rows = -(-sizes // HALF)
+        #: For each window, its text and where it starts.
+        self.text = np.repeat(np.arange(len(texts)), rows)
+        nth = np.arange(len(self.text)) - np.repeat(np.cumsum(rows) - rows, rows)
+        self.start = np.repeat(np.cumsum(sizes + HALF + 1) - sizes - HALF - 1, rows) + nth * HALF
+
+    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What these windows read, and the subwords to predict from their second halves (-1: none)."""
+        found = self.line[self.start[which][:, None] + np.arange(2 * HALF + 1)]
+        return found[:, :-1], found[:, HALF + 1:]
+
+
+def _attend(near: np.ndarray, absent: np.ndarray, query: np.ndarray, key: np.ndarray, value: np.ndarray, direct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Attention of each window's second half, later and absent subwords masked, and the hidden values it leads to."""
+    seen = query @ key.transpose(0, 2, 1)
+    seen += near.ravel()[np.maximum(_AGE, 0)]
+    np.exp(np.clip(seen, -_STEEPEST, _STEEPEST, out=seen), out=seen)
+    seen *= _SEEN
+    if absent.any():
+        seen *= ~absent[:, None, :]
+    seen /= (seen @ np.ones(2 * HALF, np.float32))[..., None]
+    hidden = np.tanh(seen @ value + direct)
+    hidden[..., -1] = 1  # what a node prefers whatever came before
+    return seen, hidden
 
 
-def _attend(tables: list[np.ndarray], near: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Attention weights and hidden values of the second half of each window; later and absent subwords are masked.
-
-    The start of a text is the table's last row, so a text's first subword has something to attend to.
-    """
-    query, key, value, skip = tables
-    late = inputs[:, HALF:]
-    score = query.take(late, 0) @ key.take(inputs, 0).transpose(0, 2, 1)
-    score += near[np.maximum(_AGE, 0)]
-    np.clip(score, -_STEEPEST, _STEEPEST, out=score)
-    score += _LATER
-    absent = (inputs < 0) & (np.arange(2 * HALF) != HALF)
-    if absent.any():
-        score -= absent[:, None, :] * np.float32(1e9)
-    np.exp(score, out=score)
-    score /= (score @ np.ones(2 * HALF, np.float32))[..., None]
-    return score, np.tanh(score @ value.take(inputs, 0) + skip.take(late, 0))
+def _absent(inputs: np.ndarray) -> np.ndarray:
+    return (inputs < 0) & (np.arange(2 * HALF) < HALF - 1)
 
 
-def _logits(model: AttentionModel, hidden: np.ndarray, late: np.ndarray) -> np.ndarray:
-    found = hidden @ model.params["out"]
-    found += model.params["bias"]
-    found += model.pairs.take(model.row.take(late), 0)
-    return found
+def _branches(model: AttentionModel, hidden: np.ndarray, goal: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every branch on the way to each goal: where its goal's branches start, its node, side, hidden values, weights and score."""
+    first, size = model.tree.first[goal], model.tree.first[goal + 1] - model.tree.first[goal]
+    start = np.cumsum(size) - size
+    at = np.arange(size.sum()) + np.repeat(first - start, size)
+    node, side = model.tree.nodes[at], model.tree.sides[at]
+    above, below = hidden.take(np.repeat(np.arange(len(goal)), size), 0), model.weights["node"].take(node, 0)
+    return start, node, side, above, below, np.clip(side * np.einsum("ij,ij->i", above, below), -60, 60)
 
 
-def log10_probabilities(model: AttentionModel, tables: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
+def log10_probabilities(model: AttentionModel, tables: dict[str, np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of each text's ids, the end included."""
-    parts = [_windows(t) for t in texts]
-    owner = np.repeat(np.arange(len(texts)), [len(p[0]) for p in parts])
-    inputs, targets, real = (np.concatenate([p[k] for p in parts]) for k in range(3))
-    total = np.zeros(len(texts))
-    for low in range(0, len(inputs), 256):
-        part = slice(low, low + 256)
-        _, hidden = _attend(tables, model.params["near"], inputs[part])
-        found = _logits(model, hidden.reshape(-1, WIDTH), inputs[part, HALF:].ravel())
-        goal = targets[part].ravel()
-        each = found[np.arange(len(goal)), model.classes[goal]] + model.log_share(inputs[part, HALF:].ravel() % len(model.share), goal)
-        each -= np.log(np.exp(found, out=found) @ np.ones(CLASSES, np.float32))
-        total += np.bincount(owner[part], (each * real[part].ravel()).reshape(-1, HALF).sum(1), len(texts))
+    windows, total = Windows(texts), np.zeros(len(texts))
+    for low in range(0, len(windows.start), WINDOWS_PER_STEP):
+        inputs, targets = windows.take(np.arange(low, min(low + WINDOWS_PER_STEP, len(windows.start))))
+        late = inputs[:, HALF:]
+        direct = tables["last"].take(late, 0) + tables["before"].take(inputs[:, HALF - 1:-1], 0)
+        _, hidden = _attend(model.weights["near"], _absent(inputs), tables["query"].take(late, 0), tables["key"].take(inputs, 0),
+                            tables["value"].take(inputs, 0), direct)
+        real = targets >= 0
+        start, *_, score = _branches(model, hidden[real], targets[real])
+        owner = windows.text[low:low + WINDOWS_PER_STEP][np.nonzero(real)[0]]
+        total -= np.bincount(owner, np.add.reduceat(np.log1p(np.exp(-score)), start), len(texts))
     return total / np.log(10)
 
 
-def _weights(counts: np.ndarray) -> np.ndarray:
-    return counts + 0.05
-
-
-def split_classes(counts: np.ndarray) -> np.ndarray:
-    """The class of each subword: parts of about equal frequency, from the most frequent subwords on."""
-    weight = _weights(counts)
-    order = np.argsort(-weight, kind="stable")
-    classes = np.zeros(len(counts), np.int64)
-    before = np.cumsum(weight[order]) - weight[order]
-    classes[order] = np.minimum(before * CLASSES / weight.sum(), CLASSES - 1).astype(np.int64)
-    return classes
-
-
-def model_of_counts(counts: np.ndarray, classes: np.ndarray, followed: np.ndarray, kinds: np.ndarray) -> AttentionModel:
-    """A model with these frequencies and untrained attention; the last two are by subword and following class."""
-    rng, vocabulary, weight = np.random.default_rng(11), len(counts), _weights(counts)
-    mass = np.bincount(classes, weight, CLASSES)
-    p = {
-        "embed": rng.normal(0, 0.3, (vocabulary + 1, WIDTH)), "near": -0.1 * np.arange(2 * HALF), "bias": np.zeros(CLASSES),
-        "out": rng.normal(0, 0.05, (WIDTH, CLASSES)), **{n: rng.normal(0, 0.35, (WIDTH, WIDTH)) for n in ("query", "key", "value", "skip")},
-    }
-    row = np.zeros(vocabulary + 1, np.int64)
-    row[np.argsort(-weight, kind="stable")[:PAIRED]] = np.arange(1, min(PAIRED, vocabulary) + 1)
-    row[-1] = row[vocabulary - 1]  # a text starts where another one ended
-    seen = np.zeros((PAIRED + 1, CLASSES))
-    np.add.at(seen, row[:-1], followed.reshape(-1, CLASSES))
-    smooth = seen + 5 * (mass + 1e-9) / mass.sum()
-    pairs = np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32)
-    return AttentionModel({n: p[n].astype(np.float32) for n in _NAMES}, classes, weight / mass[classes], pairs, row,
-                          np.zeros(0, np.int64), np.zeros(0), followed, np.maximum(kinds, 1))
-
-
-def _pairs(texts: list[np.ndarray], vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbouring subwords, in order, and their counts; a text starts where another one ended."""
-    line = np.concatenate(([vocabulary - 1], *texts)).astype(np.int64)
-    return np.unique(line[:-1] * vocabulary + line[1:], return_counts=True)
-
-
-def fit_attention(texts: list[np.ndarray], vocabulary: int) -> AttentionModel:
-    """Count and train on texts' ids, all in memory."""
-    keys, times = _pairs(texts, vocabulary)
-    counts = np.bincount(keys % vocabulary, times, vocabulary)
-    classes = split_classes(counts)
-    group = keys // vocabulary * CLASSES + classes[keys % vocabulary]
-    model = model_of_counts(counts, classes, np.bincount(group, times, vocabulary * CLASSES), np.bincount(group, minlength=vocabulary * CLASSES))
-    return train_attention(replace(model, neighbours=keys, times=times), texts)
-
-
-def train_attention(model: AttentionModel, texts: list[np.ndarray]) -> AttentionModel:
-    """Fit the attention weights by Adam over shuffled windows. Without texts they stay as they are."""
-    p, rng = model.params, np.random.default_rng(12)
-    if not texts:
-        return model
-    parts = [_windows(t) for t in texts]
-    inputs, targets, real = (np.concatenate([x[k] for x in parts]) for k in range(3))
-    moments = {n: [np.zeros_like(v), np.zeros_like(v)] for n, v in p.items()}
-    batches = [b for _ in range(PASSES) for b in np.array_split(rng.permutation(len(inputs)), max(1, len(inputs) // 1024))]
-    for step, batch in enumerate(batches, 1):
-        grads = _gradients(model, inputs[batch], targets[batch], real[batch])
-        rate = 0.01 * (1 - step / (len(batches) + 1)) + 1e-4
-        for n, g in grads.items():
-            first, second = moments[n]
-            first += 0.1 * (g - first)
-            second += 0.01 * (g * g - second)
-            p[n] -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
+def _move(model: AttentionModel, name: str, rows: np.ndarray, uphill: np.ndarray) -> None:
+    """Adagrad: move rows uphill, each the slower the more it has moved. Repeated rows add up."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    which, total = ordered[first], np.add.reduceat(uphill.take(order, 0), first, 0)
+    model.squares[name][which] += (total * total).mean(1)
+    model.weights[name][which] += RATE * total / np.sqrt(model.squares[name][which])[:, None]
+
+
+def _step(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray) -> None:
+    """One step up the likelihood of the targets."""
+    w = model.weights
+    embedded = w["embed"][inputs]
+    late, before = embedded[:, HALF:], embedded[:, HALF - 1:-1]
+    query, key, value = late @ w["query"], embedded @ w["key"], embedded @ w["value"]
+    seen, hidden = _attend(w["near"], _absent(inputs), query, key, value, late @ w["last"] + before @ w["before"])
+    real = targets >= 0
+    start, node, side, above, below, score = _branches(model, hidden[real], targets[real])
+    pull = (side / (1 + np.exp(score)))[:, None]
+    d_hidden = np.zeros_like(hidden)
+    d_hidden[real] = np.add.reduceat(pull * below, start, 0)
+    d_hidden *= 1 - hidden * hidden
+    d_seen = d_hidden @ value.transpose(0, 2, 1)
+    d_score = seen * (d_seen - (d_seen * seen).sum(2, keepdims=True))
+    d_query, d_key, d_value = d_score @ key, d_score.transpose(0, 2, 1) @ query, seen.transpose(0, 2, 1) @ d_hidden
+    d_embedded = d_key @ w["key"].T + d_value @ w["value"].T
+    d_embedded[:, HALF:] += d_query @ w["query"].T + d_hidden @ w["last"].T
+    d_embedded[:, HALF - 1:-1] += d_hidden @ w["before"].T
+    pairs = {"query": (late, d_query), "key": (embedded, d_key), "value": (embedded, d_value), "last": (late, d_hidden), "before": (before, d_hidden)}
+    moves = {n: a.reshape(-1, WIDTH).T @ b.reshape(-1, WIDTH) for n, (a, b) in pairs.items()}
+    moves["near"] = np.bincount(np.maximum(_AGE, 0).ravel(), (d_score.sum(0) * _SEEN).ravel(), 2 * HALF).reshape(-1, WIDTH)
+    for name, uphill in moves.items():
+        _move(model, name, np.arange(len(uphill)), 0.3 * uphill)
+    _move(model, "node", node, pull * above)
+    _move(model, "embed", (inputs % len(w["embed"])).ravel().astype(node.dtype), d_embedded.reshape(-1, WIDTH))
+
+
+def train_attention(model: AttentionModel, blocks: Iterable[list[np.ndarray]]) -> AttentionModel:
+    """Train a copy of the model on blocks of texts' ids, each window once, in a random order within its block."""
+    model, rng = model.copy(), np.random.default_rng(12)
+    for texts in blocks:
+        windows = Windows(texts)
+        order = rng.permutation(len(windows.start))
+        for low in range(0, len(order), WINDOWS_PER_STEP):
+            _step(model, *windows.take(order[low:low + WINDOWS_PER_STEP]))
     return model
 
 
-def _gradients(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradient of the mean negative log-likelihood of the targets' classes."""
-    p, tables = model.params, model.tables()
-    query, key, value, _ = tables
-    weights, hidden = _attend(tables, p["near"], inputs)
-    d_logits = np.exp(_logits(model, hidden, inputs[:, HALF:]))
-    d_logits /= d_logits.sum(2, keepdims=True)
-    np.put_along_axis(d_logits, model.classes[targets][..., None], np.take_along_axis(d_logits, model.classes[targets][..., None], 2) - 1, 2)
-    d_logits *= (real / max(real.sum(), 1))[..., None].astype(np.float32)
-    d_hidden = (d_logits @ p["out"].T) * (1 - hidden**2)
-    late = inputs[:, HALF:]
-    d_weights = d_hidden @ value[inputs].transpose(0, 2, 1)
-    d_score = weights * (d_weights - (d_weights * weights).sum(2, keepdims=True))
-    by_row = {"query": (late, d_score @ key[inputs]), "key": (inputs, d_score.transpose(0, 2, 1) @ query[late]),
-              "value": (inputs, weights.transpose(0, 2, 1) @ d_hidden), "skip": (late, d_hidden)}
-    grads = {"out": hidden.reshape(-1, WIDTH).T @ d_logits.reshape(-1, CLASSES), "bias": d_logits.sum((0, 1)),
-             "near": np.bincount(np.maximum(_AGE, 0).ravel(), (d_score.sum(0) * (_AGE >= 0)).ravel(), 2 * HALF).astype(np.float32),
-             "embed": np.zeros_like(p["embed"])}
-    for n, (ids, g) in by_row.items():
-        flat, g = ids.ravel(), g.reshape(-1, WIDTH)
-        grads[n] = p["embed"][flat].T @ g
-        np.add.at(grads["embed"], flat, g @ p[n].T)
-    return grads
-
-
-def _subwords(path: str, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    encode, lower = token_encoder(path), data.tobytes().lower()
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        yield np.append(encode(lower[start:end].decode()).astype(np.int64), _end_id(path))
+def _subwords(path: str, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Each text's subword ids, A-Z as a-z, and its end."""
+    encode, lower, end = token_encoder(path), data.tobytes().lower(), _end_id(path)
+    return [np.append(encode(lower[a:b].decode()), end).astype(np.int32) for a, b in pairwise(offsets.tolist())]
 
 
 def _end_id(path: str) -> int:
     return int(token_encoder(path)("<|endoftext|>")[0])
 
 
-@dataclass
-class TrainedModel:
-    """The model without pairs of its own, and the count of every pair of the training texts."""
-
-    attention: AttentionModel
-    pairs: DataFrame
-
-
-def _count_pairs(documents: DataFrame, path: str) -> DataFrame:
+def _count_subwords(texts: DataFrame, path: str) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(_end_id(path) + 1, np.int64)
         for _, data, offsets in text_blocks(batches):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _pairs(list(_subwords(path, data, offsets)), _end_id(path) + 1))], ["pair", "seen"])
+            seen += np.bincount(np.concatenate(_subwords(path, data, offsets)), minlength=len(seen))
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["subword", "seen"])
+
+    each = texts.mapInArrow(run, "subword long, seen long").groupBy("subword").agg(F.sum("seen").alias("seen")).toArrow()
+    return np.bincount(each.column("subword").to_numpy(), each.column("seen").to_numpy(), _end_id(path) + 1)
 
-    found = documents.select(F.col("text").cast("string")).mapInArrow(run, "pair long, seen long")
-    return written(found.groupBy("pair").agg(F.sum("seen").alias("seen")), "subword-pairs")
 
+_VALUES = [f"v{k}" for k in range(WIDTH)]
 
-def _count_classes(pairs: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often, and with how many different subwords, each class followed each subword."""
-    shared, size = pairs.sparkSession.sparkContext.broadcast(classes), len(classes)
+
+def _train_round(model: AttentionModel, texts: DataFrame, path: str) -> AttentionModel:
+    """Train one learner on each partition; each row of weights becomes the mean over the learners, by how much they learned about it."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pair = batch.column("pair").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(pair // size * CLASSES + shared.value[pair % size]), batch.column("seen")], ["group", "seen"])
+        old = shared.value
+        new = train_attention(old, (_subwords(path, data, offsets) for _, data, offsets in text_blocks(batches)))
+        for name, weights in new.weights.items():
+            learned = new.squares[name] - old.squares[name]
+            rows = np.flatnonzero(learned > 0)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), pa.array(rows), pa.array(learned[rows]),
+                                              *(pa.array(weights[rows, k]) for k in range(WIDTH))], ["name", "row", "learned", *_VALUES])
+
+    found = texts.mapInArrow(run, ", ".join(["name string, row long, learned float", *(f"{v} float" for v in _VALUES)]))
+    means = found.groupBy("name", "row").agg(F.avg("learned").alias("learned"), *((F.sum(F.col(v) * F.col("learned")) / F.sum("learned")).alias(v) for v in _VALUES))
+    model, means = model.copy(), means.toPandas()
+    for name, part in means.groupby("name"):
+        model.weights[name][part["row"]] = part[_VALUES]
+        model.squares[name][part["row"]] += part["learned"]
+    shared.unpersist()
+    return model
 
-    found = pairs.mapInArrow(run, "group long, seen long").groupBy("group").agg(F.sum("seen").alias("seen"), F.count(F.lit(1)).alias("kinds")).toArrow()
-    group = found.column("group").to_numpy()
-    return tuple(np.bincount(group, found.column(n).to_numpy(), size * CLASSES) for n in ("seen", "kinds"))
 
+def learn_attention(documents: DataFrame, tokenizer_path: str, *, learn_from: Column | None = None,
+                    learner_bytes: int = LEARNER_BYTES) -> AttentionModel:
+    """Train the model on every document with text, or on those that ``learn_from`` marks.
 
-def learn_attention(documents: DataFrame, tokenizer_path: str, *, id_col: str = "doc_id", learn_from: Column | None = None,
-                    max_texts: int = MAX_TRAINING_TEXTS) -> TrainedModel:
-    """Count subwords and their pairs over all documents with text; fit the attention weights on them, or on
-    about ``max_texts`` of them chosen by a hash of the id."""
+    Repeated rows count as often as they occur. Without any text, all subwords
+    are equally likely. The weights have a fixed size, whatever the input's.
+    """
     known = documents.where(F.length("text") > 0)
     if learn_from is not None:
         known = known.where(learn_from)
-    pairs, size = _count_pairs(known, tokenizer_path), _end_id(tokenizer_path) + 1
-    each = pairs.groupBy((F.col("pair") % size).alias("subword")).agg(F.sum("seen").alias("seen")).toArrow()
-    counts = np.bincount(each.column("subword").to_numpy(), each.column("seen").to_numpy(), size)
-    classes = split_classes(counts)
-    share = min(1.0, max_texts / max(known.count(), 1))
-    rows = known.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) < int(share * (1 << 30))).select(
-        F.col(id_col).cast("string").alias("id"), F.col("text").cast("string")).orderBy("id", "text").toArrow()
-    texts = [ids for _, data, offsets in text_blocks(rows.to_batches()) for ids in _subwords(tokenizer_path, data, offsets)]
-    return TrainedModel(train_attention(model_of_counts(counts, classes, *_count_classes(pairs, classes)), texts), pairs)
-
-
-_BLOCK = ("block long, n_tokens array<long>, subwords array<int>, n_subwords array<int>, words array<long>, learned array<int>, "
-          "size array<int>, word array<int>, times array<int>")
-
-
-def _lists(*columns: np.ndarray) -> list[pa.Array]:
-    return [pa.array([c], pa.list_(pa.from_numpy_dtype(c.dtype))) for c in columns]
-
-
-def _text_blocks(documents: DataFrame, path: str) -> DataFrame:
-    """One row for each block of documents: subwords, distinct words, and how often each text has which."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nth = TaskContext.get().partitionId() << 32
-        for rows, data, offsets in text_blocks(batches, max_bytes=BLOCK_BYTES):
-            words = Words(data, offsets)
-            distinct, which = np.unique(words.hashes(), return_inverse=True)
-            pairs, times = np.unique(words.text() * max(len(distinct), 1) + which, return_counts=True)
-            text, word = pairs // max(len(distinct), 1), pairs % max(len(distinct), 1)
-            learn = rows.column("learn").to_numpy(zero_copy_only=False).astype(bool)
-            subwords = list(_subwords(path, data, offsets))
-            learned = np.bincount(word, times * learn[text], len(distinct)).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("id"))
-            flags = pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("learn"))
-            yield pa.RecordBatch.from_arrays([
-                ids, flags, pa.array([nth]), *_lists(words.count.astype(np.int64) + 1, np.concatenate(subwords).astype(np.int32),
-                                                     np.array([len(x) for x in subwords], np.int32), distinct.view(np.int64), learned,
-                                                     np.bincount(text, minlength=rows.num_rows).astype(np.int32), word.astype(np.int32), times.astype(np.int32))],
-                ["id", "learn", *(part.split()[0] for part in _BLOCK.split(", "))])
-            nth += 1
-
-    kinds = [T.StructField(n, T.ArrayType(documents.schema[n].dataType)) for n in ("id", "learn")]
-    return documents.mapInArrow(run, T.StructType([*kinds, *T.StructType.fromDDL(_BLOCK)]))
+    # Numbers, not ids or texts, deal out the rows: equal rows must not meet in one learner.
+    place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 20)) / (1 << 20)
+    texts = known.select(F.col("text").cast("string"), place.alias("place"))
+    model = untrained(_count_subwords(texts.select("text"), tokenizer_path))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rounds = ROUNDS if size > learner_bytes else (0.0, 1.0)
+    for low, high in pairwise(rounds) if size else ():
+        part = texts.where((F.col("place") >= low) & (F.col("place") < high)).select("text")
+        model = _train_round(model, part.repartition(max(1, round(size * (high - low) / learner_bytes))), tokenizer_path)
+    return model
 
 
-def _pair_counts(blocks: DataFrame, pairs: DataFrame, vocabulary: int) -> DataFrame:
-    """For each block, those of its pairs of subwords that the training texts have, and their counts."""
+def _word_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found, _ = _pairs([batch.column("subwords")[row].values.to_numpy()], vocabulary)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), batch.column("block")[row].as_py())), pa.array(found)], ["block", "pair"])
+        for _, data, offsets in text_blocks(batches):
+            found, times = np.unique(Words(data, offsets).hashes(), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "count"])
 
-    asked = blocks.select("block", "subwords").mapInArrow(run, "block long, pair long")
-    return asked.join(pairs, "pair").groupBy("block").agg(F.collect_list("pair").alias("pair"), F.collect_list("seen").alias("seen"))
+    return written(texts.mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
 
-def score_texts(documents: DataFrame, model: TrainedModel, tokenizer_path: str, *, id_col: str = "doc_id",
-                learn_from: Column | None = None) -> DataFrame:
+def score_texts(documents: DataFrame, model: AttentionModel, tokenizer_path: str, *, id_col: str = "doc_id",
+                learn_from: Column | None = None, common_words: int = COMMON_WORDS) -> DataFrame:
     """Score every whole text by the attention model and by the frequencies of its words.
 
     Returns ``id_col``, n_tokens (words and one end), n_known (those that the
     training texts have), train_tokens, base_score (sum of the tokens' smoothed
     log10 frequencies) and score (log10 probability by the model). ``learn_from``
     marks the rows whose words are counted. A null or empty text is an end alone.
+    Repeated rows, and rows without an id, are scored one by one.
     """
-    learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
-    docs = documents.select(F.col(id_col).alias("id"), learn.alias("learn"), F.col("text").cast("string"))
-    blocks = written(_text_blocks(docs, tokenizer_path), "text-blocks")
-    counts = written(blocks.select(F.explode(F.arrays_zip("words", "learned")).alias("x")).select("x.words", "x.learned").where("learned > 0")
-                     .groupBy("words").agg(F.sum("learned").alias("count")), "word-counts")
-    ends = blocks.agg(F.sum(F.size(F.filter("learn", lambda x: x))).alias("n")).first()["n"] or 0
-    totals = counts.agg(F.sum("count").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    tokens, types = (totals["n"] or 0) + ends, totals["v"] + (ends > 0)
-    base = float(np.log10(tokens + types + 1))
-
-    asked = blocks.select("block", F.posexplode("words").alias("at", "words"))
-    answers = asked.join(counts, "words").groupBy("block").agg(F.collect_list("at").alias("at"), F.collect_list("count").alias("count"))
-
-    shared = documents.sparkSession.sparkContext.broadcast(model.attention)
+    docs = documents.select(F.col(id_col).alias("id"), F.col("text").cast("string"))
+    learned = (documents if learn_from is None else documents.where(learn_from)).select(F.col("text").cast("string"))
+    counts, ends = _word_counts(learned), learned.count()
+    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    tokens = totals["n"] + ends
+    base = float(np.log10(tokens + totals["v"] + (ends > 0) + 1))
+    common = counts.orderBy(F.desc("count"), "word").limit(common_words).orderBy("word").toArrow()
+    spark = documents.sparkSession.sparkContext
+    shared = spark.broadcast((model, common.column("word").to_numpy(), common.column("count").to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = shared.value.tables()
-        for batch in batches:
-            for row in range(batch.num_rows):
-                column = {n: batch.column(n)[row].values for n in batch.schema.names if n != "block"}
-                value = {n: c.to_numpy(zero_copy_only=False) if c is not None else np.zeros(0, np.int64) for n, c in column.items() if n not in ("id", "learn")}
-                count = np.zeros(int(value["word"].max(initial=-1)) + 1, np.int64)
-                count[value["at"]] = value["count"]
-                found, times, n = count[value["word"]], value["times"], len(column["id"])
-                text = np.repeat(np.arange(n), value["size"])
-                order = np.argsort(value["pair"])
-                known = replace(shared.value, neighbours=value["pair"][order], times=value["seen"][order])
-                score = log10_probabilities(known, tables, np.split(value["subwords"].astype(np.int64), np.cumsum(value["n_subwords"])[:-1]))
-                yield pa.RecordBatch.from_arrays([
-                    column["id"], pa.array(value["n_tokens"]), pa.array(np.bincount(text, times * (found > 0), n).astype(np.int64) + (ends > 0)),
-                    pa.array(np.full(n, tokens)), pa.array(np.bincount(text, times * np.log10(found + 1), n) + np.log10(ends + 1) - base * value["n_tokens"]),
-                    pa.array(score)], [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    joined = blocks.drop("learn", "words", "learned").join(answers, "block", "left").join(
-        _pair_counts(blocks, model.pairs, len(model.attention.share)), "block", "left")
-    return joined.mapInArrow(run, T.StructType([
-        T.StructField(id_col, docs.schema["id"].dataType), *T.StructType.fromDDL("n_tokens long, n_known long, train_tokens long, base_score double, score double")]))
+        model, known, times_known = shared.value
+        tables, row = model.tables(), TaskContext.get().partitionId() << 40
+        for rows, data, offsets in text_blocks(batches):
+            words, n = Words(data, offsets), rows.num_rows
+            distinct, which = np.unique(words.hashes().view(np.int64), return_inverse=True)
+            at = np.searchsorted(known, distinct)
+            seen = np.append(times_known, 0)[at] * (np.append(known, 0)[at] == distinct)
+            pairs, times = np.unique(words.text() * max(len(distinct), 1) + which, return_counts=True)
+            text, word = np.divmod(pairs, max(len(distinct), 1))
+            found, rare = seen[word], seen[word] == 0
+            cuts = pa.array(np.searchsorted(text[rare], np.arange(n + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                rows.column("id"), pa.array(np.arange(row, row + n)), pa.array(words.count.astype(np.int64) + 1),
+                pa.array(np.bincount(text, times * (found > 0), n).astype(np.int64) + (ends > 0)),
+                pa.array(np.bincount(text, times * np.log10(found + 1), n) + np.log10(ends + 1) - base * (words.count + 1)),
+                pa.array(log10_probabilities(model, tables, _subwords(tokenizer_path, data, offsets))),
+                pa.ListArray.from_arrays(cuts, pa.array(distinct[word[rare]])), pa.ListArray.from_arrays(cuts, pa.array(times[rare]))],
+                ["id", "row", "n_tokens", "n_known", "base_score", "score", "word", "times"])
+            row += n
+
+    scored = written(docs.mapInArrow(run, T.StructType([docs.schema["id"], *T.StructType.fromDDL(
+        "row long, n_tokens long, n_known long, base_score double, score double, word array<long>, times array<long>")])), "text-scores")
+    asked = scored.select("row", F.explode(F.arrays_zip("word", "times")).alias("x")).select("row", "x.word", "x.times")
+    rare = asked.join(counts, "word").groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("gain"))
+    return scored.drop("word", "times").join(rare, "row", "left").select(
+        F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), "score")

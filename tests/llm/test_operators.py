@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starshrink.llm import outliers
-from starshrink.llm.attention_lm import fit_attention, learn_attention, log10_probabilities, score_texts
+from starshrink.llm.attention_lm import learn_attention, log10_probabilities, score_texts, train_attention, untrained
 from starshrink.llm.decontamination import benchmark_overlap
 from starshrink.llm.language import identify_language, learn_languages
 from starshrink.llm.outliers import judge_quality
@@ -23,7 +23,6 @@ from starshrink.llm.sharding import assign_shards
 from starshrink.llm.simhash import near_copies
 from starshrink.llm.staging import written
 from starshrink.llm.token_counts import count_tokens
-from starshrink.llm.tokens import token_encoder
 from starshrink.llm.toxicity import learn_toxicity, score_toxicity
 from starshrink.llm.url_filter import judge_urls
 
@@ -220,8 +219,9 @@ def test_every_language_has_a_threshold_from_all_labelled_documents(spark):
 
 def test_subword_probabilities_sum_to_one_and_follow_the_training_texts():
     vocabulary = 30
-    model = fit_attention([np.array([3, 4, 5, 6, 29])] * 50 + [np.array([7, 29]), np.array([29])], vocabulary)
-    for start in ([], [3], [3, 4, 5, 6] * 5, [11]):
+    seen = [np.array([3, 4, 5, 6, 29])] * 50 + [np.array([7, 29]), np.array([29])]
+    model = train_attention(untrained(np.bincount(np.concatenate(seen), minlength=vocabulary)), [seen] * 20)
+    for start in ([], [3], [3, 4, 5, 6] * 5, [11] * 70, list(range(29)) * 9):
         known = 10**log10_probabilities(model, model.tables(), [np.array(start)])[0] if start else 1.0
         longer = 10**log10_probabilities(model, model.tables(), [np.array([*start, i]) for i in range(vocabulary)])
         assert longer.sum() == pytest.approx(known, rel=1e-3)
@@ -229,20 +229,40 @@ def test_subword_probabilities_sum_to_one_and_follow_the_training_texts():
     assert likely > odd + 2
 
 
-def test_pairs_of_all_training_texts_count(spark):
-    # Made-up phrases, each in documents of its own.
-    rows = [(i, f"{'red green blue' if i % 2 else 'one two three'} {i}") for i in range(60)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    few, every = (learn_attention(docs, tokenizer_file(), max_texts=n) for n in (2, 60))
-    total = sum(len(token_encoder(tokenizer_file())(t)) + 1 for _, t in rows)
-    assert few.pairs.agg(F.sum("seen")).first()[0] == every.pairs.agg(F.sum("seen")).first()[0] == total
-    assert np.array_equal(few.attention.share, every.attention.share) and np.array_equal(few.attention.followed, every.attention.followed)
+def test_attention_knows_a_text_by_what_stood_far_back():
+    # Made-up ids: every text has one of two marks, among noise.
+    rng = np.random.default_rng(4)
+    texts = [np.where(rng.random(60) < 0.2, 2 + k % 2, rng.integers(4, 8, 60)) for k in range(2000)]
+    model = train_attention(untrained(np.bincount(np.concatenate(texts), minlength=8)), [texts] * 2)
+    noise = rng.integers(4, 8, 20)
+    for mark, other in ((2, 3), (3, 2)):
+        before = [4, mark, 5, mark, 6, 7, mark, *noise]
+        right, wrong = log10_probabilities(model, model.tables(), [np.array([*before, mark]), np.array([*before, other])])
+        assert right > wrong + 0.5
+
+
+def test_learners_side_by_side_beat_word_frequencies_on_unseen_texts(spark):
+    # Made-up texts in which each word but the first follows from the one before it, most of the time.
+    rng = random.Random(8)
+    words = ["red", "green", "blue", "one", "two", "three", "north", "south", "east", "west"]
+
+    def text():
+        at = [rng.randrange(len(words))]
+        for _ in range(150):
+            at.append((at[-1] + 1) % len(words) if rng.random() < 0.9 else rng.randrange(len(words)))
+        return " ".join(words[k] for k in at)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(1200)], "doc_id long, text string").repartition(3)
+    learn = F.col("doc_id") % 6 != 0
+    model = learn_attention(docs, tokenizer_file(), learn_from=learn, learner_bytes=200_000)
+    scores = score_texts(docs, model, tokenizer_file(), learn_from=learn).where(~learn).agg(F.sum("score"), F.sum("base_score")).first()
+    assert scores[0] > 0.7 * scores[1]
 
 
 def test_word_frequencies_equal_plain_counts(docs, texts):
     learn = F.col("doc_id") % 3 != 0
     model = learn_attention(docs, tokenizer_file(), learn_from=learn)
-    got = {r.doc_id: r for r in score_texts(docs, model, tokenizer_file(), learn_from=learn).collect()}
+    got, joined = ({r.doc_id: r for r in score_texts(docs, model, tokenizer_file(), learn_from=learn, common_words=n).collect()} for n in (1 << 17, 20))
     counts: dict[str | None, int] = {}
     for i, text in enumerate(texts):
         for w in [*_words(text), None] if i % 3 else []:
@@ -253,6 +273,7 @@ def test_word_frequencies_equal_plain_counts(docs, texts):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(c), sum(x > 0 for x in c), total)
         assert got[i].base_score == pytest.approx(sum(np.log10((x + 1) / (total + len(counts) + 1)) for x in c))
         assert got[i].score < 0
+        assert joined[i].n_known == got[i].n_known and joined[i].base_score == pytest.approx(got[i].base_score)
 
 
 def test_empty_tables(docs, spark):
@@ -260,4 +281,6 @@ def test_empty_tables(docs, spark):
     bench = spark.createDataFrame([], "item_id string, text string")
     assert near_copies(none).isEmpty() and assign_shards(none).isEmpty() and judge_quality(none).isEmpty()
     assert benchmark_overlap(none, bench).isEmpty() and pack_documents(none, tokenizer_file()).isEmpty()
+    model = learn_attention(none, tokenizer_file())
+    assert score_texts(none, model, tokenizer_file()).isEmpty() and score_texts(docs, model, tokenizer_file(), learn_from=F.lit(False)).count() == docs.count()
     assert {r.lang_pred for r in identify_language(docs, learn_languages(none)).collect()} == {"und"}
