@@ -10,7 +10,9 @@ Texts are cut into chunks at starts of words. A chunk can only be entered fresh
 or with a space carried over, so its effect is a map from two entry states to
 exit states and counts. The maps compose associatively; a parallel prefix scan
 gives every chunk's true entry state, and all chunks of many texts are read in
-step as array operations.
+step as array operations. Long stretches without spaces are cut as well, where a
+few characters nearly always tell the state; each such state is checked against
+the one that the characters before it lead to, and read again if it differs.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ from starshrink.llm.staging import beside
 from starshrink.llm.tokens import SPLIT, vocabulary
 
 CHUNK = 192
+#: Characters read ahead of a cut inside a word, to find the state there.
+LOOKBACK = 16
+#: How often all pieces with a wrong entry state are read again at once, before they are read one after another.
+RETRIES = 4
 #: Transitions kept by a worker; beyond it, compilation starts afresh.
 MAX_TRANSITIONS = 3_000_000
 FRESH, CARRY = 0, 1
@@ -56,6 +62,7 @@ class Merges:
         self.ids = ranks
         self.starts = {t[:n] for t in ranks for n in range(1, len(t))}
         self.pairs: dict[tuple[bytes | None, bytes], bool] = {}
+        self.pushed: dict[tuple[Suffixes, int], tuple[Suffixes, int]] = {}
 
     def count(self, piece: bytes) -> int:
         return len(self.encoding._encode_single_piece(piece))
@@ -71,9 +78,12 @@ class Merges:
         """Add bytes: the suffixes that stay open, and the change in the number of tokens."""
         change = 0
         for byte in added:
-            longer = [(s + bytes((byte,)), before, n) for s, before, n in suffixes]
-            token, now = next((s, n + 1) for s, before, n in longer if s in self.ids and self.follows(before, s))
-            suffixes = (*((s, before, n - now) for s, before, n in longer if s in self.starts), (b"", token, 0))
+            key = suffixes, byte
+            if key not in self.pushed:
+                longer = [(s + bytes((byte,)), before, n) for s, before, n in suffixes]
+                token, now = next((s, n + 1) for s, before, n in longer if s in self.ids and self.follows(before, s))
+                self.pushed[key] = (*((s, before, n - now) for s, before, n in longer if s in self.starts), (b"", token, 0)), now
+            suffixes, now = self.pushed[key]
             change += now
         return suffixes, change
 
@@ -86,6 +96,7 @@ class Transducer:
         self.reset()
 
     def reset(self) -> None:
+        self.merges.pushed.clear()
         self.numbers: dict[tuple, int] = {("fresh",): FRESH, ("carry",): CARRY}
         self.states: list[tuple] = [("fresh",), ("carry",)]
         #: Where a state leads when a word follows, and what that adds to the count.
@@ -193,7 +204,54 @@ class Transducer:
         return np.bincount(text, counts[np.arange(len(text)), entry], len(offsets) - 1).astype(np.int64)
 
     def _maps(self, chars: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exit state and token count of each chunk for either entry state."""
+        """Exit state and token count of each chunk for either entry state; long chunks are read in pieces."""
+        long = ends - begins >= 4 * CHUNK
+        heads = np.where(long, begins + CHUNK, ends)
+        exits, counts = self._read(chars, begins, heads)
+        agreed = exits[:, 0] == exits[:, 1]
+        whole, cut = np.flatnonzero(long & ~agreed), np.flatnonzero(long & agreed)
+        if len(whole):
+            exits[whole], counts[whole] = self._read(chars, begins[whole], ends[whole])
+        if len(cut):
+            last, more = self._follow(chars, exits[cut, 0], heads[cut], ends[cut])
+            exits[cut], counts[cut] = last[:, None], counts[cut] + more[:, None]
+        return exits, counts
+
+    def _follow(self, chars: np.ndarray, entry: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exit state and token count of long stretches whose entry states are known."""
+        pieces = -(-(ends - begins) // CHUNK)
+        stretch, first = np.repeat(np.arange(len(begins)), pieces), np.cumsum(pieces) - pieces
+        at = begins[stretch] + (np.arange(len(stretch)) - first[stretch]) * CHUNK
+        stop = np.minimum(at + CHUNK, ends[stretch])
+        states, _ = self._run(chars, np.full(len(at), FRESH, np.int64), at - LOOKBACK, at)
+        states[first] = entry
+        exits, counts = self._run(chars, states, at, stop)
+        tries = 0
+        while True:
+            wrong = states[1:] != exits[:-1]
+            wrong[first[1:] - 1] = False
+            again = np.flatnonzero(wrong) + 1
+            if not len(again):
+                return exits[first + pieces - 1], np.add.reduceat(counts, first)
+            if tries >= RETRIES:
+                again = again[np.unique(stretch[again], return_index=True)[1]]
+            states[again] = exits[again - 1]
+            exits[again], counts[again] = self._run(chars, states[again], at[again], stop[again])
+            tries += 1
+
+    def _run(self, chars: np.ndarray, states: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exit state and change in count of each piece, entered in its state."""
+        order = np.argsort(begins - ends, kind="stable")
+        at, sizes, now, counts = begins[order], (ends - begins)[order], states[order], np.zeros(len(order), np.int64)
+        for place in range(int(sizes[0])):
+            n = int(np.searchsorted(-sizes, -place, "left"))
+            now[:n], change = self.step(now[:n], chars[at[:n] + place])
+            counts[:n] += change
+        back = np.argsort(order)
+        return now[back], counts[back]
+
+    def _read(self, chars: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exit state and token count of each chunk, read from both entry states."""
         order = np.argsort(begins - ends, kind="stable")
         at, sizes = begins[order], (ends - begins)[order]
         states, counts = np.full(len(at), FRESH, np.int64), np.zeros(len(at), np.int64)

@@ -102,6 +102,17 @@ def test_tokens_are_counted_and_packed_as_the_library_encodes(docs, texts):
     assert max(ends.values()) <= 256
 
 
+def test_long_stretches_without_spaces_are_counted_as_the_library_encodes(spark):
+    # Made-up texts: runs of one character, of few and of many, some with spaces or apostrophes far apart.
+    rng, library = random.Random(6), Tokenizer.from_file(tokenizer_file())
+    letters = ["a", "ab", "ab'", "=", " ", "\n ", "12", "theingon", "é日本語", "".join(map(chr, range(0x4E00, 0x5200))), "日'slé 🙂"]
+    rows = [(k, "".join(rng.choices(x, k=n)) + y) for k, (x, n, y) in enumerate(
+        (x, rng.randint(700, 5000), y) for x in letters for y in ("", " end", "".join(rng.choices(letters[-2], k=2000))))]
+    rows.append((len(rows), "".join(t for _, t in rows)))
+    counts = {r.doc_id: r.n_tokens for r in count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file()).collect()}
+    assert counts == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in rows}
+
+
 def test_packing_keeps_every_capacity():
     plan = plan_sequences({7: 5, 3: 9, 1: 4}, max_tokens=10, max_pieces=2, max_cost=60)
     held: dict[int, list[int]] = {}
