@@ -11,21 +11,19 @@ held-out user or movie is unseen and no row is lost.
 How it runs on Spark, without ever sorting a stratum in one task:
 
 1. Only the four rating columns take part; titles, genres and years follow from
-   them and are joined to the result. Identical rows are interchangeable, so they
-   are first aggregated to distinct rows with a copy count ``c``. A group of
-   copies, however large, becomes one row, combined map-side before the shuffle.
-2. Each row carries the first 60 bits of its hash as an integer. A histogram of
+   them and are joined to the result. Rows carry a copy count ``c``. Identical rows
+   are interchangeable, but need not be gathered: they have the same hash.
+2. Each row carries the first 24 bits of its hash as an integer. A histogram of
    copies over the first 12 bits (at most 4096 buckets a stratum) tells in which
    bucket the ceil(n/10)-th row falls. While such a bucket holds many rows, a
    further histogram over the next 12 bits narrows it. Rows before the bucket are
-   all sampled, rows after it none.
-3. Only the rows of the boundary bucket are ranked by their whole hash, with a
-   running sum of copies, to take the exact remainder. At most one distinct row
-   per stratum has only some of its copies taken.
-4. The repair joins the sampled rows to the distinct users and movies of the
-   rows that keep at least one unsampled copy.
-
-The result is per distinct row: ``take`` copies sampled and ``held`` copies
+   all sampled, rows after it none, so they are decided where they lie.
+3. Only the rows of the boundary bucket are gathered, copies as one row, and ranked
+   by their whole hash, with a running sum of copies, to take the exact remainder.
+   At most one distinct row per stratum has only some of its copies taken.
+4. The repair looks up the few users and movies of which no copy is left unsampled.
+
+The result is per counted row: ``take`` copies sampled and ``held`` copies
 still held out after the repair. ``expand`` turns counts back into rows.
 """
 
@@ -39,18 +37,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starshrink.functions import split_hash
-from starshrink.operators.ordering import positions
+from starshrink.operators.ordering import CHUNK, positions
 from starshrink.sources.tables import RATING_COLUMNS
-from starshrink.workspace import checkpoint_root
+from starshrink.workspace import checkpoint_root, in_parallel, written
 
 Materialize = Callable[[DataFrame], DataFrame]
 
 PERCENTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-# Leading bits of the hash that rows carry (15 hex digits), and how many a histogram looks at.
-HASH_BITS, STEP_BITS = 60, 12
+# Leading bits of the hash that rows carry (6 hex digits), and how many a histogram looks at.
+HASH_BITS, STEP_BITS = 24, 12
 # A boundary bucket with more distinct rows than this is narrowed before it is ranked.
 RANKED_ROWS = 100_000
 HOLDOUT_FRACTION_DENOMINATOR = 10
+# Columns that count copies of a row.
+_COUNTS = ("c", "take1", "held1", "d")
 
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> DataFrame:
@@ -58,6 +58,11 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> D
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("c"))
 
 
+def single_rows(rows: DataFrame, columns: Sequence[str] = RATING_COLUMNS) -> DataFrame:
+    """Each row as it lies, as one copy: what ``distinct_rows`` returns, without gathering the copies."""
+    return rows.select(*columns, F.lit(1).cast("bigint").alias("c"))
+
+
 def rating_breaks(counted: DataFrame, weight: str = "c") -> list[float]:
     """Distinct exact, interpolated quartiles of rating, copies counted (one small job).
 
@@ -94,7 +99,7 @@ def _whole_hash(salt: str) -> Column:
 def with_hashes(counted: DataFrame, salts: Sequence[str]) -> DataFrame:
     """Add the leading hash bits of one or more levels, so one pass hashes every row once."""
     return counted.withColumns({
-        hash_column(salt): F.conv(F.substring(_whole_hash(salt), 1, HASH_BITS // 4), 16, 10).cast("bigint") for salt in salts})
+        hash_column(salt): F.conv(F.substring(_whole_hash(salt), 1, HASH_BITS // 4), 16, 10).cast("int") for salt in salts})
 
 
 class Boundary(NamedTuple):
@@ -157,11 +162,21 @@ def sample_counts(counted: DataFrame, salt: str, weight: str = "c", materialize:
     low, copies = _per_stratum(found, "low"), F.col(weight).cast("bigint")
     within = (F.col(hashed) >= low) & (F.col(hashed) < low + (1 << shift))
     outside = rows.where(~within).withColumn("take", F.when(F.col(hashed) < low, copies).otherwise(F.lit(0)).cast("bigint"))
-    w_rank = Window.partitionBy("stratum").orderBy("_whole", *RATING_COLUMNS).rowsBetween(Window.unboundedPreceding, 0)
+    # The counts of equal rows add up; what else a row carries tells rows apart.
+    counts = [c for c in rows.columns if c in _COUNTS or c == weight]
+    others = [c for c in rows.columns if c not in counts]
+    inside = rows.where(within).groupBy(*others).agg(*(F.sum(c).cast(rows.schema[c].dataType).alias(c) for c in counts))
+    w_rank = Window.partitionBy("stratum").orderBy("_whole", *others).rowsBetween(Window.unboundedPreceding, 0)
     before_row = F.sum(copies).over(w_rank) - copies
-    inside = rows.where(within).withColumn("_whole", _whole_hash(salt)).withColumn(
+    ranked = inside.withColumn("_whole", _whole_hash(salt)).withColumn(
         "take", F.greatest(F.lit(0), F.least(copies, _per_stratum(found, "need") - before_row)).cast("bigint"))
-    return outside.unionByName(inside.drop("_whole")).drop(hashed), breaks
+    return outside.unionByName(written(ranked.drop("_whole"), "split-boundary")).drop(hashed), breaks
+
+
+def _without_rest(sampled: DataFrame, key: str, weight: str) -> DataFrame:
+    """The users or movies of which every copy is sampled."""
+    kept = F.max((F.col(weight) > F.col("take")).cast("int"))
+    return written(sampled.groupBy(key).agg(kept.alias("_kept")).where("_kept = 0").select(key), f"split-{key}")
 
 
 def repair(sampled: DataFrame, weight: str = "c") -> DataFrame:
@@ -170,20 +185,15 @@ def repair(sampled: DataFrame, weight: str = "c") -> DataFrame:
     A sampled row stays held out only when its user and its movie each occur
     in a row that keeps an unsampled copy; the two keys are checked separately.
     """
-    rest = sampled.where(F.col(weight) > F.col("take"))
-    users = rest.select("user_id").distinct().withColumn("_user_ok", F.lit(True))
-    movies = rest.select("movie_id").distinct().withColumn("_movie_ok", F.lit(True))
-    picked = sampled.where(F.col("take") > 0).join(users, "user_id", "left").join(movies, "movie_id", "left")
-    ok_user = F.col("_user_ok").isNotNull()
-    ok_movie = F.col("_movie_ok").isNotNull()
-    picked = picked.withColumns({
-        "held": F.when(ok_user & ok_movie, F.col("take")).otherwise(F.lit(0)).cast("bigint"),
-        "cause": F.when(~ok_user & ~ok_movie, F.lit("both"))
-        .when(~ok_user, F.lit("user")).when(~ok_movie, F.lit("movie")),
-    }).drop("_user_ok", "_movie_ok")
-    unpicked = sampled.where(F.col("take") == 0).withColumns({
-        "held": F.lit(0).cast("bigint"), "cause": F.lit(None).cast("string")})
-    return picked.unionByName(unpicked)
+    users, movies = in_parallel(*(lambda key=key: _without_rest(sampled, key, weight) for key in ("user_id", "movie_id")))
+    found = (sampled.join(users.withColumn("_user_gone", F.lit(True)), "user_id", "left")
+             .join(movies.withColumn("_movie_gone", F.lit(True)), "movie_id", "left"))
+    no_user = F.col("_user_gone").isNotNull() | F.col("user_id").isNull()
+    no_movie = F.col("_movie_gone").isNotNull() | F.col("movie_id").isNull()
+    return found.withColumns({
+        "held": F.when(no_user | no_movie, F.lit(0)).otherwise(F.col("take")).cast("bigint"),
+        "cause": F.when(F.col("take") > 0, F.when(no_user & no_movie, F.lit("both")).when(no_user, F.lit("user")).when(no_movie, F.lit("movie"))),
+    }).drop("_user_gone", "_movie_gone")
 
 
 def split_level(counted: DataFrame, salt: str, weight: str = "c",
@@ -215,18 +225,13 @@ def second_level(first: DataFrame, salt: str, materialize: Materialize = checkpo
     Adds the final copy counts n_validation, n_test and n_train.
     """
     carried = hash_column(salt) in first.columns
-    keep = (lambda df: df) if carried else materialize
-    second, _ = split_level(first.where(F.col("d") > 0), salt, "d", keep)
-    first = first.drop(hash_column(salt))
-    second = second.withColumnsRenamed({"stratum": "s2", "take": "take2", "held": "held2", "cause": "cause2"})
-    no_dev = first.where(F.col("d") == 0).withColumns({
-        "s2": F.lit(None).cast("int"), "take2": F.lit(0).cast("bigint"),
-        "held2": F.lit(0).cast("bigint"), "cause2": F.lit(None).cast("string")})
-    return second.unionByName(no_dev).withColumns({
+    second, _ = split_level(first, salt, "d", (lambda df: df) if carried else materialize)
+    return second.withColumnsRenamed({"take": "take2", "held": "held2", "cause": "cause2"}).withColumns({
+        "s2": F.when(F.col("d") > 0, F.col("stratum")),
         "n_validation": F.col("held1"),
         "n_test": F.col("held2"),
         "n_train": F.col("d") - F.col("held2"),
-    })
+    }).drop("stratum")
 
 
 def nested_counts(counted: DataFrame, outer_salt: str = "1", inner_salt: str = "2") -> DataFrame:
@@ -235,5 +240,7 @@ def nested_counts(counted: DataFrame, outer_salt: str = "1", inner_salt: str = "
 
 
 def expand(counted: DataFrame, count: str) -> DataFrame:
-    """One output row per copy: repeat each row ``count`` times, a large group of copies in many tasks."""
-    return positions(counted, count, "_copy").drop("_copy")
+    """One output row per copy: each row ``count`` times, where it lies, but a large group of copies in many tasks."""
+    n, columns = F.col(count), [c for c in counted.columns if c != count]
+    few = counted.where((n > 0) & (n <= CHUNK)).select(*columns, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_copy"))
+    return few.unionByName(positions(counted.where(n > CHUNK), count, "_copy").withColumn("_copy", F.lit(1))).drop("_copy")

@@ -2,10 +2,10 @@
 
 The split works on the four rating columns; titles, genres and years are joined
 to its result. The nested split runs as stages in a run folder: clean ratings and
-quarantine, catalogue, distinct ratings with copy counts and hashes, the split
-counts of both levels, the rows by part, and the four CSV partition files (dev,
-validation, train, test). A restart with the same ``run_dir`` reuses every
-finished stage, so it never re-splits once the counts are written.
+quarantine, catalogue, ratings with their hashes, the rows by part, and the four
+CSV partition files (dev, validation, train, test), compressed. A restart with the
+same ``run_dir`` reuses every finished stage, so it never re-splits once the rows
+are written.
 """
 
 from __future__ import annotations
@@ -26,11 +26,10 @@ VALIDATION_LEVEL, TEST_LEVEL = "validation", "test"
 
 
 def split_counts(ws: Workspace, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Per distinct rating: copies in validation, test and train, both levels' details; and the catalogue."""
+    """Per rating: copies in validation, test and train, both levels' details; and the catalogue."""
     clean, cat = clean_and_catalogue(ws, data_dir)
-    first = ws.stage("split_level_1", lambda: S.first_level(S.distinct_rows(clean), OUTER_SALT, _keep(ws, "hashed_ratings"),
-                                                            next_salt=INNER_SALT))
-    return ws.stage("split_counts", lambda: S.second_level(first, INNER_SALT)), cat
+    first = S.first_level(S.single_rows(clean), OUTER_SALT, _keep(ws, "hashed_ratings"), next_salt=INNER_SALT)
+    return S.second_level(first, INNER_SALT), cat
 
 
 def _keep(ws: Workspace, name: str):
@@ -53,7 +52,7 @@ def write_split_files(ws: Workspace, rows: DataFrame) -> DataFrame:
     def write(folder: str) -> None:
         files = (("train", ["train"]), ("test", ["test"]), ("validation", ["validation"]), ("dev", ["train", "test"]))
         in_parallel(*[
-            (lambda name=name, parts=parts: write_split_csv(rows.where(F.col("part").isin(parts)), f"{folder}/{name}"))
+            (lambda name=name, parts=parts: write_split_csv(rows.where(F.col("part").isin(parts)), f"{folder}/{name}", compression="gzip"))
             for name, parts in files])
 
     return ws.stage_with("split_files", write, lambda folder: _read_parts(ws, folder))
@@ -69,11 +68,13 @@ def _read_parts(ws: Workspace, folder: str) -> DataFrame:
 
 def nested(ws: Workspace, data_dir: str) -> DataFrame:
     """The whole split job in a run folder; returns the rows with their part, stored by part."""
-    def rows() -> DataFrame:
+    def write(folder: str) -> None:
         counts, cat = split_counts(ws, data_dir)
-        return rows_of(counts, cat, "part", {"train": F.col("n_train"), "test": F.col("n_test"), "validation": F.col("n_validation")})
+        for part in ("train", "test", "validation"):  # one by one, as writing by part would sort all rows
+            copies = counts.select(*RATING_COLUMNS, F.col(f"n_{part}").alias("_n"))
+            analysis_table(S.expand(copies, "_n"), cat).write.parquet(f"{folder}/part={part}")
 
-    stored = ws.stage("split_rows", rows, partition_by=["part"])
+    stored = ws.stage_with("split_rows", write, ws.spark.read.parquet)
     write_split_files(ws, stored)
     return stored.select(*ANALYSIS_COLUMNS, "part")
 

@@ -28,9 +28,9 @@ _CSV_OPTIONS = {
 }
 
 
-def write_split_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows of the analysis schema as one CSV dataset (a folder of parts)."""
-    rows.select(*ANALYSIS_COLUMNS).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(folder)
+def write_split_csv(rows: DataFrame, folder: str, compression: str = "none") -> None:
+    """Write rows of the analysis schema as one CSV dataset (a folder of parts), for example with ``gzip``."""
+    rows.select(*ANALYSIS_COLUMNS).write.mode("errorifexists").options(**_CSV_OPTIONS).csv(folder, compression=compression)
 
 
 def read_split_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import gzip
+import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from starshrink.operators import split as S
 from starshrink.plans.reference_sql import holdout
+from starshrink.plans.splitting import nested_split
+from starshrink.sources.split_files import read_split_csv
 from starshrink.sources.tables import ANALYSIS_COLUMNS, RATING_COLUMNS
 
 COLS = "user_id long, movie_id long, rating double, rated_at long, title string, genres string, rating_year timestamp"
@@ -74,7 +79,6 @@ def test_split_does_not_depend_on_partitioning(spark, sf0001):
 
 
 def test_nested_split_laws(spark, sf0001):
-    from starshrink.plans.splitting import nested_split
     rows = nested_split(spark, sf0001)
     from starshrink.plans.ingest import build_analysis_table
     analysis = build_analysis_table(spark, sf0001)
@@ -89,3 +93,14 @@ def test_nested_split_laws(spark, sf0001):
 
 def test_holdout_sql_is_well_formed():
     assert "row_number() OVER (PARTITION BY stratum ORDER BY h)" in holdout("SELECT 1", "1", "a", "b")
+
+
+def test_split_files_are_compressed_and_complete(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="split-")
+    rows = nested_split(spark, sf0001, run_dir=run)
+    for name, parts in (("train", ["train"]), ("test", ["test"]), ("validation", ["validation"]), ("dev", ["train", "test"])):
+        files = glob.glob(f"{run}/split_files/attempt-*/{name}/part-*")
+        assert files and all(f.endswith(".csv.gz") for f in files)
+        assert all(gzip.open(f, "rt").readline().startswith("user_id,movie_id,rating") for f in files)
+        saved = read_split_csv(spark, files[0].rsplit("/", 1)[0])
+        assert Counter(map(tuple, saved.collect())) == Counter(map(tuple, rows.where(F.col("part").isin(parts)).drop("part").collect()))
