@@ -91,7 +91,7 @@ def split_dev_validation(spark: SparkSession, data_dir: str, run_dir: str | None
     """The analysis rows with part 'validation' (held out) or 'dev'."""
     ws = Workspace(spark, run_dir, "split_dev_validation", data_dir)
     clean, cat = clean_and_catalogue(ws, data_dir)
-    first = ws.stage("split_dev", lambda: S.first_level(S.distinct_rows(clean), OUTER_SALT, _keep(ws, "hashed_for_dev")))
+    first = S.first_level(S.single_rows(clean), OUTER_SALT, _keep(ws, "hashed_for_dev"))
     return rows_of(first, cat, "part", {"validation": F.col("held1"), "dev": F.col("d")})
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starshrink.operators import split as S
 from starshrink.plans.reference_sql import holdout
-from starshrink.plans.splitting import nested_split
+from starshrink.plans.splitting import nested_split, split_dev_validation
 from starshrink.sources.split_files import read_split_csv
 from starshrink.sources.tables import ANALYSIS_COLUMNS, RATING_COLUMNS
 
@@ -104,3 +104,12 @@ def test_split_files_are_compressed_and_complete(spark, sf0001):
         assert all(gzip.open(f, "rt").readline().startswith("user_id,movie_id,rating") for f in files)
         saved = read_split_csv(spark, files[0].rsplit("/", 1)[0])
         assert Counter(map(tuple, saved.collect())) == Counter(map(tuple, rows.where(F.col("part").isin(parts)).drop("part").collect()))
+
+
+def test_dev_split_stores_no_second_copy_of_the_ratings(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="split-")
+    rows = split_dev_validation(spark, sf0001, run_dir=run)
+    stored = [f.rsplit("/", 1)[1] for f in glob.glob(f"{run}/*")]
+    assert not {"split_dev", "split_level_1"} & set(stored) and "hashed_for_dev" in stored
+    nested = nested_split(spark, sf0001).withColumn("part", F.when(F.col("part") == "validation", "validation").otherwise("dev"))
+    assert Counter(map(tuple, rows.collect())) == Counter(map(tuple, nested.collect()))
