@@ -4,19 +4,25 @@ Ten-fold cross-validation and a test year by year both fit one model for each of
 many overlapping sets of training rows. No set is fitted by itself: a movie's
 statistics for all sets come from one pass, as its total less one fold or as a
 running total over the years, and a row counts towards its user's effect once
-for each set that holds it.
+for each set that holds it. For the folds, all rows of a user meet in one task,
+which sums up every set and shrinkage, so only narrow rows are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshrink.workspace import checkpoint_root
+from starshrink.workspace import checkpoint_root, written
 
 FOLDS = 10
+#: Rows whose residuals for all folds and shrinkages are in memory at a time.
+_ROWS_AT_ONCE = 2048
 
 
 def cross_validate(rows: DataFrame, grid: Sequence[float], folds: int = FOLDS) -> DataFrame:
@@ -27,9 +33,9 @@ def cross_validate(rows: DataFrame, grid: Sequence[float], folds: int = FOLDS) -
     and best, one row per grid value; rows whose user or movie is in no other
     fold are left out. The least rmse is best, the least shrinkage among equal.
     """
-    checkpoint_root(rows.sparkSession)
-    rows = rows.select("user_id", "movie_id", "rating", "fold").checkpoint()
-    held = {r["fold"]: (r["s"], r["n"]) for r in rows.groupBy("fold").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")).collect()}
+    rows = written(rows.groupBy("user_id", "movie_id", "rating", "fold").agg(F.count(F.lit(1)).alias("c")), "fold-ratings")
+    sums = F.sum(F.col("rating") * F.col("c")).alias("s"), F.sum("c").alias("n")
+    held = {r["fold"]: (r["s"], r["n"]) for r in rows.groupBy("fold").agg(*sums).collect()}
     total, count = (sum(part[k] for part in held.values()) for k in (0, 1))
     means = []  # of the rows outside each fold
     for fold in range(folds):
@@ -37,37 +43,74 @@ def cross_validate(rows: DataFrame, grid: Sequence[float], folds: int = FOLDS) -
         means.append((total - s) / (count - n) if count > n else 0.0)
 
     # Residual sum and rows of each movie outside each fold: its total less the fold's part.
-    per_fold = rows.groupBy("movie_id", "fold").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
+    per_fold = rows.groupBy("movie_id", "fold").agg(*sums)
     of_fold = ", ".join(f"sum(s) - sum(if(fold = {f}, s, 0)) - {mu!r}D * (sum(n) - sum(if(fold = {f}, n, 0)))" for f, mu in enumerate(means))
     left = ", ".join(f"sum(n) - sum(if(fold = {f}, n, 0))" for f in range(folds))
     movies = per_fold.groupBy("movie_id").agg(F.expr(f"array({of_fold})").alias("sums"), F.expr(f"array({left})").alias("counts"))
-    known = rows.join(movies, "movie_id")
-    mean = F.array(*map(F.lit, means))[F.col("without")]
-
-    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("fold"))).alias("without")
-    training = known.select("user_id", "rating", "sums", "counts", others).select(
-        "user_id", "without", (F.col("rating") - mean).alias("d"), F.col("sums")[F.col("without")].alias("s"), F.col("counts")[F.col("without")].alias("n"))
-    user_sums = _each(grid, "sum(d - s / (n + {lam}))")
-    users = training.groupBy("user_id", "without").agg(F.count(F.lit(1)).alias("rows"), user_sums.alias("left_over"))
-    users = users.select("user_id", F.col("without").alias("fold"), _each(grid, "left_over[{k}] / (rows + {lam})").alias("b_u"))
-
-    tested = known.withColumn("without", F.col("fold")).select(
-        "user_id", "fold", (F.col("rating") - mean).alias("d"), F.col("sums")[F.col("fold")].alias("s"), F.col("counts")[F.col("fold")].alias("n"))
-    errors = _each(grid, "sum(pow(d - s / (n + {lam}) - b_u[{k}], 2))")
-    scored = tested.where("n > 0").join(users, ["user_id", "fold"]).groupBy("fold").agg(F.count(F.lit(1)).alias("n"), errors.alias("sse"))
-    return _cross_validated(scored, grid)
-
-
-def _each(grid: Sequence[float], entry: str) -> Column:
-    """An array with an entry for each grid value, from SQL with k for its place and lam for the value."""
-    return F.expr(f"array({', '.join(entry.format(k=k, lam=f'{float(lam)!r}D') for k, lam in enumerate(grid))})")
+    known = rows.join(movies, "movie_id").select("user_id", "rating", "fold", "c", "sums", "counts")
+    by_user = known.repartition("user_id").sortWithinPartitions("user_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sse = np.zeros(folds, np.int64), np.zeros((folds, len(grid)))
+        for users in _whole_users(batches):
+            _add_errors(users, np.array(means), np.array(grid, float), n, sse)
+        fold, k = np.indices(sse.shape).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (fold, k, n[fold], sse.ravel())], names=["fold", "k", "n", "sse"])
+
+    scored = by_user.mapInArrow(run, "fold long, k long, n long, sse double").groupBy("fold", "k").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    return _cross_validated(scored.where("n > 0"), grid)
+
+
+def _whole_users(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by user, dealt anew so that no user is cut in two."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        user = batch["user_id"].to_numpy()
+        if waiting and waiting[0]["user_id"][-1].as_py() != user[0]:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+        last = int(np.searchsorted(user, user[-1]))
+        if last:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _add_errors(users: pa.Table, means: np.ndarray, grid: np.ndarray, n: np.ndarray, sse: np.ndarray) -> None:
+    """Predict each row from its user's and its movie's rows in the other folds; add to rows and squared errors by fold."""
+    user, rating, fold, times = (users[c].to_numpy() for c in ("user_id", "rating", "fold", "c"))
+    sums, counts = (pc.list_flatten(users[c]).to_numpy().reshape(len(user), -1) for c in ("sums", "counts"))
+    who = np.concatenate(([0], np.cumsum(user[1:] != user[:-1])))
+    own = np.zeros((who[-1] + 1, len(means)))
+    np.add.at(own, (who, fold), times)
+    others = own.sum(1, keepdims=True) - own
+    left_over = np.zeros((*own.shape, len(grid)))
+    pieces = [slice(low, low + _ROWS_AT_ONCE) for low in range(0, len(user), _ROWS_AT_ONCE)]
+    with np.errstate(divide="ignore", invalid="ignore"):  # rows without others are dropped after
+        for p in pieces:
+            rest = (rating[p, None] - means)[..., None] - sums[p, :, None] / (counts[p, :, None] + grid)
+            rest *= times[p, None, None]
+            rest[np.arange(len(rest)), fold[p]] = 0
+            first = np.flatnonzero(np.concatenate(([True], who[p][1:] != who[p][:-1])))
+            left_over[who[p][first]] += np.add.reduceat(rest, first, 0)
+        for p in pieces:
+            at = np.arange(len(user))[p], fold[p]
+            b_u = left_over[who[p], fold[p]] / (others[who[p], fold[p]][:, None] + grid)
+            error = (rating[p] - means[fold[p]])[:, None] - sums[at][:, None] / (counts[at][:, None] + grid) - b_u
+            known = (counts[at] > 0) & (others[who[p], fold[p]] > 0)
+            np.add.at(n, fold[p][known], times[p][known])
+            np.add.at(sse, fold[p][known], times[p][known, None] * error[known] ** 2)
 
 
 def _cross_validated(scored: DataFrame, grid: Sequence[float]) -> DataFrame:
-    """Sum up the folds' errors (fold, n, sse) by grid value; values stay without errors if no fold has any."""
+    """Sum up the folds' errors (fold, k, n, sse) by grid value, the k-th; values stay without errors if no fold has any."""
     points = scored.sparkSession.createDataFrame([(k, float(lam)) for k, lam in enumerate(grid)], "k int, lam double")
-    errors = scored.select("n", F.posexplode("sse").alias("k", "sse"))
-    found = points.join(errors, "k", "left").groupBy("lam").agg(
+    checkpoint_root(scored.sparkSession)
+    found = points.join(scored, "k", "left").groupBy("lam").agg(
         F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"), F.min(F.sqrt(F.col("sse") / F.col("n"))).alias("rmse_low"),
         F.max(F.sqrt(F.col("sse") / F.col("n"))).alias("rmse_high"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_scored")).checkpoint()
     best = found.where("rmse is not null").orderBy("rmse", "lam").select("lam").first()

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from starshrink.operators import validation as operators
 from starshrink.operators.validation import backtest, cross_validate
 from starshrink.plans import reference_sql as Q
 from starshrink.plans import validation
@@ -83,3 +84,21 @@ def test_backtest_job(spark, sf0001):
 
 def test_cross_validation_job(spark, sf0001):
     assert_same_rows(validation.cross_validate_shrinkage(spark, sf0001), duck(sf0001), Q.CROSS_VALIDATE_SHRINKAGE)
+
+
+def test_a_user_with_many_rows_is_summed_in_pieces(spark):
+    rng = random.Random(8)
+    found = spark.createDataFrame([(min(rng.randint(1, 9), 3), rng.randint(1, 40), rng.randint(1, 10) / 2, rng.randint(0, 9)) for _ in range(300)],
+                                  "user_id long, movie_id long, rating double, fold int")
+    whole = cross_validate(found, [0.0, 2.0]).orderBy("lam").collect()
+    small = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(small)
+    spark.conf.set(small, 7)
+    try:
+        users = found.sortWithinPartitions("user_id").coalesce(1).orderBy("user_id").toArrow().to_batches(max_chunksize=7)
+        assert [t["user_id"].unique().to_pylist() for t in operators._whole_users(users)][-1] == [3]
+        pieces = cross_validate(found, [0.0, 2.0]).orderBy("lam").collect()
+    finally:
+        spark.conf.set(small, before)
+    assert [r.n_scored for r in pieces] == [r.n_scored for r in whole]
+    assert [r.rmse for r in pieces] == pytest.approx([r.rmse for r in whole])
