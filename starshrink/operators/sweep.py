@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from starshrink.functions import lambda_grid
 from starshrink.operators.effects import NULLABLE_KEYS
 
+# Keys with few rows each: their rows are brought together before they grow by a sum for each grid value.
+MANY_VALUED_KEYS = frozenset({"user_id"})
+
 
 def _join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     right_key = "_rk"
@@ -88,6 +91,8 @@ def sweep_sse(
     stages = {1: _first_stage(base_train, mu, keys[0])}
     rows = _join(base_train, stages[1], keys[0], "inner")
     for s, key in enumerate(keys[1:], start=2):
+        if key in MANY_VALUED_KEYS:
+            rows = rows.repartition(key)
         stages[s] = _later_stage(rows, mu, s, key, grid)
         if s < len(keys):
             rows = _join(rows, stages[s], key, "inner")
