@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from starshrink.workspace import written
 
 
-def _matrix(rows: pa.RecordBatch, name: str) -> np.ndarray:
+def as_matrix(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     """An array column as a matrix with a row for each row."""
-    return pc.list_flatten(rows[name]).to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+    return np.asarray(pc.list_flatten(rows[name])).reshape(rows.num_rows, -1)
 
 
-def _lists(values: np.ndarray) -> pa.Array:
+def as_lists(values: np.ndarray) -> pa.Array:
     rows, columns = values.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * columns), pa.array(values.ravel()))
 
@@ -43,8 +43,8 @@ def _sums(rows: DataFrame, terms: Callable[[pa.RecordBatch], list[np.ndarray]])
     return total
 
 
-def solve(systems: DataFrame, product: Callable[[DataFrame], DataFrame], tol: float = 1e-7, max_iter: int = 500) -> DataFrame:
-    """Columns key and x, with A x = right side for every system.
+def solve(systems: DataFrame, product: Callable[[DataFrame], DataFrame], tol: float = 1e-7, max_iter: int = 500) -> tuple[DataFrame, int]:
+    """Columns key and x, with A x = right side for every system, and the number of steps taken.
 
     ``systems`` has one row per unknown: key, scale and right, the latter two
     arrays with an entry for each system. ``product`` takes (key, v) and returns
@@ -55,27 +55,27 @@ def solve(systems: DataFrame, product: Callable[[DataFrame], DataFrame], tol: fl
     """
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            scale, right = _matrix(b, "scale"), _matrix(b, "right")
-            yield pa.RecordBatch.from_arrays([b["key"], *map(_lists, (scale, np.zeros_like(right), right, right / scale))], names=names)
+            scale, right = as_matrix(b, "scale"), as_matrix(b, "right")
+            yield pa.RecordBatch.from_arrays([b["key"], *map(as_lists, (scale, np.zeros_like(right), right, right / scale))], names=names)
 
     names = ["key", "scale", "x", "rest", "way"]
     schema = f"key {systems.schema['key'].dataType.simpleString()}, " + ", ".join(f"{n} array<double>" for n in names[1:])
     state = written(systems.select("key", "scale", "right").mapInArrow(start, schema), "systems")
     def terms(b: pa.RecordBatch) -> list[np.ndarray]:
-        scale, rest, way, along = (_matrix(b, n) for n in ("scale", "rest", "way", "product"))
+        scale, rest, way, along = (as_matrix(b, n) for n in ("scale", "rest", "way", "product"))
         return [rest**2 / scale, rest * way, way * along, rest * along / scale, along**2 / scale]
 
     first = None
-    for _ in range(max_iter):
+    for steps in range(max_iter):
         step = written(state.join(product(state.select("key", F.col("way").alias("v"))), "key"), "systems-step")
         found = _sums(step, terms)
         if not found.size:
-            return state.select("key", "x")
+            return state.select("key", "x"), steps
         size, slope, bend, cross, square = found
         first = size if first is None else first
         unsolved = (size > tol**2 * first) & (bend > 0)
         if not unsolved.any():
-            return step.select("key", "x")
+            return step.select("key", "x"), steps
         length = np.divide(slope, bend, out=np.zeros_like(size), where=unsolved)
         # What is left after this step, told from its sums; the next step measures it again.
         after = np.maximum(size - 2 * length * cross + length**2 * square, 0.0)
@@ -83,9 +83,9 @@ def solve(systems: DataFrame, product: Callable[[DataFrame], DataFrame], tol: fl
 
         def move(batches: Iterator[pa.RecordBatch], length: np.ndarray = length, turn: np.ndarray = turn) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                scale, x, rest, way, along = (_matrix(b, n) for n in (*names[1:], "product"))
+                scale, x, rest, way, along = (as_matrix(b, n) for n in (*names[1:], "product"))
                 rest = rest - length * along
-                yield pa.RecordBatch.from_arrays([b["key"], *map(_lists, (scale, x + length * way, rest, rest / scale + turn * way))], names=names)
+                yield pa.RecordBatch.from_arrays([b["key"], *map(as_lists, (scale, x + length * way, rest, rest / scale + turn * way))], names=names)
 
         state = step.mapInArrow(move, schema)
-    raise RuntimeError(f"not solved to {tol} after {max_iter} steps")
+    raise RuntimeError(f"not converged to {tol} after {max_iter} steps")

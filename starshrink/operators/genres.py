@@ -44,5 +44,5 @@ def single_genre_fit(rows: DataFrame, lam: float, *values: str) -> DataFrame:
         own = F.zip_with("back", "v", lambda x, v: x + v * F.lit(float(lam)))
         return back.join(way.withColumnRenamed("key", "genre"), "genre").select(F.col("genre").alias("key"), own.alias("product"))
 
-    found = solve(genres.select(F.col("genre").alias("key"), scale.alias("scale"), "right"), product, tol=1e-10)
+    found, _ = solve(genres.select(F.col("genre").alias("key"), scale.alias("scale"), "right"), product, tol=1e-10)
     return genres.join(found.withColumnRenamed("key", "genre"), "genre").select("genre", "n", F.col("x").alias("effects"))

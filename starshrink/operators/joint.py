@@ -1,35 +1,32 @@
 """Movie and user effects fitted jointly by penalised least squares.
 
 Minimises ``sum (r - mu - b_i - b_u)^2 + lam * (sum b_i^2 + sum b_u^2)`` over
-the training rows, with mu held fixed. The sequential means fit each effect
-once; here the two blocks are updated in turn until the objective stops
-falling (exact block coordinate descent, which converges to the unique
-minimiser for lam > 0), each step over-relaxed by a factor omega:
-
-    b_i <- (1 - omega) b_i + omega * sum over the movie's rows of (r - mu - b_u) / (n_i + lam)
-    b_u <- (1 - omega) b_u + omega * sum over the user's rows of (r - mu - b_i) / (n_u + lam)
-
-The rows are first reduced to one row per (user, movie) pair with the count,
-the residual sum and the squared residual sum, which are sufficient for the
-updates and the objective. Each iteration is two joins and two grouped
-aggregates; the effect tables are checkpointed every iteration, so the
-lineage never grows with the iteration count.
+the training rows, with mu held fixed. The users' effects follow from the
+movies', so only the latter are solved for, by conjugate gradients.
+
+The rows are first reduced to one row per (user, movie) pair, in blocks of whole
+users. In each step a block gets one row for each of its movies and gives one
+back, so neither ratings nor users' effects are shuffled again, and a popular
+movie costs no more than one row for each block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starshrink.operators.conjugate import solve
-from starshrink.workspace import checkpoint_root, written
+from starshrink.operators.conjugate import as_lists, as_matrix, solve
+from starshrink.workspace import written
 
-# Relaxation factor of the block updates. Any value in (0, 2) lowers the
-# objective at every step; values above 1 take fewer steps when the two
-# blocks are strongly coupled.
-OMEGA = 1.5
+#: About how many pairs of a user and a movie a block holds, and how few are worth a block of their own.
+BLOCK_PAIRS, LEAST_PAIRS = 1 << 22, 1 << 17
+#: Relative error of effects that are read off the fits at other shrinkages.
+CURVE_ERROR = 1e-7
 
 
 def pair_stats(train: DataFrame, mu: float) -> DataFrame:
@@ -38,18 +35,6 @@ def pair_stats(train: DataFrame, mu: float) -> DataFrame:
         F.count(F.lit(1)).alias("c"), F.sum(e).alias("s"), F.sum(e * e).alias("q"))
 
 
-def _update(pairs: DataFrame, other: DataFrame, other_key: str, other_b: str, key: str, name: str,
-            lam: float, current: DataFrame | None, omega: float) -> DataFrame:
-    joined = pairs.join(other, other_key, "left").withColumn(other_b, F.coalesce(F.col(other_b), F.lit(0.0)))
-    exact = joined.groupBy(key).agg(
-        ((F.sum("s") - F.sum(F.col("c") * F.col(other_b))) / (F.sum("c") + F.lit(lam))).alias(name))
-    if current is None or omega == 1.0:
-        return exact
-    # Over-relaxed step: (1 - omega) * old + omega * exact block minimiser.
-    return exact.join(current.withColumnRenamed(name, "_old"), key, "left").select(
-        key, (F.lit(1.0 - omega) * F.coalesce(F.col("_old"), F.col(name)) + F.lit(omega) * F.col(name)).alias(name))
-
-
 def objective(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, lam: float) -> float:
     joined = pairs.join(b_i, "movie_id").join(b_u, "user_id")
     t = F.col("b_i") + F.col("b_u")
@@ -59,94 +44,186 @@ def objective(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, lam: float) -> f
     return float(fit + lam * (penalty_i + penalty_u))
 
 
-def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol: float = 1e-11,
-              check_every: int = 5, omega: float = OMEGA) -> tuple[DataFrame, DataFrame, float, int]:
-    """Returns (b_i table, b_u table, objective, iterations); raises an error if ``tol`` is not met in ``max_iter``."""
-    if lam <= 0:
-        raise ValueError("the joint fit needs lam > 0 for a unique minimiser")
-    if not 0.0 < omega < 2.0:
-        raise ValueError("the relaxation factor must lie strictly between 0 and 2")
-    checkpoint_root(train.sparkSession)
-    pairs = pair_stats(train, mu).checkpoint(eager=True)
-    b_u = pairs.select("user_id").distinct().withColumn("b_u", F.lit(0.0))
-    b_i = None
-    last = None
-    for it in range(1, max_iter + 1):
-        b_i = _update(pairs, b_u, "user_id", "b_u", "movie_id", "b_i", lam, b_i, omega).checkpoint(eager=True)
-        b_u = _update(pairs, b_i, "movie_id", "b_i", "user_id", "b_u", lam, b_u, omega).checkpoint(eager=True)
-        if it % check_every == 0:
-            obj = objective(pairs, b_i, b_u, lam)
-            if last is not None and abs(last - obj) <= tol * max(abs(obj), 1.0):
-                return b_i, b_u, obj, it
-            last = obj
-    raise RuntimeError(f"the joint fit has not converged to {tol} after {max_iter} iterations")
-
-
-def _least_labels(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+#: From a block's pairs (their user's and movie's place, c and s) and its movies' values to values of its users.
+UserStep = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+class UserBlocks:
+    """Pairs of users and movies in blocks of whole users."""
+
+    def __init__(self, pairs: DataFrame) -> None:
+        count, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
+        blocks = max(1, -(-count // BLOCK_PAIRS), min(cores, count // LEAST_PAIRS))
+        dealt = pairs.select(F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block"), "user_id", "movie_id", "c", "s")
+        self.pairs = dealt.repartition(blocks, "block").sortWithinPartitions("block", "user_id").persist()
+        #: The movies of each block.
+        self.movies = written(self.pairs.select("block", "movie_id").distinct(), "block-movies")
+
+    def _each(self, values: DataFrame, run: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        sent = self.movies.join(values, "movie_id").select("block", "movie_id", "v")
+        return self.pairs.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(run, schema)
+
+    def of_users(self, values: DataFrame, step: UserStep, kind: str = "double") -> DataFrame:
+        """user_id and v, an array that ``step`` makes of the arrays v of the user's movies."""
+        def run(pairs: pa.Table, sent: pa.Table) -> pa.Table:
+            users, _, found = _stepped(pairs, sent, step)
+            return pa.table({"user_id": users, "v": as_lists(found)})
+
+        return self._each(values, run, f"user_id long, v array<{kind}>")
+
+    def through_users(self, values: DataFrame, step: UserStep, back: UserStep, kind: str = "double") -> DataFrame:
+        """movie_id and v, as ``back`` makes it of the values of the block's users; one row for each block of the movie."""
+        def run(pairs: pa.Table, sent: pa.Table) -> pa.Table:
+            _, (user, movie, c, s), found = _stepped(pairs, sent, step)
+            return pa.table({"movie_id": sent["movie_id"], "v": as_lists(back(movie, user, c, s, found))})
+
+        return self._each(values, run, f"movie_id long, v array<{kind}>")
+
+
+def _stepped(pairs: pa.Table, sent: pa.Table, step: UserStep) -> tuple[np.ndarray, tuple[np.ndarray, ...], np.ndarray]:
+    users, user = np.unique(pairs["user_id"].to_numpy(), return_inverse=True)
+    movies = sent["movie_id"].to_numpy()
+    order = np.argsort(movies)
+    movie = order[np.searchsorted(movies, pairs["movie_id"].to_numpy(), sorter=order)]
+    c, s = pairs["c"].to_numpy(), pairs["s"].to_numpy()
+    return users, (user, movie, c, s), step(user, movie, c, s, as_matrix(sent, "v"))
+
+
+def _sums(to: np.ndarray, of: np.ndarray, c: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each user or movie, the sum over its ratings of the other side's values."""
+    return np.stack([np.bincount(to, c * column[of]) for column in values.T], 1)
+
+
+def _least(to: np.ndarray, of: np.ndarray, c: np.ndarray, s: np.ndarray, values: np.ndarray) -> np.ndarray:
+    found = np.full((to.max() + 1, values.shape[1]), np.iinfo(np.int64).max)
+    np.minimum.at(found, to, values[of])
+    return found
+
+
+def _least_labels(blocks: UserBlocks) -> tuple[DataFrame, DataFrame]:
     """Movies and users with the label of their component: the least movie id that ratings link them to."""
-    movies, total = pairs.select("movie_id").distinct().withColumn("label", F.col("movie_id")), None
+    movies, total = blocks.movies.select("movie_id").distinct().withColumn("v", F.array("movie_id")), None
     while True:
-        users = pairs.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        movies = pairs.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("label"))
-        movies = written(movies, "components")
-        last, total = total, movies.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        found = blocks.through_users(movies, _least, _least, "long")
+        movies = written(found.groupBy("movie_id").agg(F.array(F.min(F.col("v")[0])).alias("v")), "components")
+        last, total = total, movies.agg(F.sum(F.col("v")[0].cast("decimal(38,0)"))).first()[0]
         if last == total:  # labels only fall
-            return movies, pairs.join(movies, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
+            return tuple(t.withColumn("label", F.col("v")[0]).drop("v") for t in (movies, blocks.of_users(movies, _least, "long")))
 
 
-def _smallest(pairs: DataFrame, b_i: DataFrame, b_u: DataFrame, entries: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    """Shift the effects of each component so that their squares sum to the least, in the given entries of the arrays.
+def _smallest(blocks: UserBlocks, b_i: DataFrame, b_u: DataFrame, entry: int) -> tuple[DataFrame, DataFrame]:
+    """Shift the effects of each component so that their squares sum to the least, in the given entry of the arrays v.
 
     Without shrinkage, movies may gain what users lose. The squares are least
     when the movies' effects and the users' sum to the same.
     """
-    movies, users = _least_labels(pairs)
+    movies, users = _least_labels(blocks)
     b_i, b_u = b_i.join(movies, "movie_id"), b_u.join(users, "user_id")
-    sides = b_u.select("label", F.col("b_u").alias("b"), F.lit(1).alias("sign")).unionByName(
-        b_i.select("label", F.col("b_i").alias("b"), F.lit(-1).alias("sign")))
-    shift = sides.groupBy("label").agg(F.array(*(F.sum(F.col("b")[k] * F.col("sign")) / F.count(F.lit(1)) for k in entries)).alias("shift"))
-    shift = written(shift, "component-shifts")
+    sides = b_u.select("label", F.col("v")[entry].alias("b")).unionByName(b_i.select("label", (-F.col("v")[entry]).alias("b")))
+    shift = written(sides.groupBy("label").agg(F.avg("b").alias("shift")), "component-shifts")
 
-    def shifted(effects: DataFrame, key: str, name: str, sign: int) -> DataFrame:
-        numbers = F.array(*map(F.lit, entries))
-        moved = F.transform(name, lambda x, k: x + sign * F.coalesce(F.get("shift", (F.array_position(numbers, k) - 1).cast("int")), F.lit(0.0)))
-        return effects.join(shift, "label").select(key, moved.alias(name))
+    def shifted(effects: DataFrame, key: str, sign: int) -> DataFrame:
+        moved = F.transform("v", lambda x, k: F.when(k == entry, x + sign * F.col("shift")).otherwise(x))
+        return effects.join(shift, "label").select(key, moved.alias("v"))
 
-    return shifted(b_i, "movie_id", "b_i", 1), shifted(b_u, "user_id", "b_u", -1)
+    return shifted(b_i, "movie_id", 1), shifted(b_u, "user_id", -1)
 
 
-def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[DataFrame, DataFrame]:
-    """Movie effects (movie_id, b_i) and user effects (user_id, b_u) fitted jointly at each shrinkage of the grid.
+def _fit(blocks: UserBlocks, lams: np.ndarray, tol: float, max_iter: int) -> tuple[DataFrame, DataFrame, int]:
+    """Movie and user effects as arrays v with an entry for each shrinkage, and the number of steps."""
+    def effects(user: np.ndarray, movie: np.ndarray, c: np.ndarray, s: np.ndarray, b_i: np.ndarray) -> np.ndarray:
+        return (np.bincount(user, s)[:, None] - _sums(user, movie, c, b_i)) / (np.bincount(user, c)[:, None] + lams)
 
-    Both are arrays with an entry for each grid value. At shrinkage 0 the fit
-    has many minimisers; the one with the smallest effects is taken. The users'
-    effects follow from the movies', so only the latter are solved for.
-    """
-    pairs = written(pair_stats(train, mu).select("user_id", "movie_id", "c", "s"), "rating-pairs")
+    def change(user: np.ndarray, movie: np.ndarray, c: np.ndarray, s: np.ndarray, b_i: np.ndarray) -> np.ndarray:
+        return _sums(user, movie, c, b_i) / (np.bincount(user, c)[:, None] + lams)
 
-    def each(entry: str) -> F.Column:
-        """An array with an entry for each grid value, from SQL with k for its place and lam for the value."""
-        return F.expr(f"array({', '.join(entry.format(k=k, lam=f'{float(lam)!r}D') for k, lam in enumerate(grid))})")
+    def left_over(movie: np.ndarray, user: np.ndarray, c: np.ndarray, s: np.ndarray, b_u: np.ndarray) -> np.ndarray:
+        """The movie's ratings, and what the users' effects leave over of them."""
+        return np.column_stack([np.bincount(movie, c), np.bincount(movie, s)[:, None] - _sums(movie, user, c, b_u)])
 
-    # The columns are made once, as every step needs them.
-    weighted, left_over = each("sum(c * v[{k}])"), each("sum(s) - sum(c * v[{k}])")
-    shrunk, scale, own = each("total[{k}] / (n + {lam})"), each("n + {lam}"), each("(n + {lam}) * v[{k}] - total[{k}]")
+    def passed_on(movie: np.ndarray, user: np.ndarray, c: np.ndarray, s: np.ndarray, b_u: np.ndarray) -> np.ndarray:
+        return _sums(movie, user, c, b_u)
 
-    def over(values: DataFrame, key: str, total: F.Column) -> DataFrame:
-        """For each user or movie: n, its ratings, and an array summed over its pairs with the values v of the other side."""
-        return pairs.join(values, "user_id" if key == "movie_id" else "movie_id").groupBy(key).agg(F.sum("c").alias("n"), total.alias("total"))
+    def total(entries: int) -> F.Column:
+        return F.array(*(F.sum(F.col("v")[k]) for k in range(entries))).alias("total")
 
-    alone = pairs.groupBy("user_id").agg(F.sum("c").alias("n"), each("sum(s)").alias("total"))
-    systems = over(alone.select("user_id", shrunk.alias("v")), "movie_id", left_over).select(
-        F.col("movie_id").alias("key"), scale.alias("scale"), F.col("total").alias("right"))
+    def each(entry: str) -> F.Column:
+        return F.expr(f"array({', '.join(entry.format(k=k, after=k + 1, lam=f'{float(lam)!r}D') for k, lam in enumerate(lams))})")
+
+    nothing = blocks.movies.select("movie_id").distinct().withColumn("v", F.array_repeat(F.lit(0.0), len(lams)))
+    systems = written(blocks.through_users(nothing, effects, left_over).groupBy("movie_id").agg(total(len(lams) + 1)).select(
+        F.col("movie_id").alias("key"), each("total[0] + {lam}").alias("scale"), each("total[{after}]").alias("right")), "joint-systems")
+    scales, own = systems.select("key", "scale"), each("scale[{k}] * v[{k}] - total[{k}]").alias("product")
 
     def product(way: DataFrame) -> DataFrame:
         movies = way.withColumnRenamed("key", "movie_id")
-        through = over(over(movies, "user_id", weighted).select("user_id", shrunk.alias("v")), "movie_id", weighted)
-        return through.join(movies, "movie_id").select(F.col("movie_id").alias("key"), own.alias("product"))
-
-    b_i = written(solve(systems, product).select(F.col("key").alias("movie_id"), F.col("x").alias("v")), "joint-movies")
-    b_u = over(b_i, "user_id", left_over).select("user_id", shrunk.alias("b_u"))
-    b_i = b_i.withColumnRenamed("v", "b_i")
-    free = [k for k, lam in enumerate(grid) if lam == 0]
-    return _smallest(pairs, b_i, b_u, free) if free else (b_i, b_u)
+        through = blocks.through_users(movies, change, passed_on).groupBy("movie_id").agg(total(len(lams)))
+        return through.withColumnRenamed("movie_id", "key").join(way, "key").join(scales, "key").select("key", own)
+
+    solved, steps = solve(systems, product, tol, max_iter)
+    b_i = written(solved.select(F.col("key").alias("movie_id"), F.col("x").alias("v")), "joint-movies")
+    return b_i, written(blocks.of_users(b_i, effects), "joint-users"), steps
+
+
+def fit_joint(train: DataFrame, mu: float, lam: float, max_iter: int = 500, tol: float = 1e-14) -> tuple[DataFrame, DataFrame, float, int]:
+    """Returns (b_i table, b_u table, objective, steps); raises an error if ``tol`` is not met in ``max_iter``.
+
+    ``tol`` is about the relative error of the objective, which grows with the square of the effects' error.
+    """
+    if lam <= 0:
+        raise ValueError("the joint fit needs lam > 0 for a unique minimiser")
+    pairs = written(pair_stats(train, mu), "rating-pairs")
+    blocks = UserBlocks(pairs)
+    b_i, b_u, steps = _fit(blocks, np.array([float(lam)]), math.sqrt(tol), max_iter)
+    blocks.pairs.unpersist()
+    b_i, b_u = b_i.select("movie_id", F.col("v")[0].alias("b_i")), b_u.select("user_id", F.col("v")[0].alias("b_u"))
+    return b_i, b_u, objective(pairs, b_i, b_u, lam), steps
+
+
+def curve_points(grid: Sequence[float], error: float = CURVE_ERROR) -> tuple[np.ndarray, np.ndarray]:
+    """Shrinkages to fit, and for each grid value the weights that make its effects of theirs.
+
+    An effect is a sum of terms a / (s + lam) with s >= 0. As a function of
+    log(lam), such terms have no singularity within pi of the real line, so the
+    error of a polynomial through n Chebyshev points falls as fast as rate^-n.
+    Shrinkage 0 is fitted by itself. A short grid is fitted as it is.
+    """
+    lams = np.array(grid, float)
+    above = np.log(lams[lams > 0])
+    half = max(np.ptp(above) / 2, 1e-9) if len(above) else 1.0
+    rate = math.pi / half + math.hypot(1, math.pi / half)
+    n = math.ceil(math.log(1 / error) / math.log(rate))
+    if n + (lams == 0).any() >= len(lams):
+        return lams, np.eye(len(lams))
+    points = above.min() + half + half * np.cos((np.arange(n) + 0.5) * np.pi / n)
+    rest = [np.delete(points, j) for j in range(n)]
+    weights = np.stack([((above[:, None] - r) / (x - r)).prod(1) for x, r in zip(points, rest)], 1)
+    free = np.flatnonzero(lams == 0)
+    whole = np.zeros((len(lams), n + (len(free) > 0)))
+    whole[np.flatnonzero(lams > 0), :n] = weights
+    whole[free, n:] = 1
+    return np.append(np.exp(points), [0.0] * (len(free) > 0)), whole
+
+
+def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """Movie effects (movie_id, b_i) and user effects (user_id, b_u) fitted jointly at each shrinkage of the grid.
+
+    Both are arrays with an entry for each grid value. At shrinkage 0 the fit
+    has many minimisers; the one with the smallest effects is taken. On a long
+    grid the effects are read off their curves through fits at fewer values.
+    """
+    lams, weights = curve_points(grid)
+    blocks = UserBlocks(written(pair_stats(train, mu), "rating-pairs"))
+    b_i, b_u, _ = _fit(blocks, lams, 1e-7, 500)
+    for entry in np.flatnonzero(lams == 0).tolist()[:1]:
+        b_i, b_u = (written(t, "joint-smallest") for t in _smallest(blocks, b_i, b_u, entry))
+    blocks.pairs.unpersist()
+
+    def on_grid(effects: DataFrame, key: str, name: str) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                if b.num_rows:
+                    yield pa.RecordBatch.from_arrays([b[key], as_lists(as_matrix(b, "v") @ weights.T)], names=[key, name])
+        return effects.mapInArrow(run, f"{key} long, {name} array<double>")
+
+    return on_grid(b_i, "movie_id", "b_i"), on_grid(b_u, "user_id", "b_u")
