@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starshrink.operators.joint import fit_joint, fit_joint_grid
+from starshrink.functions import lambda_grid
+from starshrink.operators import joint
+from starshrink.operators.joint import curve_points, fit_joint, fit_joint_grid
 from starshrink.plans import extras, modeling
 
 
@@ -54,6 +57,32 @@ def test_grid_fit_equals_a_dense_solve(spark):
         assert got == pytest.approx(list(want), abs=1e-5), lam
 
 
+def test_blocks_of_users_give_the_same_fit(spark, monkeypatch):
+    rows = [(u, m, float(1 + (u * 5 + m * 3) % 5)) for u in range(1, 40) for m in range(1, 12) if (u * m) % 3 == 0]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    whole = fit_joint(df, 3.0, 0.5)
+    monkeypatch.setattr(joint, "BLOCK_PAIRS", 30)
+    parts = fit_joint(df, 3.0, 0.5)
+    assert parts[2] == pytest.approx(whole[2], rel=1e-9)
+    for k in (0, 1):
+        a, b = (dict(map(tuple, found[k].collect())) for found in (whole, parts))
+        assert a == pytest.approx(b, abs=1e-6)
+    blocks = joint.UserBlocks(joint.pair_stats(df, 3.0))
+    dealt = blocks.pairs.groupBy("user_id").agg(F.count_distinct("block").alias("n"))
+    assert blocks.movies.select("block").distinct().count() > 2 and dealt.where("n > 1").isEmpty()
+    blocks.pairs.unpersist()
+
+
+def test_a_long_grid_is_read_off_fits_at_fewer_shrinkages():
+    grid = np.array(lambda_grid())
+    lams, weights = curve_points(grid)
+    assert len(lams) < len(grid) / 2
+    for s in (1e-3, 0.1, 1.0, 7.0, 1e5):  # what an effect is made of
+        assert weights @ (1 / (s + lams)) == pytest.approx(1 / (s + grid), rel=1e-5)
+    short = curve_points([0.0, 0.25, 10.0])
+    assert short[0].tolist() == [0.0, 0.25, 10.0] and (short[1] == np.eye(3)).all()
+
+
 def test_joint_curve_and_its_best_point(spark, sf0001):
     points = {r.lam: r for r in extras.lambda_curve_joint(spark, sf0001).collect()}
     assert sorted(points) == [k / 4 for k in range(41)]
