@@ -53,7 +53,7 @@ def refresh_model_after_drop(spark: SparkSession, data_dir: str, lam: float = M.
     if number == 1:
         models.publish(1, lambda: old)
         number = 2
-    after = ws.stage("ratings_after", lambda: ratings.merge(good_drop(ws, data_dir, store_dir), clean))
+    after = ws.stage("ratings_after", lambda: ratings.merge(good_drop(ws, data_dir, store_dir), clean, before))
     new = models.publish(number, lambda: movie_user_table(after, lam))
 
     a, b = new.alias("a"), old.alias("b")

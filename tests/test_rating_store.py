@@ -6,7 +6,8 @@ import pytest
 
 from starshrink.plans.drops import ingest_rating_drop, upsert_rating_drop
 from starshrink.plans.splitting import quartile_breaks
-from starshrink.sources.rating_store import RatingStore
+from starshrink.sources.rating_store import RatingStore, merge_latest
+from starshrink.sources.ratings import good_drop_rows
 
 T = 1_000_000_000
 
@@ -59,3 +60,21 @@ def test_quartiles_by_hand(spark, tmp_path):
     # Ratings 2, 3, 4, 5: positions 0.75, 1.5 and 2.25 of the sorted values lie between two of them.
     found = quartile_breaks(spark, _folder(spark, tmp_path / "a", []))
     assert sorted(r[0] for r in found.collect()) == [2.0, 2.75, 3.5, 4.25, 5.0]
+
+
+def test_merge_of_a_log_without_its_outdated_ratings(spark, tmp_path):
+    columns = "user_id long, movie_id long, rating double, rated_at long"
+    log = spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 4.0, 20), (2, 1, 5.0, 10)], columns)
+    drop = spark.createDataFrame([(1, 1, 4.0, 20), (2, 1, 1.0, 5), (3, 1, 2.0, 7)], columns)
+    latest = merge_latest(log, log.limit(0)).drop("source")
+    whole, less = (RatingStore(spark, str(tmp_path / name)).merge(drop, log, rows) for name, rows in (("whole", None), ("less", latest)))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, less.collect())) == [
+        (1, 1, 4.0, 20, "drop"), (2, 1, 5.0, 10, "log"), (3, 1, 2.0, 7, "drop")]
+
+
+def test_lines_of_a_drop_are_parsed_once(spark):
+    lines = spark.range(3).selectExpr("concat(id, '::1::4::1000000000') AS line")  # made-up lines
+    rows = good_drop_rows(lines)
+    assert rows.count() == 3
+    filters = [x for x in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert filters and not any("RLIKE" in x for x in filters)
