@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starshrink.workspace import written
+
 NULLABLE_KEYS = frozenset({"genres", "rating_year", "title", "release_year", "weekday"})
 
 
@@ -104,7 +106,8 @@ def fit_effects(rows: DataFrame, mu: float, effects: Sequence[Effect]) -> dict[s
             .select(e.key, (F.col("_s") / (F.col("n") + F.lit(float(e.lam)))).alias(e.name), "n")
         )
         by_name[e.name] = e
-        fitted[e.name] = table
+        # Once written, a small table has a known size, and joining it moves no ratings.
+        fitted[e.name] = written(table, "effects")
     return fitted
 
 

@@ -70,6 +70,7 @@ class ModelInputs:
     _mu: dict[str, float | None] = field(default_factory=dict)
     _best: dict[tuple, tuple[float | None, float | None]] = field(default_factory=dict)
     _curves: dict[tuple, DataFrame] = field(default_factory=dict)
+    _swept: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     def curve(self, keys: Sequence[str]) -> DataFrame:
         """TRAIN/TEST sweep of a chain over the grid (lam, rmse, n_scored, n), 41 rows.
@@ -79,15 +80,16 @@ class ModelInputs:
         """
         k = tuple(keys)
         if k not in self._curves:
-            pts = curve(sweep_sse(self.splits.train, self.splits.test, self.mu, keys))
+            pts = curve(sweep_sse(self.splits.train, self.splits.test, self.mu, keys, fitted=self._swept))
             checkpoint_root(pts.sparkSession)
             self._curves[k] = pts.checkpoint(eager=True)
         return self._curves[k]
 
     def prepare_curves(self, *chains: Sequence[str]) -> None:
-        """Run several sweeps as concurrent jobs."""
+        """Run several sweeps, those of equal length as concurrent jobs; longer ones use the effects of shorter ones."""
         _ = self.mu
-        in_parallel(*[(lambda c=c: self.curve(c)) for c in chains])
+        for length in sorted({len(c) for c in chains}):
+            in_parallel(*[(lambda c=c: self.curve(c)) for c in chains if len(c) == length])
 
     @property
     def mu(self) -> float | None:

@@ -1,4 +1,4 @@
-"""Shrinkage sweeps in one Spark plan.
+"""Shrinkage sweeps that fit the whole grid at once.
 
 Tuning a chain of effects over the 41-value grid naively refits the chain 41
 times. Here the grid lives in the columns instead: the first effect's
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starshrink.functions import lambda_grid
 from starshrink.operators.effects import NULLABLE_KEYS
+from starshrink.workspace import written
 
 # Keys with few rows each: their rows are brought together before they grow by a sum for each grid value.
 MANY_VALUED_KEYS = frozenset({"user_id"})
@@ -78,24 +79,32 @@ def sweep_sse(
     mu: float,
     keys: Sequence[str],
     grid: Sequence[float] | None = None,
+    fitted: dict[tuple[str, ...], DataFrame] | None = None,
 ) -> DataFrame:
     """One row per grid value: lam, sse over scored rows, n_scored and n.
 
     keys: the chain of effect keys, fitted in order with one shared shrinkage.
+    fitted: effect tables by the chain that they end, from other sweeps of the
+        same rows, mean and grid. They are used again, and new ones are added.
     A held-out row is scored when every effect has a row for its key.
     """
     grid = list(lambda_grid() if grid is None else grid)
     keys = list(keys)
     cols = sorted({"rating", *keys})
-    base_train = train.select(*cols)
-    stages = {1: _first_stage(base_train, mu, keys[0])}
-    rows = _join(base_train, stages[1], keys[0], "inner")
-    for s, key in enumerate(keys[1:], start=2):
-        if key in MANY_VALUED_KEYS:
-            rows = rows.repartition(key)
-        stages[s] = _later_stage(rows, mu, s, key, grid)
-        if s < len(keys):
-            rows = _join(rows, stages[s], key, "inner")
+    fitted = {} if fitted is None else fitted
+    stages: dict[int, DataFrame] = {}
+    for s, key in enumerate(keys, start=1):
+        chain = tuple(keys[:s])
+        if chain not in fitted:
+            rows = train.select(*sorted({"rating", *chain}))
+            for earlier, table in stages.items():
+                rows = _join(rows, table, keys[earlier - 1], "inner")
+            if s > 1 and key in MANY_VALUED_KEYS:
+                rows = rows.repartition(key)
+            table = _later_stage(rows, mu, s, key, grid) if s > 1 else _first_stage(rows, mu, key)
+            # Once written, a small table has a known size, and joining it moves no ratings.
+            fitted[chain] = written(table, "sweep-effects")
+        stages[s] = fitted[chain]
 
     held = test.select(*cols).withColumn("_row", F.lit(1))
     for s, key in enumerate(keys, start=1):

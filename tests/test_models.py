@@ -114,3 +114,16 @@ def test_null_genres_form_one_group(spark):
     pred = predict(train, 3.5, fitted, [Effect("b_g", "genres")])
     assert pred.where(F.col("pred").isNull()).count() == 0
     assert math.isclose(score(pred).first().rmse, 1.0)
+
+
+def test_sweeps_share_the_effects_of_their_common_keys(train, test_rows):
+    fitted, grid = {}, [0.0, 1.0]
+    for keys in (["movie_id"], ["movie_id", "user_id"]):
+        shared, alone = (curve(sweep_sse(train, test_rows, 3.5, keys, grid, known)).collect() for known in (fitted, None))
+        assert [r.rmse for r in shared] == pytest.approx([r.rmse for r in alone])
+    assert set(fitted) == {("movie_id",), ("movie_id", "user_id")}
+
+
+def test_effects_are_stored_so_that_their_size_is_known(train):
+    fitted = fit_effects(train, 3.5, M.movie_user())
+    assert all(table.inputFiles() for table in fitted.values())
