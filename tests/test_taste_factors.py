@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from starshrink.operators import taste_factors
 from starshrink.operators.taste_factors import learn_taste, with_taste
 from starshrink.plans import taste
 
@@ -29,6 +30,16 @@ def test_a_taste_that_is_there_is_found(spark):
     assert learn_taste(known.limit(0))[0].isEmpty()
 
 
+def test_a_user_is_sent_to_few_blocks_of_movies(spark, monkeypatch):
+    blocks, fit = [], taste_factors.ALS.fit
+    monkeypatch.setattr(taste_factors.ALS, "fit", lambda als, pairs: blocks.append(als.getNumItemBlocks()) or fit(als, pairs))
+    rows = spark.createDataFrame([(u, m, float((u + m) % 2)) for u in range(20) for m in range(20)], "user_id long, movie_id long, left_over double")
+    learn_taste(rows, 2)
+    monkeypatch.setattr(taste_factors, "BLOCK_PAIRS", 80)
+    learn_taste(rows, 2)
+    assert blocks == [3] * 4 + [5] * 4
+
+
 def test_predictions_are_as_good_as_without_taste(spark, sf001, tmp_path):
     rows = taste.predict_with_taste_factors(spark, sf001, run_dir=str(tmp_path / "run")).cache()
     base, pred = rows.agg(*(F.sqrt(F.avg((F.col("rating") - F.col(p)) ** 2)) for p in ("base_pred", "pred"))).first()
