@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starshrink.llm import outliers
+from starshrink.llm import attention_lm, outliers
 from starshrink.llm.attention_lm import learn_attention, log10_probabilities, score_texts, train_attention, untrained
 from starshrink.llm.decontamination import benchmark_overlap
 from starshrink.llm.language import identify_language, learn_languages
@@ -240,6 +240,17 @@ def test_subword_probabilities_sum_to_one_and_follow_the_training_texts():
     assert likely > odd + 2
 
 
+def test_frequent_branches_count_like_the_others(monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [rng.zipf(1.5, 90) % 40 for _ in range(30)]
+    found = []
+    for nodes in (1000, 6, 0):
+        monkeypatch.setattr(attention_lm, "FREQUENT_NODES", nodes)
+        model = train_attention(untrained(np.bincount(np.concatenate(texts), minlength=40)), [texts[:20]])
+        found.append(log10_probabilities(model, model.tables(), texts))
+    assert found[0] == pytest.approx(found[1], rel=1e-4) and found[0] == pytest.approx(found[2], rel=1e-4)
+
+
 def test_attention_knows_a_text_by_what_stood_far_back():
     # Made-up ids: every text has one of two marks, among noise.
     rng = np.random.default_rng(4)
