@@ -81,11 +81,13 @@ def solve(systems: DataFrame, product: Callable[[DataFrame], DataFrame], tol: fl
         after = np.maximum(size - 2 * length * cross + length**2 * square, 0.0)
         turn = np.divide(after, size, out=np.zeros_like(size), where=unsolved)
 
-        def move(batches: Iterator[pa.RecordBatch], length: np.ndarray = length, turn: np.ndarray = turn) -> Iterator[pa.RecordBatch]:
+        def move(batches: Iterator[pa.RecordBatch], length: np.ndarray = length, turn: np.ndarray = turn, unsolved: np.ndarray = unsolved) -> Iterator[pa.RecordBatch]:
             for b in batches:
                 scale, x, rest, way, along = (as_matrix(b, n) for n in (*names[1:], "product"))
                 rest = rest - length * along
-                yield pa.RecordBatch.from_arrays([b["key"], *map(as_lists, (scale, x + length * way, rest, rest / scale + turn * way))], names=names)
+                # Solved systems stay where they are; their zeros take next to no room in what later steps send.
+                ahead = np.where(unsolved, rest / scale + turn * way, 0.0)
+                yield pa.RecordBatch.from_arrays([b["key"], *map(as_lists, (scale, x + length * way, rest, ahead))], names=names)
 
         state = step.mapInArrow(move, schema)
     raise RuntimeError(f"not converged to {tol} after {max_iter} steps")

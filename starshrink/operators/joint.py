@@ -134,12 +134,17 @@ def _fit(blocks: UserBlocks, lams: np.ndarray, tol: float, max_iter: int) -> tup
     def effects(user: np.ndarray, movie: np.ndarray, c: np.ndarray, s: np.ndarray, b_i: np.ndarray) -> np.ndarray:
         return (np.bincount(user, s)[:, None] - _sums(user, movie, c, b_i)) / (np.bincount(user, c)[:, None] + lams)
 
+    def start(user: np.ndarray, movie: np.ndarray, c: np.ndarray, s: np.ndarray, b_i: np.ndarray) -> np.ndarray:
+        """The users' effects, and how much of a rating each user's effect takes up."""
+        return np.column_stack([effects(user, movie, c, s, b_i), 1 / (np.bincount(user, c)[:, None] + lams)])
+
     def change(user: np.ndarray, movie: np.ndarray, c: np.ndarray, s: np.ndarray, b_i: np.ndarray) -> np.ndarray:
         return _sums(user, movie, c, b_i) / (np.bincount(user, c)[:, None] + lams)
 
     def left_over(movie: np.ndarray, user: np.ndarray, c: np.ndarray, s: np.ndarray, b_u: np.ndarray) -> np.ndarray:
-        """The movie's ratings, and what the users' effects leave over of them."""
-        return np.column_stack([np.bincount(movie, c), np.bincount(movie, s)[:, None] - _sums(movie, user, c, b_u)])
+        """The movie's ratings, what the users' effects leave over of them, and how far those effects follow the movie's."""
+        b_u, taken = np.hsplit(b_u, 2)
+        return np.column_stack([np.bincount(movie, c), np.bincount(movie, s)[:, None] - _sums(movie, user, c, b_u), _sums(movie, user, c * c, taken)])
 
     def passed_on(movie: np.ndarray, user: np.ndarray, c: np.ndarray, s: np.ndarray, b_u: np.ndarray) -> np.ndarray:
         return _sums(movie, user, c, b_u)
@@ -148,17 +153,21 @@ def _fit(blocks: UserBlocks, lams: np.ndarray, tol: float, max_iter: int) -> tup
         return F.array(*(F.sum(F.col("v")[k]) for k in range(entries))).alias("total")
 
     def each(entry: str) -> F.Column:
-        return F.expr(f"array({', '.join(entry.format(k=k, after=k + 1, lam=f'{float(lam)!r}D') for k, lam in enumerate(lams))})")
+        return F.expr(f"array({', '.join(entry.format(k=k, lam=f'{float(lam)!r}D') for k, lam in enumerate(lams))})")
 
     nothing = blocks.movies.select("movie_id").distinct().withColumn("v", F.array_repeat(F.lit(0.0), len(lams)))
-    systems = written(blocks.through_users(nothing, effects, left_over).groupBy("movie_id").agg(total(len(lams) + 1)).select(
-        F.col("movie_id").alias("key"), each("total[0] + {lam}").alias("scale"), each("total[{after}]").alias("right")), "joint-systems")
-    scales, own = systems.select("key", "scale"), each("scale[{k}] * v[{k}] - total[{k}]").alias("product")
+    sums = blocks.through_users(nothing, start, left_over).groupBy("movie_id").agg(total(2 * len(lams) + 1))
+    parts = sums.select(F.col("movie_id").alias("key"), F.col("total")[0].alias("count"), F.slice("total", 2, len(lams)).alias("right"),
+                        F.slice("total", len(lams) + 2, len(lams)).alias("followed"))
+    # The systems' diagonal. Without shrinkage it is 0 for a movie whose users rated no other.
+    diagonal = each("if(count + {lam} - followed[{k}] > 1e-9D * count, count + {lam} - followed[{k}], count + {lam})")
+    systems = written(parts.select("key", "count", diagonal.alias("scale"), "right"), "joint-systems")
+    counts, own = systems.select("key", "count"), each("(count + {lam}) * v[{k}] - total[{k}]").alias("product")
 
     def product(way: DataFrame) -> DataFrame:
         movies = way.withColumnRenamed("key", "movie_id")
         through = blocks.through_users(movies, change, passed_on).groupBy("movie_id").agg(total(len(lams)))
-        return through.withColumnRenamed("movie_id", "key").join(way, "key").join(scales, "key").select("key", own)
+        return through.withColumnRenamed("movie_id", "key").join(way, "key").join(counts, "key").select("key", own)
 
     solved, steps = solve(systems, product, tol, max_iter)
     b_i = written(solved.select(F.col("key").alias("movie_id"), F.col("x").alias("v")), "joint-movies")
@@ -205,12 +214,12 @@ def curve_points(grid: Sequence[float], error: float = CURVE_ERROR) -> tuple[np.
     return np.append(np.exp(points), [0.0] * (len(free) > 0)), whole
 
 
-def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[DataFrame, DataFrame]:
-    """Movie effects (movie_id, b_i) and user effects (user_id, b_u) fitted jointly at each shrinkage of the grid.
+def fit_joint_curves(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Movie effects (movie_id, v) and user effects (user_id, v) fitted jointly, and the weights that ``on_grid`` takes.
 
-    Both are arrays with an entry for each grid value. At shrinkage 0 the fit
-    has many minimisers; the one with the smallest effects is taken. On a long
-    grid the effects are read off their curves through fits at fewer values.
+    v has an entry for each shrinkage that was fitted, which on a long grid are
+    fewer than its values. At shrinkage 0 the fit has many minimisers; the one
+    with the smallest effects is taken.
     """
     lams, weights = curve_points(grid)
     blocks = UserBlocks(written(pair_stats(train, mu), "rating-pairs"))
@@ -218,12 +227,20 @@ def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[
     for entry in np.flatnonzero(lams == 0).tolist()[:1]:
         b_i, b_u = (written(t, "joint-smallest") for t in _smallest(blocks, b_i, b_u, entry))
     blocks.pairs.unpersist()
+    return b_i, b_u, weights
+
 
-    def on_grid(effects: DataFrame, key: str, name: str) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                if b.num_rows:
-                    yield pa.RecordBatch.from_arrays([b[key], as_lists(as_matrix(b, "v") @ weights.T)], names=[key, name])
-        return effects.mapInArrow(run, f"{key} long, {name} array<double>")
+def on_grid(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The rows with v, effects or sums of effects at the fitted shrinkages, replaced by those at each grid value."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if b.num_rows:
+                yield b.set_column(b.schema.get_field_index("v"), "v", as_lists(as_matrix(b, "v") @ weights.T))
 
-    return on_grid(b_i, "movie_id", "b_i"), on_grid(b_u, "user_id", "b_u")
+    return rows.mapInArrow(run, rows.schema)
+
+
+def fit_joint_grid(train: DataFrame, mu: float, grid: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """Movie effects (movie_id, b_i) and user effects (user_id, b_u) fitted jointly, as arrays with an entry for each grid value."""
+    b_i, b_u, weights = fit_joint_curves(train, mu, grid)
+    return on_grid(b_i, weights).withColumnRenamed("v", "b_i"), on_grid(b_u, weights).withColumnRenamed("v", "b_u")

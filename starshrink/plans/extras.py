@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starshrink.functions import lambda_grid, pct_vs_target, rmse_of, round_to_year
 from starshrink.operators.effects import mean_rating
 from starshrink.operators import models as M
-from starshrink.operators.joint import fit_joint, fit_joint_grid
+from starshrink.operators.joint import fit_joint, fit_joint_curves, on_grid
 from starshrink.operators.sweep import best_point
 from starshrink.operators.split import PERCENTILES, stratum_of
 from starshrink.plans.modeling import inputs
@@ -135,11 +135,14 @@ def _joint_curve(m: M.ModelInputs) -> DataFrame:
     grid = lambda_grid()
     if m.mu is None:
         return m.curve([M.MOVIE_KEY, M.USER_KEY])  # nothing to fit: no value has an error
-    b_i, b_u = fit_joint_grid(m.splits.train, m.mu, grid)
-    held = m.splits.test.select("user_id", "movie_id", "rating").join(b_i, "movie_id", "left").join(b_u, "user_id", "left")
+    b_i, b_u, weights = fit_joint_curves(m.splits.train, m.mu, grid)
+    held = m.splits.test.select("user_id", "movie_id", "rating").join(b_i.withColumnRenamed("v", "b_i"), "movie_id", "left").join(
+        b_u.withColumnRenamed("v", "b_u"), "user_id", "left")
     known = F.col("b_i").isNotNull() & F.col("b_u").isNotNull()
-    errors = [F.pow(F.col("rating") - F.lit(m.mu) - F.col("b_i")[k] - F.col("b_u")[k], 2) for k in range(len(grid))]
-    totals = held.agg(F.count(F.lit(1)).alias("n"), F.count_if(known).alias("n_scored"), F.array(*map(F.sum, errors)).alias("sse"))
+    both = F.when(known, F.zip_with("b_i", "b_u", lambda x, y: x + y)).otherwise(F.array_repeat(F.lit(0.0), weights.shape[1]))
+    held = on_grid(held.select("rating", known.alias("known"), both.alias("v")), weights)
+    errors = [F.when(F.col("known"), F.pow(F.col("rating") - F.lit(m.mu) - F.col("v")[k], 2)) for k in range(len(grid))]
+    totals = held.agg(F.count(F.lit(1)).alias("n"), F.count_if("known").alias("n_scored"), F.array(*map(F.sum, errors)).alias("sse"))
     points = totals.select("n", "n_scored", F.posexplode("sse").alias("k", "sse"))
     return points.select(F.element_at(F.array(*map(F.lit, grid)), F.col("k") + 1).alias("lam"),
                          rmse_of(F.col("sse"), F.col("n_scored")).alias("rmse"), "n_scored", "n").checkpoint()

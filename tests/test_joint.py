@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starshrink.functions import lambda_grid
 from starshrink.operators import joint
+from starshrink.operators.conjugate import solve
 from starshrink.operators.joint import curve_points, fit_joint, fit_joint_grid
 from starshrink.plans import extras, modeling
 
@@ -93,3 +94,26 @@ def test_joint_curve_and_its_best_point(spark, sf0001):
     best, row = min(points.values(), key=lambda r: (r.rmse, r.lam)), extras.model_joint_tuned(spark, sf0001).first()
     assert (row.position, row.lam, row.n_scored) == (13, best.lam, best.n_scored)
     assert row.rmse == (pytest.approx(best.rmse) if row.n == row.n_scored else None)
+
+
+def test_movies_without_links_to_others_are_solved_at_once(spark):
+    rows = [(100 * m + u, m, float(1 + (u + m) % 5)) for m in range(1, 13) for u in range(m)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    b_i, _, _, steps = fit_joint(df, 3.0, 0.25)
+    assert steps <= 2
+    for m, b in b_i.collect():  # a user's effect is (r - 3 - b) / 1.25
+        left = sum(r - 3 for _, movie, r in rows if movie == m)
+        assert b == pytest.approx(left * 0.2 / (m * 0.2 + 0.25))
+
+
+def test_solved_systems_send_only_zeros(spark):
+    systems = spark.createDataFrame([(k, [1.0, 1.0], [1.0, 1.0]) for k in range(1, 5)], "key long, scale array<double>, right array<double>")
+    sent = []
+
+    def product(way):
+        sent.append([r.v for r in way.collect()])
+        return way.select("key", F.expr("array((1 + 1e-9D * key) * v[0], key * v[1])").alias("product"))
+
+    found, _ = solve(systems, product)
+    assert {r.key: r.x for r in found.collect()} == {k: pytest.approx([1, 1 / k]) for k in range(1, 5)}
+    assert len(sent) > 3 and all(a == 0 and b != 0 for v in sent[2:4] for a, b in v)
